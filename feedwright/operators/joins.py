@@ -32,9 +32,12 @@ SPLITS = "_splits"
 class SkewPolicy:
     """When a join key counts as hot and how finely its rows are spread.
 
-    ``rows_per_split``: target rows per salted piece (about one task's worth).
-    ``max_hot_keys``: a key is hot only above ``rows / max_hot_keys`` rows, so
-    at most this many keys are ever salted and the hot-key table stays small.
+    ``rows_per_split``: a key is hot above this many rows (about one task's
+    worth), and its rows are spread over ``ceil(rows / rows_per_split)``
+    salt values, at most ``max_splits``.
+    ``max_hot_keys``: at most this many of the largest hot keys are salted,
+    which bounds the broadcast hot-key table; any further hot key is still
+    joined exactly and is left to adaptive skew-join splitting.
     ``enabled``: ``False`` plans a plain join (adaptive skew splitting only).
     """
     rows_per_split: int = 2_000_000
@@ -47,27 +50,25 @@ DEFAULT_SKEW = SkewPolicy()
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame | None:
-    """Keys of ``df`` with more rows than one salted piece should hold.
+    """The largest keys of ``df`` holding more than ``rows_per_split`` rows.
 
     Returns a small frame ``keys + [_splits]`` or ``None`` when no key is hot.
-    The count is exact; Spark combines it map-side, so a hot key costs one
-    row per input partition in the shuffle.  At most ``max_hot_keys`` rows come
-    back to the driver, whatever the input size.
+    One Spark job: an exact count per key (combined map-side, so a hot key
+    costs one row per input partition in the shuffle) and a top-N of the
+    counts above the threshold.  At most ``max_hot_keys`` rows reach the driver.
     """
     if not policy.enabled:
         return None
-    total = df.count()
-    threshold = max(policy.rows_per_split, total // policy.max_hot_keys)
-    hot = (df.groupBy(*keys).count().where(F.col("count") > threshold)
-           .withColumn(SPLITS, F.least(F.lit(policy.max_splits),
-                                       F.ceil(F.col("count") / F.lit(policy.rows_per_split)).cast("int")))
-           .drop("count"))
-    rows = hot.collect()
+    rows = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > policy.rows_per_split)
+            .orderBy(F.col("_rows").desc()).limit(policy.max_hot_keys)
+            .withColumn(SPLITS, F.least(F.lit(policy.max_splits),
+                                        F.ceil(F.col("_rows") / F.lit(policy.rows_per_split)).cast("int")))
+            .drop("_rows").collect())
     if not rows:
         return None
-    spark = df.sparkSession
     schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(SPLITS, T.IntegerType(), False)])
-    return spark.createDataFrame(rows, schema)
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def _with_salt(df: DataFrame, hot: DataFrame, keys: Sequence[str], replicate: bool) -> DataFrame:
@@ -101,16 +102,18 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str],
 
 
 def join_customer_address(customers: DataFrame, addresses: DataFrame,
-                          policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+                          policy: SkewPolicy = DEFAULT_SKEW, salt_addresses: bool = False) -> DataFrame:
     """Customers with their addresses (inner join on exact ``Addr_ID`` text).
 
     Null keys are dropped first.  A repeated ``Addr_ID`` in the address feed
     repeats the customer; nothing is deduplicated.  Extra columns of either
-    side are kept after the seven joined columns.
+    side are kept after the seven joined columns.  An address shared by very
+    many customers is split by adaptive skew-join handling, or salted
+    explicitly with ``salt_addresses``.
     """
     c = require_keys(customers, CUSTOMER_KEYS)
     a = require_keys(addresses, ADDRESS_KEYS)
-    joined = skew_safe_join(c, a, ["Addr_ID"], policy)
+    joined = skew_safe_join(c, a, ["Addr_ID"], policy) if salt_addresses else c.join(a, "Addr_ID")
     first = ["First_NM", "Last_NM", "Act_ID", "Income", "Addr_ID", "City", "Pst_CD"]
     return joined.select(*first, *[x for x in joined.columns if x not in first])
 
@@ -123,7 +126,8 @@ def enrich_transactions(customers: DataFrame, addresses: DataFrame, transactions
     (``Act_ID``, ``Addr_ID``), all exact matches after null keys are dropped.
     Repeated rows and repeated keys multiply.  The smaller customer-address
     side is joined first and the transactions last; the transaction join
-    salts hot accounts.
+    salts hot accounts (a clearing account can carry a large share of all
+    transactions at one address).
     """
     ca = join_customer_address(customers, addresses, policy).select(
         "First_NM", "Last_NM", "Act_ID", "Income", "Addr_ID", "City", "Pst_CD")
@@ -133,9 +137,9 @@ def enrich_transactions(customers: DataFrame, addresses: DataFrame, transactions
 
 # Reference SQL (DuckDB, tables registered as views under their names): the
 # enriched table as a common table expression that other statements extend.
-ENRICHED_CTE_SQL = """
-WITH c AS (SELECT First_NM, Last_NM, Act_ID, Income, Addr_ID FROM cust_feed
-           WHERE Act_ID IS NOT NULL AND Addr_ID IS NOT NULL),
+ENRICHED_CTES = """
+c AS (SELECT First_NM, Last_NM, Act_ID, Income, Addr_ID FROM cust_feed
+      WHERE Act_ID IS NOT NULL AND Addr_ID IS NOT NULL),
 a AS (SELECT City, Pst_CD, Addr_ID FROM addr_feed WHERE Addr_ID IS NOT NULL),
 t AS (SELECT Act_ID, Addr_ID, Tran_Amt, Tran_DT FROM tran_feed
       WHERE Act_ID IS NOT NULL AND Addr_ID IS NOT NULL),
@@ -145,6 +149,7 @@ enriched AS (
   FROM c JOIN a ON c.Addr_ID = a.Addr_ID
          JOIN t ON t.Act_ID = c.Act_ID AND t.Addr_ID = c.Addr_ID)
 """
+ENRICHED_CTE_SQL = "WITH " + ENRICHED_CTES
 
 ENRICH_TRANSACTIONS_SQL = ENRICHED_CTE_SQL + "SELECT * FROM enriched"
 

@@ -2,31 +2,39 @@
 
 The layout of a table under ``<root>/<namespace>/<table>``::
 
-    data/load_version=N/   cells written by version N: key + one struct per family
-    snapshots/base=B/      a compacted state holding every version <= B
-    rejects/               rows set aside (null key, conflicting writes)
-    commits/               one small Parquet file per commit
-
-A version becomes visible only once its commit record is written, after its
-data files were published by Spark's commit protocol.  A write that stops
-halfway therefore leaves no visible cells, and writing the version again
-replaces its folder (dynamic partition overwrite), so a replay counts once.
-
-A stored row writes the non-null fields of its non-null family structs; a
-null field or struct writes nothing.  Reading is one aggregate per key:
-every cell takes the value of the highest visible version that wrote it
-(``max_by`` over the version, ignoring rows where the cell is null).  The
-aggregate combines map-side, so a key rewritten thousands of times costs one
-partial value per task.  Key filters are pushed to the Parquet scan before the
-aggregate; value filters must be applied after it, or an overwritten value
-would come back.
+    data/commit=C/         rows written by commit C: key, load_version, one
+                           struct per column family
+    snapshots/commit=C/    the compacted state published by commit C
+    rejects/commit=C/      rows set aside by commit C (null key, conflicts)
+    commits/               one small Parquet file per published commit
+
+Writing is append-only and two-phase: a commit's rows are written to its
+own folder first, and the commit becomes visible only when its record is
+appended to the commit log.  A write that stops halfway leaves an unlisted
+folder that readers never see; a rerun writes the same commit again.
+Replaying a version appends identical rows, which count once.
+
+A stored row writes the non-null fields of its non-null family structs for
+its key at its version; a null field or struct writes nothing.  Reading
+resolves the visible rows in two map-side-combined aggregates:
+
+1. per (key, version): identical rows count once, and a key with two
+   different rows in one version has that version's rows rejected
+   (``min`` and ``max`` of the row struct differ);
+2. per key: every cell takes the value of the highest version that wrote
+   it (``max_by`` over the version, ignoring rows where the cell is null).
+
+Because both steps combine map-side, a key rewritten thousands of times
+costs one partial value per task.  Key filters are applied to the stored
+rows before resolving (Parquet skips row groups); value filters must be
+applied after it, or an overwritten value would come back.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,13 +45,13 @@ from feedwright.schemas import DEFAULT_MAPPING, ENRICHED_COLUMNS, TableMapping
 from feedwright.sources.sinks import path_exists
 
 VERSION = "load_version"
+COMMIT = "commit"
 COMMIT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType(), False),        # "version" or "compaction"
-    T.StructField(VERSION, T.IntegerType(), False),
-    T.StructField("rows", T.LongType(), True),
+    T.StructField(COMMIT, T.IntegerType(), False),
+    T.StructField("kind", T.StringType(), False),        # "data" or "compaction"
+    T.StructField("versions", T.ArrayType(T.IntegerType(), False), False),
     T.StructField("committed_at", T.TimestampType(), False),
 ])
-REJECT_SCHEMA_EXTRA = [T.StructField("reason", T.StringType(), False)]
 
 
 # --------------------------------------------------------------------------
@@ -151,66 +159,95 @@ class KeyedTable:
     def commits_dir(self) -> str:
         return f"{self.path}/commits"
 
+    @property
+    def stored_type(self) -> T.StructType:
+        """Layout of stored rows: key, version and the family structs."""
+        row = self.mapping.row_type
+        return T.StructType([row[self.mapping.key], T.StructField(VERSION, T.IntegerType(), True)] +
+                            [row[f] for f in self.mapping.families])
+
     # ---- commit log -------------------------------------------------------
 
-    def commits(self) -> DataFrame:
+    def commits(self) -> list[tuple[int, str, list[int]]]:
+        """Published commits in order: (commit, kind, versions).  A short list,
+        one entry per write job, so it is read to the driver."""
         if not path_exists(self.spark, self.commits_dir):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_dir)
+            return []
+        rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_dir)
+                .dropDuplicates([COMMIT]).collect())
+        return sorted((r[COMMIT], r["kind"], list(r["versions"])) for r in rows)
 
     def committed_versions(self) -> list[int]:
-        """Versions whose data is visible, in increasing order (a short list:
-        one entry per load, not per row)."""
-        rows = self.commits().where(F.col("kind") == "version").select(VERSION).distinct().collect()
-        return sorted(r[0] for r in rows)
-
-    def last_compaction(self) -> int | None:
-        rows = self.commits().where(F.col("kind") == "compaction").agg(F.max(VERSION)).collect()
-        return rows[0][0]
-
-    def _commit(self, kind: str, versions: Sequence[int], rows: dict[int, int] | None = None) -> None:
-        now = time.time()
-        from datetime import datetime, timezone
-        stamp = datetime.fromtimestamp(now, timezone.utc).replace(tzinfo=None)
-        records = [(kind, int(v), (rows or {}).get(int(v)), stamp) for v in versions]
-        self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1) \
+        """Versions with at least one published row, in increasing order."""
+        return sorted({v for _, kind, vs in self.commits() if kind == "data" for v in vs})
+
+    def next_commit(self) -> int:
+        done = self.commits()
+        return (done[-1][0] + 1) if done else 1
+
+    def publish(self, commit: int, versions: Sequence[int], kind: str = "data") -> None:
+        """Make a staged commit visible by appending its record to the log."""
+        stamp = datetime.now(timezone.utc).replace(tzinfo=None)
+        record = [(int(commit), kind, sorted({int(v) for v in versions}), stamp)]
+        self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.commits_dir)
 
     # ---- writes -----------------------------------------------------------
 
-    def write_versions(self, batches: DataFrame, on_null_key: str = "reject") -> list[int]:
-        """Apply cell batches: ``key``, ``load_version`` and the family structs.
+    def stage(self, batches: DataFrame, commit: int, on_null_key: str = "reject") -> None:
+        """Write cell batches (``key``, ``load_version``, family structs) as the
+        not yet visible commit ``commit``; rerunning replaces its folder.
 
         Rows with a null key are set aside (``on_null_key="reject"``) or fail
-        the write (``"fail"``).  Identical rows in one version count once.  A
-        key with two different rows in one version has all its rows of that
-        version set aside as ``conflict``; its other versions still apply.
-        One aggregate per (key, version) does both the de-duplication and the
-        conflict check.  Returns the versions committed.
+        the write (``"fail"``).  Keys whose rows conflict inside one version of
+        this batch are also copied to the rejects folder for inspection; the
+        read resolves conflicts over all commits either way.
         """
         key = self.mapping.key
-        fams = list(self.mapping.families)
         if on_null_key == "fail":
-            batches = batches.withColumn(key, F.when(F.col(key).isNull(),
-                                                     F.raise_error(F.lit("null row key"))).otherwise(F.col(key)))
-        valid = batches.where(F.col(key).isNotNull())
-        body = F.struct(*[F.col(f) for f in fams])
-        groups = valid.groupBy(key, VERSION).agg(F.min(body).alias("_lo"), F.max(body).alias("_hi"))
-        same = F.col("_lo").eqNullSafe(F.col("_hi"))
-        clean = groups.where(same).select(key, VERSION, *[F.col(f"_lo.{f}").alias(f) for f in fams])
-        versions = sorted(r[0] for r in batches.select(VERSION).distinct().collect())
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(VERSION).parquet(self.data_dir))
-        conflicts = groups.where(~same).select(key, VERSION)
-        rejects = (batches.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
-                   .unionByName(valid.join(conflicts, [key, VERSION], "left_semi")
-                                .withColumn("reason", F.lit("conflict"))))
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(VERSION).parquet(self.rejects_dir))
-        self._commit("version", versions)
-        return versions
-
-    def write_flat(self, keyed_rows: DataFrame, version: int) -> list[int]:
+            batches = batches.withColumn(key, F.when(F.col(key).isNull(), F.raise_error(
+                F.lit("null row key"))).otherwise(F.col(key)))
+        rows = batches.select(*[F.col(f.name).cast(f.dataType) for f in self.stored_type.fields])
+        rows.where(F.col(key).isNotNull()).write.mode("overwrite") \
+            .parquet(f"{self.data_dir}/{COMMIT}={commit}")
+        if on_null_key == "reject":
+            body = F.struct(*[F.col(f) for f in self.mapping.families])
+            conflicts = (rows.where(F.col(key).isNotNull()).groupBy(key, VERSION)
+                         .agg(F.min(body).alias("_lo"), F.max(body).alias("_hi"))
+                         .where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(key, VERSION))
+            rejects = (rows.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
+                       .unionByName(rows.join(conflicts, [key, VERSION], "left_semi")
+                                    .withColumn("reason", F.lit("conflict"))))
+            rejects.write.mode("overwrite").parquet(f"{self.rejects_dir}/{COMMIT}={commit}")
+
+    def write_versions(self, batches: DataFrame, on_null_key: str = "reject") -> int:
+        """Stage and publish ``batches`` as one commit; returns the commit number."""
+        commit = self.next_commit()
+        self.stage(batches, commit, on_null_key)
+        versions = [r[0] for r in batches.select(VERSION).distinct().collect()]
+        self.publish(commit, versions)
+        return commit
+
+    def load_versions(self, batches: DataFrame, versions_per_commit: int = 1) -> list[int]:
+        """Apply versions in increasing order, ``versions_per_commit`` per commit,
+        starting after the last published version; returns the versions
+        published by this call.  Rerunning after a stop resumes where the
+        published versions end; a version staged but not published is
+        written again in full."""
+        done = set(self.committed_versions())
+        last = max(done) if done else None
+        todo = sorted(r[0] for r in batches.select(VERSION).distinct().collect()
+                      if last is None or r[0] > last)
+        published: list[int] = []
+        for i in range(0, len(todo), versions_per_commit):
+            chunk = todo[i:i + versions_per_commit]
+            commit = self.next_commit()
+            self.stage(batches.where(F.col(VERSION).isin(chunk)), commit)
+            self.publish(commit, chunk)
+            published.extend(chunk)
+        return published
+
+    def write_flat(self, keyed_rows: DataFrame, version: int) -> int:
         """Load flat keyed rows (mapping columns plus ``key``) as one version;
         a null key fails the write."""
         stored = to_families(keyed_rows, self.mapping).withColumn(VERSION, F.lit(version).cast("int"))
@@ -219,23 +256,22 @@ class KeyedTable:
     # ---- reads ------------------------------------------------------------
 
     def _stored(self, as_of: int | None, key_filter: Column | None) -> DataFrame | None:
-        """Visible stored rows (key, families, load_version) up to ``as_of``."""
-        versions = [v for v in self.committed_versions() if as_of is None or v <= as_of]
-        base = self.last_compaction()
-        if base is not None and (as_of is None or base <= as_of):
-            versions = [v for v in versions if v > base]
-        else:
-            base = None
-        row_type = self.mapping.row_type
+        """Visible stored rows (key, load_version, families) up to ``as_of``."""
+        commits = self.commits()
+        base = None
+        for c, kind, vs in commits:
+            if kind == "compaction" and (as_of is None or max(vs) <= as_of):
+                base = (c, max(vs))
+        data_ids = [c for c, kind, _ in commits if kind == "data" and (base is None or c > base[0])]
         parts = []
-        if versions:
-            data = (self.spark.read.schema(T.StructType(row_type.fields + [
-                T.StructField(VERSION, T.IntegerType(), True)])).parquet(self.data_dir)
-                .where(F.col(VERSION).isin(versions)))
-            parts.append(data)
+        if data_ids:
+            schema = T.StructType(self.stored_type.fields + [T.StructField(COMMIT, T.IntegerType())])
+            data = self.spark.read.schema(schema).parquet(self.data_dir).where(F.col(COMMIT).isin(data_ids))
+            if as_of is not None:
+                data = data.where(F.col(VERSION) <= as_of)
+            parts.append(data.drop(COMMIT))
         if base is not None:
-            snap = (self.spark.read.schema(row_type).parquet(f"{self.snapshot_dir}/base={base}")
-                    .withColumn(VERSION, F.lit(base).cast("int")))
+            snap = self.spark.read.schema(self.stored_type).parquet(f"{self.snapshot_dir}/{COMMIT}={base[0]}")
             parts.append(snap)
         if not parts:
             return None
@@ -244,6 +280,23 @@ class KeyedTable:
             stored = stored.where(key_filter)
         return stored
 
+    def _applied(self, stored: DataFrame) -> DataFrame:
+        """One row per applied (key, version): exact repeats once, conflicting
+        versions of a key dropped."""
+        key = self.mapping.key
+        fams = list(self.mapping.families)
+        body = F.struct(*[F.col(f) for f in fams])
+        groups = stored.groupBy(key, VERSION).agg(F.min(body).alias("_lo"), F.max(body).alias("_hi"))
+        return (groups.where(F.col("_lo").eqNullSafe(F.col("_hi")))
+                .select(key, VERSION, *[F.col(f"_lo.{f}").alias(f) for f in fams]))
+
+    def _cells(self, applied: DataFrame, use_qualifiers: bool) -> tuple[DataFrame, list[str]]:
+        names = [c.qualifier if use_qualifiers else c.column for c in self.mapping.cells]
+        cells = applied.select(self.mapping.key, VERSION,
+                               *[F.col(f"{c.family}.{c.qualifier}").alias(n)
+                                 for c, n in zip(self.mapping.cells, names)])
+        return cells, names
+
     def _empty_state(self, use_qualifiers: bool) -> DataFrame:
         fields = [T.StructField(self.mapping.key, T.StringType(), True)] + [
             T.StructField(c.qualifier if use_qualifiers else c.column, c.stored_type, True)
@@ -252,37 +305,32 @@ class KeyedTable:
 
     def read_current(self, as_of: int | None = None, key_filter: Column | None = None,
                      use_qualifiers: bool = True) -> DataFrame:
-        """The table's state: one row per key with at least one visible row,
-        each cell from the highest visible version (``<= as_of``) that wrote it.
+        """The table's state: one row per key with at least one applied row,
+        each cell from the highest applied version (``<= as_of``) that wrote it.
 
-        ``key_filter`` is a predicate on the key column only (a range scan);
-        it is applied to the stored rows, where Parquet can skip row groups.
+        ``key_filter`` is a predicate on the key column only (a range scan).
         """
         stored = self._stored(as_of, key_filter)
         if stored is None:
             return self._empty_state(use_qualifiers)
-        names =[c.qualifier if use_qualifiers else c.column for c in self.mapping.cells]
-        cells = stored.select(self.mapping.key, VERSION,
-                              *[F.col(f"{c.family}.{c.qualifier}").alias(n)
-                                for c, n in zip(self.mapping.cells, names)])
+        cells, names = self._cells(self._applied(stored), use_qualifiers)
         aggs = [F.max_by(F.col(n), F.when(F.col(n).isNotNull(), F.col(VERSION))).alias(n) for n in names]
         return cells.groupBy(self.mapping.key).agg(*aggs)
 
     def read_two_states(self, as_of: int, use_qualifiers: bool = True) -> DataFrame:
         """Current state and the state as of version ``as_of`` in one pass.
 
-        Columns: key, ``_in_old`` (the key had a visible row at ``as_of``),
-        the current cells and the old cells prefixed with ``old_``.
+        Columns: key, ``_in_old`` (the key had an applied row at ``as_of``),
+        the current cells, and the old cells prefixed with ``old_``.  Keys
+        present only in the old state are not returned.
         """
+        commits = self.commits()
+        if any(kind == "compaction" and max(vs) > as_of for _, kind, vs in commits):
+            raise ValueError("a compaction after the old version hides it from a one-pass read")
         stored = self._stored(None, None)
         if stored is None:
-            raise ValueError("the table has no committed version")
-        if self.last_compaction() is not None and self.last_compaction() > as_of:
-            raise ValueError("versions before the last compaction are not readable in one pass")
-        names = [c.qualifier if use_qualifiers else c.column for c in self.mapping.cells]
-        cells = stored.select(self.mapping.key, VERSION,
-                              *[F.col(f"{c.family}.{c.qualifier}").alias(n)
-                                for c, n in zip(self.mapping.cells, names)])
+            raise ValueError("the table has no published version")
+        cells, names = self._cells(self._applied(stored), use_qualifiers)
         old = F.col(VERSION) <= as_of
         aggs = [F.max(F.when(old, 1)).isNotNull().alias("_in_old")]
         aggs += [F.max_by(F.col(n), F.when(F.col(n).isNotNull(), F.col(VERSION))).alias(n) for n in names]
@@ -296,28 +344,100 @@ class KeyedTable:
     # ---- compaction -------------------------------------------------------
 
     def compact(self) -> int:
-        """Write the current state as one snapshot and retire older versions.
-
-        The snapshot is written in full before the compaction record is
-        committed; until then readers keep reading the versions, afterwards
-        the snapshot plus later versions.  Retired version folders are no
-        longer read; removing them is left to storage housekeeping.
+        """Write the current state as one snapshot and retire older commits.
+
+        The snapshot is written in full before its commit record is
+        published; until then readers keep reading the older commits,
+        afterwards the snapshot plus later commits, never a mix.  The
+        snapshot stores every resolved cell at the highest published version,
+        so a later version still overrides the cells it writes.  Retired
+        folders are no longer read; removing them is left to storage
+        housekeeping.
         """
         versions = self.committed_versions()
         if not versions:
             raise ValueError("nothing to compact")
         base = max(versions)
-        state = self.read_current(as_of=base)
-        fams = []
-        for fam in self.mapping.families:
-            fams.append(F.struct(*[F.col(c.qualifier).alias(c.qualifier)
-                                   for c in self.mapping.family_cells(fam)]).alias(fam))
-        snap = state.select(self.mapping.key, *fams)
-        snap.write.mode("errorifexists").parquet(f"{self.snapshot_dir}/base={base}")
-        self._commit("compaction", [base])
-        return base
+        state = self.read_current()
+        fams = [F.struct(*[F.col(c.qualifier).alias(c.qualifier) for c in self.mapping.family_cells(f)])
+                .alias(f) for f in self.mapping.families]
+        commit = self.next_commit()
+        snap = state.select(self.mapping.key, F.lit(base).cast("int").alias(VERSION), *fams)
+        snap.write.mode("overwrite").parquet(f"{self.snapshot_dir}/{COMMIT}={commit}")
+        self.publish(commit, [base], kind="compaction")
+        return commit
 
 
 def key_range(lo: str, hi: str, key: str = "key") -> Column:
     """``lo <= key < hi`` compared by bytes (Spark's binary string order)."""
     return (F.col(key) >= F.lit(lo)) & (F.col(key) < F.lit(hi))
+
+
+def change_feed(two_states: DataFrame, mapping: TableMapping = DEFAULT_MAPPING) -> DataFrame:
+    """Keys inserted or updated between two states (see :meth:`KeyedTable.read_two_states`).
+
+    ``change_type`` is ``insert`` for keys absent from the old state and
+    ``update`` when any cell differs (null equals null); cells are the new
+    state's values.
+    """
+    names = [c.qualifier for c in mapping.cells]
+    differs = None
+    for n in names:
+        d = ~F.col(n).eqNullSafe(F.col(f"old_{n}"))
+        differs = d if differs is None else differs | d
+    change = F.when(~F.col("_in_old"), F.lit("insert")).when(differs, F.lit("update"))
+    return (two_states.withColumn("change_type", change).where(F.col("change_type").isNotNull())
+            .select(mapping.key, "change_type", *names))
+
+
+def batch_conflicts(batches: DataFrame, key: str = "key") -> DataFrame:
+    """(key, version) groups holding two or more different rows.
+
+    ``n_variants`` counts distinct rows (all columns, null equals null).  The
+    distinct count is planned as two aggregates, both combined map-side.
+    """
+    body = F.struct(*[F.col(c) for c in batches.columns])
+    rows = batches.where(F.col(key).isNotNull())
+    per_row = rows.groupBy(key, VERSION, body.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    return (per_row.groupBy(key, VERSION)
+            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_variants"))
+            .where(F.col("n_variants") >= 2))
+
+
+# Reference SQL (DuckDB) for reading cell batches of the ``tran_tbl_loads``
+# table: repeats once, conflicting (key, version) groups rejected, newest
+# written cell per key.  ``{upto}`` limits the versions read.
+APPLIED_CELLS_CTE = """
+rows AS (SELECT DISTINCT key, load_version, Customer, Address, Tran FROM tran_tbl_loads
+         WHERE key IS NOT NULL AND load_version <= {upto}),
+ok AS (SELECT * FROM rows WHERE (key, load_version) NOT IN
+         (SELECT key, load_version FROM rows GROUP BY key, load_version HAVING COUNT(*) > 1)),
+cells AS (SELECT key, load_version, Customer.First_NM AS First_NM, Customer.Last_NM AS Last_NM,
+                 Customer.Income AS Income, Address.Addr_ID AS Addr_ID, Address.City AS City,
+                 Address.Pst_CD AS Pst_CD, Tran.ACC_ID AS ACC_ID, Tran.Tran_Amt AS Tran_Amt,
+                 Tran.Tran_DT AS Tran_DT FROM ok)
+"""
+_NEWEST = ", ".join(f"arg_max({c}, load_version) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+                    for c in ("First_NM", "Last_NM", "Income", "Addr_ID", "City", "Pst_CD", "ACC_ID",
+                              "Tran_Amt", "Tran_DT"))
+STATE_CTE = APPLIED_CELLS_CTE + f""",
+state AS (SELECT key, {_NEWEST} FROM cells GROUP BY key)
+"""
+
+KEYED_STATE_SQL = "WITH " + STATE_CTE.format(upto=2 ** 31 - 1) + "SELECT * FROM state"
+KEYED_STATE_AS_OF_400_SQL = "WITH " + STATE_CTE.format(upto=400) + "SELECT * FROM state"
+KEYED_RANGE_SCAN_SQL = ("WITH " + STATE_CTE.format(upto=2 ** 31 - 1) +
+                        "SELECT * FROM state WHERE key >= 'T00-000000100' AND key < 'T00-000000300'")
+_CELL_NAMES = ("First_NM", "Last_NM", "Income", "Addr_ID", "City", "Pst_CD", "ACC_ID", "Tran_Amt", "Tran_DT")
+KEYED_CHANGE_FEED_SQL = (
+    "WITH new_state AS (WITH " + STATE_CTE.format(upto=2 ** 31 - 1) + "SELECT * FROM state), "
+    "old_state AS (WITH " + STATE_CTE.format(upto=400) + "SELECT * FROM state) "
+    "SELECT n.key, CASE WHEN o.key IS NULL THEN 'insert' ELSE 'update' END AS change_type, " +
+    ", ".join(f"n.{c}" for c in _CELL_NAMES) +
+    " FROM new_state n LEFT JOIN old_state o ON n.key = o.key WHERE o.key IS NULL OR " +
+    " OR ".join(f"n.{c} IS DISTINCT FROM o.{c}" for c in _CELL_NAMES))
+KEYED_BATCH_CONFLICTS_SQL = """
+SELECT key, load_version, SUM(n) AS n_rows, COUNT(*) AS n_variants
+FROM (SELECT key, load_version, Customer, Address, Tran, COUNT(*) AS n FROM tran_tbl_loads
+      WHERE key IS NOT NULL GROUP BY key, load_version, Customer, Address, Tran)
+GROUP BY key, load_version HAVING COUNT(*) >= 2"""

@@ -136,7 +136,7 @@ def top_spenders_per_city(enriched: DataFrame, k: int = 10) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the report jobs, built on the enriched table.
-_RUNNING_SQL = ENRICHED_CTE_SQL + """,
+RUNNING_CTE = """
 running AS (
   SELECT First_NM, Last_NM, Income, Addr_ID, City, Pst_CD, Tran_Amt, Tran_DT,
          month(Tran_DT) AS Month,
@@ -144,17 +144,17 @@ running AS (
                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS Monthly_Spent
   FROM {source})
 """
+REPORT_SELECT = """
+SELECT First_NM, Last_NM, Income, Addr_ID, City, Pst_CD, Tran_Amt, Tran_DT, Monthly_Spent
+FROM running WHERE Monthly_Spent = 1000"""
+_RUNNING_SQL = ENRICHED_CTE_SQL + "," + RUNNING_CTE
 
 RUNNING_SPEND_SQL = _RUNNING_SQL.format(source="enriched") + "SELECT * FROM running"
 
-MONTHLY_SPEND_REPORT_SQL = _RUNNING_SQL.format(source="enriched") + """
-SELECT First_NM, Last_NM, Income, Addr_ID, City, Pst_CD, Tran_Amt, Tran_DT, Monthly_Spent
-FROM running WHERE Monthly_Spent = 1000"""
+MONTHLY_SPEND_REPORT_SQL = _RUNNING_SQL.format(source="enriched") + REPORT_SELECT
 
 MONTHLY_SPEND_REPORT_BANDED_SQL = _RUNNING_SQL.format(
-    source="(SELECT * FROM enriched WHERE Income BETWEEN 100 AND 150)") + """
-SELECT First_NM, Last_NM, Income, Addr_ID, City, Pst_CD, Tran_Amt, Tran_DT, Monthly_Spent
-FROM running WHERE Monthly_Spent = 1000"""
+    source="(SELECT * FROM enriched WHERE Income BETWEEN 100 AND 150)") + REPORT_SELECT
 
 THRESHOLD_CROSSING_SQL = _RUNNING_SQL.format(source="enriched") + """,
 names AS (SELECT DISTINCT City, Month, First_NM, Monthly_Spent FROM running

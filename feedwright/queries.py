@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from feedwright import session
 from feedwright.operators.joins import enrich_transactions as _enrich
 from feedwright.operators.joins import join_customer_address as _join_ca
-from feedwright.plans import accounts, customers, quality, report
-from feedwright.sources.feeds import load_feeds, read_feed, read_table
+from feedwright.operators import keyed
+from feedwright.plans import accounts, customers, job, quality, report
+from feedwright.sources import raw_lines
+from feedwright.sources.feeds import Feeds, load_feeds, read_feed, read_table
 
 
 def _prepare(spark: SparkSession) -> SparkSession:
@@ -237,3 +239,159 @@ def enrich_with_distinct_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return _enrich(distinct_rows(f.customers, CUSTOMER_COLUMNS),
                    distinct_rows(f.addresses, ADDRESS_COLUMNS),
                    distinct_rows(f.transactions, TRANSACTION_COLUMNS))
+
+
+# ---- raw delivered lines ---------------------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(_prepare(spark), folder, "feed_lines")
+
+
+def parse_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed customer rows from raw customer feed lines."""
+    return raw_lines.parse_lines(_lines(spark, folder), "customer")
+
+
+def parse_address_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed address rows from raw address feed lines."""
+    return raw_lines.parse_lines(_lines(spark, folder), "address")
+
+
+def parse_transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed transaction rows from raw transaction feed lines."""
+    return raw_lines.parse_lines(_lines(spark, folder), "trandetails")
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Unparseable lines with their reason, written to a quarantine folder."""
+    out = session.new_work_dir(spark, "quarantine")
+    return raw_lines.quarantine(_lines(spark, folder), out)
+
+
+def feed_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: good, skipped and bad lines by reason."""
+    return raw_lines.file_quality(_lines(spark, folder))
+
+
+def etl_from_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job from raw lines: parse, quarantine, enrich, write, report."""
+    lines = _lines(spark, folder)
+    work = session.new_work_dir(spark, "etl_from_raw_lines")
+    raw_lines.quarantine(lines, f"{work}/quarantine")
+    feeds = Feeds(*(raw_lines.parse_lines(lines, f).drop("src_file", "line_no")
+                    for f in ("customer", "address", "trandetails")))
+    written = job.write_enriched(_enrich(feeds.customers, feeds.addresses, feeds.transactions),
+                                 f"{work}/enriched")
+    return report.monthly_spend_report(written)
+
+
+# ---- enriched output and the keyed table ------------------------------------------
+
+def write_enriched_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table written to a new Parquet folder, as read back."""
+    return job.write_enriched(enriched(spark, folder), session.new_work_dir(spark, "enriched"))
+
+
+def row_key_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows with a unique row key."""
+    return keyed.assign_row_keys(enriched(spark, folder))
+
+
+def map_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed enriched rows in the keyed table's column families."""
+    return keyed.to_families(keyed.assign_row_keys(enriched(spark, folder)))
+
+
+def keyed_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows loaded as version 1 of a new keyed table and read back."""
+    table = keyed.KeyedTable(spark, session.new_work_dir(spark, "keyed"))
+    job.load_keyed(enriched(spark, folder), table, 1)
+    return table.read_current(use_qualifiers=False)
+
+
+def _loaded_table(spark: SparkSession, folder: str) -> keyed.KeyedTable:
+    """A new keyed table holding every batch of ``tran_tbl_loads``."""
+    table = keyed.KeyedTable(_prepare(spark), session.new_work_dir(spark, "keyed"))
+    table.write_versions(read_table(spark, folder, "tran_tbl_loads"))
+    return table
+
+
+def keyed_upsert_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Current state after applying every versioned cell batch."""
+    return _loaded_table(spark, folder).read_current()
+
+
+AS_OF_VERSION = 400
+RANGE_LOW, RANGE_HIGH = "T00-000000100", "T00-000000300"
+
+
+def keyed_read_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """State of the keyed table as it stood after version 400."""
+    return _loaded_table(spark, folder).read_current(as_of=AS_OF_VERSION)
+
+
+def keyed_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows with keys in [T00-000000100, T00-000000300)."""
+    return _loaded_table(spark, folder).read_current(key_filter=keyed.key_range(RANGE_LOW, RANGE_HIGH))
+
+
+def keyed_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys inserted or updated since version 400."""
+    both = _loaded_table(spark, folder).read_two_states(AS_OF_VERSION)
+    return keyed.change_feed(both)
+
+
+def keyed_batch_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys written twice with different values inside one version."""
+    return keyed.batch_conflicts(read_table(_prepare(spark), folder, "tran_tbl_loads"))
+
+
+def keyed_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed table read after compacting all versions into one."""
+    table = _loaded_table(spark, folder)
+    table.compact()
+    return table.read_current()
+
+
+def keyed_table_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report over the keyed table's current state."""
+    state = _loaded_table(spark, folder).read_current(use_qualifiers=False)
+    return report.monthly_spend_report(job.keyed_report_input(state))
+
+
+def etl_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole batch job: feeds to enriched Parquet and keyed table, then report."""
+    spark = _prepare(spark)
+    work = session.new_work_dir(spark, "etl_job")
+    result = job.run_etl(spark, load_feeds(spark, folder), f"{work}/enriched", f"{work}/keyed")
+    return result.report
+
+
+# ---- incremental processing ---------------------------------------------------------
+
+BATCHES_PER_JOB = 100
+
+
+def _batch_numbers(spark: SparkSession, folder: str) -> list[int]:
+    # The delivery calendar: one row per business day.
+    return [r[0] for r in read_table(spark, folder, "feed_batches").select("batch_no").collect()]
+
+
+def incremental_etl_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch enrichment appended batch by batch, restartable."""
+    spark = _prepare(spark)
+    f = load_feeds(spark, folder, with_load_batch=True)
+    inc = job.IncrementalEnrichment(spark, session.new_work_dir(spark, "incremental_etl"))
+    inc.process(f.customers, f.addresses, f.transactions, _batch_numbers(spark, folder),
+                batches_per_job=BATCHES_PER_JOB)
+    return inc.read()
+
+
+def monthly_report_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored monthly report, refreshed batch by batch."""
+    spark = _prepare(spark)
+    f = load_feeds(spark, folder, with_load_batch=True)
+    stored = job.StoredReport(spark, session.new_work_dir(spark, "report_refresh"))
+    stored.refresh(f.customers, f.addresses, f.transactions, _batch_numbers(spark, folder),
+                   batches_per_job=BATCHES_PER_JOB)
+    return stored.read()

@@ -31,7 +31,7 @@ def spark():
 
     from feedwright.session import RECOMMENDED_CONF
     builder = (SparkSession.builder.master("local[8]").appName("feedwright-tests")
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8"))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
