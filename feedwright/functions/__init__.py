@@ -81,3 +81,17 @@ def strip_trailing_cr(line: Column | str) -> Column:
 def strip_bom(line: Column | str) -> Column:
     """Remove a leading byte-order mark."""
     return F.regexp_replace(_c(line), "\\A\ufeff", "")
+
+
+def event_time(ts_ntz: Column | str) -> Column:
+    """A zone-free timestamp as the instant with the same UTC wall-clock time.
+
+    Streaming watermarks need zone-aware timestamps; this conversion does
+    not depend on the session time zone.
+    """
+    return F.timestamp_seconds(F.unix_timestamp(_c(ts_ntz)))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC (independent of the session zone)."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / F.lit(86400)).cast("int"))

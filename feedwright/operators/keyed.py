@@ -441,3 +441,11 @@ SELECT key, load_version, SUM(n) AS n_rows, COUNT(*) AS n_variants
 FROM (SELECT key, load_version, Customer, Address, Tran, COUNT(*) AS n FROM tran_tbl_loads
       WHERE key IS NOT NULL GROUP BY key, load_version, Customer, Address, Tran)
 GROUP BY key, load_version HAVING COUNT(*) >= 2"""
+
+STORED_DATES_SQL = "WITH " + STATE_CTE.format(upto=2 ** 31 - 1) + """
+SELECT key, Tran_DT,
+       CASE WHEN regexp_full_match(Tran_DT, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN TRY_CAST(Tran_DT AS TIMESTAMP) END AS Tran_TS,
+       month(CASE WHEN regexp_full_match(Tran_DT, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN TRY_CAST(Tran_DT AS TIMESTAMP) END) AS Month
+FROM state"""

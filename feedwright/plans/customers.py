@@ -153,3 +153,34 @@ p AS (SELECT Act_ID, valid_from_batch, Addr_ID,
       FROM h)
 SELECT Act_ID, valid_from_batch AS moved_in_batch, from_addr, Addr_ID AS to_addr
 FROM p WHERE prev_batch IS NOT NULL AND from_addr IS DISTINCT FROM Addr_ID"""
+
+
+class CustomerMaster:
+    """A customer master table kept as Parquet snapshots with a pointer log.
+
+    :meth:`merge` upserts a batch of delivered records: new accounts are
+    inserted, existing accounts take the newer record.  Each merge writes
+    the next snapshot in full and then appends its number to the log;
+    readers follow the latest logged snapshot, so a merge that stops
+    halfway is never seen.
+    """
+
+    def __init__(self, spark, folder: str):
+        from feedwright.plans.job import BatchLog
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.log = BatchLog(spark, f"{self.folder}/published")
+
+    def current(self) -> DataFrame | None:
+        published = self.log.committed()
+        if not published:
+            return None
+        return self.spark.read.parquet(f"{self.folder}/snapshot={max(published)}")
+
+    def merge(self, updates: DataFrame) -> int:
+        published = self.log.committed()
+        n = max(published) + 1 if published else 1
+        merged = merge_customer_master(self.current(), updates.select(
+            "First_NM", "Last_NM", "Act_ID", "Income", "Addr_ID", "load_batch"))
+        merged.write.mode("overwrite").parquet(f"{self.folder}/snapshot={n}")
+        self.log.commit([n])
+        return n

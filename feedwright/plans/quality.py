@@ -225,3 +225,9 @@ SELECT b.batch_no, b.business_date,
        (SELECT COUNT(*) FROM addr_feed x WHERE x.load_batch = b.batch_no) AS addr_rows,
        (SELECT COUNT(*) FROM tran_feed x WHERE x.load_batch = b.batch_no) AS tran_rows
 FROM feed_batches b"""
+
+REQUIRE_KEYS_SQL = """
+SELECT Act_ID, Addr_ID, Tran_Amt, Tran_DT, load_batch FROM tran_feed
+WHERE Act_ID IS NOT NULL AND Addr_ID IS NOT NULL"""
+
+SCAN_PARQUET_SQL = "SELECT Act_ID, Addr_ID, Tran_Amt, Tran_DT, load_batch FROM tran_feed"

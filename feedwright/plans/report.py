@@ -192,3 +192,7 @@ ranked AS (SELECT City, Act_ID, total,
                   ROW_NUMBER() OVER (PARTITION BY City ORDER BY total DESC, Act_ID ASC) AS rank
            FROM totals WHERE total IS NOT NULL)
 SELECT City, CAST(rank AS INTEGER) AS rank, Act_ID, total FROM ranked WHERE rank <= 10"""
+
+SELECT_REPORT_COLUMNS_SQL = ENRICHED_CTE_SQL + """
+SELECT First_NM, Last_NM, Income, Addr_ID, City, Pst_CD, Tran_Amt, Tran_DT, month(Tran_DT) AS Month
+FROM enriched"""

@@ -204,9 +204,29 @@ def spend_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- customers -----------------------------------------------------------------
 
+MASTER_MERGES = 4
+
+
 def customer_latest_record(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest delivered record per account."""
-    return customers.customer_latest_record(read_feed(_prepare(spark), folder, "customers", True))
+    """Newest delivered record per account, upserted into a customer master
+    in consecutive ranges of delivery batches."""
+    spark = _prepare(spark)
+    feed = read_feed(spark, folder, "customers", True)
+    master = customers.CustomerMaster(spark, session.new_work_dir(spark, "customer_master"))
+    batches = sorted(_batch_numbers(spark, folder))
+    step = -(-len(batches) // MASTER_MERGES)
+    # Consecutive ranges of batches; the first is open below, the last above.
+    bounds = [batches[i] for i in range(step - 1, len(batches) - 1, step)]
+    lower = None
+    for upper in bounds + [None]:
+        rows = feed
+        if lower is not None:
+            rows = rows.where(F.col("load_batch") > lower)
+        if upper is not None:
+            rows = rows.where(F.col("load_batch") <= upper)
+        master.merge(rows)
+        lower = upper
+    return master.current()
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,3 +415,31 @@ def monthly_report_incremental_refresh(spark: SparkSession, folder: str) -> Data
     stored.refresh(f.customers, f.addresses, f.transactions, _batch_numbers(spark, folder),
                    batches_per_job=BATCHES_PER_JOB)
     return stored.read()
+
+
+# ---- single operators of the job, exposed on their own ------------------------------
+
+def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction feed read from Parquet with its fixed schema."""
+    return read_feed(_prepare(spark), folder, "transactions", with_load_batch=True)
+
+
+def require_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction feed rows whose keys (Act_ID, Addr_ID) are both present."""
+    from feedwright.operators.cleaning import require_keys as _require
+    from feedwright.schemas import TRANSACTION_KEYS
+    return _require(read_feed(_prepare(spark), folder, "transactions", True), TRANSACTION_KEYS)
+
+
+def filter_expression(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report with its filter given as a SQL predicate string."""
+    return report.monthly_spend_report(enriched(spark, folder), keep="Monthly_Spent = 1000")
+
+
+def stored_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed-table dates: the stored text, the timestamp it names (null when
+    malformed) and its month number, per key of the current state."""
+    from feedwright.functions import month_of_year, strict_timestamp
+    state = _loaded_table(spark, folder).read_current()
+    ts = strict_timestamp("Tran_DT")
+    return state.select("key", "Tran_DT", ts.alias("Tran_TS"), month_of_year(ts).alias("Month"))
