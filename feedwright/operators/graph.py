@@ -39,6 +39,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(spokes.unionByName(centre))
 
 
+def _same_edges(old: DataFrame, new: DataFrame) -> bool:
+    """Exact set equality of two repeat-free edge sets in one job: an edge in
+    both sets is tagged 1 + 2 = 3."""
+    tagged = old.withColumn("_t", F.lit(1)).unionByName(new.withColumn("_t", F.lit(2)))
+    return tagged.groupBy("a", "b").agg(F.sum("_t").alias("_t")).where(F.col("_t") != 3).isEmpty()
+
+
 def connected_components(edges: DataFrame, checkpoint_every: int = 1, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` for every node that has an edge.
 
@@ -51,7 +58,7 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 1, max_rounds
         nxt = _small_star(_large_star(current))
         if round_no % checkpoint_every == 0:
             nxt = nxt.checkpoint()
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
+        if _same_edges(current, nxt):
             current = nxt
             break
         current = nxt

@@ -220,11 +220,17 @@ class KeyedTable:
                                     .withColumn("reason", F.lit("conflict"))))
             rejects.write.mode("overwrite").parquet(f"{self.rejects_dir}/{COMMIT}={commit}")
 
-    def write_versions(self, batches: DataFrame, on_null_key: str = "reject") -> int:
-        """Stage and publish ``batches`` as one commit; returns the commit number."""
+    def write_versions(self, batches: DataFrame, on_null_key: str = "reject",
+                       versions: Sequence[int] | None = None) -> int:
+        """Stage and publish ``batches`` as one commit; returns the commit number.
+
+        ``versions`` lists the versions the batches hold when the caller knows
+        them; otherwise they are read from the (short) version column.
+        """
         commit = self.next_commit()
         self.stage(batches, commit, on_null_key)
-        versions = [r[0] for r in batches.select(VERSION).distinct().collect()]
+        if versions is None:
+            versions = [r[0] for r in batches.select(VERSION).distinct().collect()]
         self.publish(commit, versions)
         return commit
 
@@ -251,7 +257,7 @@ class KeyedTable:
         """Load flat keyed rows (mapping columns plus ``key``) as one version;
         a null key fails the write."""
         stored = to_families(keyed_rows, self.mapping).withColumn(VERSION, F.lit(version).cast("int"))
-        return self.write_versions(stored, on_null_key="fail")
+        return self.write_versions(stored, on_null_key="fail", versions=[version])
 
     # ---- reads ------------------------------------------------------------
 

@@ -21,17 +21,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedwright.functions import null_safe_equal
 
 UNBOUNDED = Window.unboundedPreceding
 
 
+def _sum_type(df: DataFrame, value: str) -> T.DataType:
+    """Type of ``SUM(value)``: decimals widen by ten digits (capped at 38),
+    whole numbers become bigint and fractions double."""
+    t = df.schema[value].dataType
+    if isinstance(t, T.DecimalType):
+        return T.DecimalType(min(38, t.precision + 10), t.scale)
+    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return T.LongType()
+    return T.DoubleType()
+
+
 def group_running_sums(df: DataFrame, partition_by: Sequence[str], order_by: str, value: str,
-                       out: str, result_type: str = "decimal(28,2)") -> DataFrame:
+                       out: str) -> DataFrame:
     """One row per (partition, ``order_by`` value) with the running sum ``out``
     of ``value`` up to and including that order value (nulls first).
 
+    The result has the type ``SUM(value)`` would have over the rows (for
+    decimal(18,2) amounts, decimal(28,2)); float amounts stay floating point.
     The per-value sums are a map-side-combined aggregate; the window then
     runs over at most one row per distinct order value of each partition.
     """
@@ -39,12 +53,11 @@ def group_running_sums(df: DataFrame, partition_by: Sequence[str], order_by: str
     sums = df.groupBy(*keys).agg(F.sum(value).alias("_group_sum"))
     w = Window.partitionBy(*partition_by).orderBy(F.col(order_by).asc_nulls_first()) \
         .rowsBetween(UNBOUNDED, Window.currentRow)
-    return sums.withColumn(out, F.sum("_group_sum").over(w).cast(result_type)).drop("_group_sum")
+    return sums.withColumn(out, F.sum("_group_sum").over(w).cast(_sum_type(df, value))).drop("_group_sum")
 
 
 def running_sum_by_ties(df: DataFrame, partition_by: Sequence[str], order_by: str, value: str,
-                        out: str, keep: Column | str | None = None,
-                        result_type: str = "decimal(28,2)") -> DataFrame:
+                        out: str, keep: Column | str | None = None) -> DataFrame:
     """Adds ``out`` = sum of ``value`` over the row's partition up to and
     including every row whose ``order_by`` value is equal or earlier.
 
@@ -57,7 +70,7 @@ def running_sum_by_ties(df: DataFrame, partition_by: Sequence[str], order_by: st
     the matching groups travel to the final join.
     """
     keys = list(partition_by) + [order_by]
-    sums = group_running_sums(df, partition_by, order_by, value, out, result_type)
+    sums = group_running_sums(df, partition_by, order_by, value, out)
     if keep is not None:
         sums = sums.where(keep)
     renamed = sums.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], out)
