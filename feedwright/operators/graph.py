@@ -40,10 +40,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same_edges(old: DataFrame, new: DataFrame) -> bool:
-    """Exact set equality of two repeat-free edge sets in one job: an edge in
-    both sets is tagged 1 + 2 = 3."""
-    tagged = old.withColumn("_t", F.lit(1)).unionByName(new.withColumn("_t", F.lit(2)))
-    return tagged.groupBy("a", "b").agg(F.sum("_t").alias("_t")).where(F.col("_t") != 3).isEmpty()
+    """Exact set equality of two edge sets; each side's check stops at the
+    first edge found missing from the other."""
+    return new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty()
 
 
 def connected_components(edges: DataFrame, checkpoint_every: int = 1, max_rounds: int = 200) -> DataFrame:

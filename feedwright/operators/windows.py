@@ -28,7 +28,7 @@ from feedwright.functions import null_safe_equal
 UNBOUNDED = Window.unboundedPreceding
 
 
-def _sum_type(df: DataFrame, value: str) -> T.DataType:
+def sum_type(df: DataFrame, value: str) -> T.DataType:
     """Type of ``SUM(value)``: decimals widen by ten digits (capped at 38),
     whole numbers become bigint and fractions double."""
     t = df.schema[value].dataType
@@ -53,7 +53,7 @@ def group_running_sums(df: DataFrame, partition_by: Sequence[str], order_by: str
     sums = df.groupBy(*keys).agg(F.sum(value).alias("_group_sum"))
     w = Window.partitionBy(*partition_by).orderBy(F.col(order_by).asc_nulls_first()) \
         .rowsBetween(UNBOUNDED, Window.currentRow)
-    return sums.withColumn(out, F.sum("_group_sum").over(w).cast(_sum_type(df, value))).drop("_group_sum")
+    return sums.withColumn(out, F.sum("_group_sum").over(w).cast(sum_type(df, value))).drop("_group_sum")
 
 
 def running_sum_by_ties(df: DataFrame, partition_by: Sequence[str], order_by: str, value: str,

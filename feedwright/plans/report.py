@@ -15,10 +15,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.functions import month_of_year
-from feedwright.operators.windows import group_running_sums, running_sum_by_ties, top_k_per_group
+from feedwright.functions import month_of_year, null_safe_equal
+from feedwright.operators.cleaning import require_keys
+from feedwright.operators.joins import enrich_transactions, join_customer_address
+from feedwright.operators.windows import (group_running_sums, running_sum_by_ties, sum_type,
+                                          top_k_per_group)
 from feedwright.operators.joins import ENRICHED_CTE_SQL
-from feedwright.schemas import REPORT_COLUMNS
+from feedwright.schemas import REPORT_COLUMNS, TRANSACTION_KEYS
 
 REPORT_TARGET = Decimal("1000.00")
 INCOME_BAND = (100, 150)
@@ -68,6 +71,83 @@ def monthly_spend_report(enriched: DataFrame, income_band: tuple[int, int] | Non
     return running_spend(src, predicate).select(*REPORT_COLUMNS)
 
 
+def name_running_sums(customers: DataFrame, addresses: DataFrame, transactions: DataFrame,
+                      income_band: tuple[int, int] | None = None) -> DataFrame:
+    """Per (City, Month, First_NM): ``Monthly_Spent``, the running spend of the
+    city-month up to and including that first name, computed from the feeds
+    without materialising the enriched rows.
+
+    Transactions are first summed per (Act_ID, Addr_ID, Month) - a
+    map-side-combined aggregate in which a clearing account with a large
+    share of all rows becomes at most twelve rows per address - and only
+    those sums are joined to the customer-address rows.  The result equals
+    the per-name sums of the enriched table: every enriched row pairs one
+    transaction with one customer-address row.
+    """
+    ca = join_customer_address(customers, addresses).select("First_NM", "Act_ID", "Addr_ID", "City",
+                                                            "Income")
+    if income_band:
+        ca = filter_between(ca, "Income", *income_band)
+    t = require_keys(transactions, TRANSACTION_KEYS)
+    t_sums = t.groupBy("Act_ID", "Addr_ID", month_of_year("Tran_DT").alias("Month")) \
+        .agg(F.sum("Tran_Amt").alias("_s"))
+    per_name_rows = t_sums.join(ca, ["Act_ID", "Addr_ID"], "inner")
+    return group_running_sums(per_name_rows, ["City", "Month"], "First_NM", "_s", "Monthly_Spent") \
+        .withColumn("Monthly_Spent", F.col("Monthly_Spent").cast(sum_type(transactions, "Tran_Amt")))
+
+
+def _join_back(rows: DataFrame, sums: DataFrame) -> DataFrame:
+    keyed = sums.select(F.col("City").alias("_k0"), F.col("Month").alias("_k1"),
+                        F.col("First_NM").alias("_k2"), "Monthly_Spent")
+    cond = null_safe_equal([rows["City"], rows["Month"], rows["First_NM"]],
+                           [keyed["_k0"], keyed["_k1"], keyed["_k2"]])
+    return rows.join(keyed, cond, "inner").drop("_k0", "_k1", "_k2")
+
+
+def monthly_spend_report_from_feeds(customers: DataFrame, addresses: DataFrame,
+                                    transactions: DataFrame,
+                                    income_band: tuple[int, int] | None = None,
+                                    keep: Column | str | None = None) -> DataFrame:
+    """:func:`monthly_spend_report` over the enrichment of the three feeds.
+
+    The running sums come from :func:`name_running_sums`; only the names
+    whose sum passes ``keep`` (default: exactly 1000.00) are joined back to
+    the enriched rows, so the enrichment itself runs once and the join back
+    is against a small table (broadcast after adaptive execution has
+    measured it).
+    """
+    predicate = keep if keep is not None else (F.col("Monthly_Spent") == F.lit(REPORT_TARGET))
+    sums = name_running_sums(customers, addresses, transactions, income_band).where(predicate)
+    rows = select_report_columns(enrich_transactions(customers, addresses, transactions))
+    if income_band:
+        rows = filter_between(rows, "Income", *income_band)
+    return _join_back(rows, sums).select(*REPORT_COLUMNS)
+
+
+def running_spend_from_feeds(customers: DataFrame, addresses: DataFrame,
+                             transactions: DataFrame) -> DataFrame:
+    """Every enriched row with ``Month`` and ``Monthly_Spent``, from the feeds."""
+    sums = name_running_sums(customers, addresses, transactions)
+    rows = select_report_columns(enrich_transactions(customers, addresses, transactions))
+    return _join_back(rows, sums)
+
+
+def threshold_crossing_from_feeds(customers: DataFrame, addresses: DataFrame, transactions: DataFrame,
+                                  threshold: Decimal = REPORT_TARGET) -> DataFrame:
+    """:func:`threshold_crossing` from the feeds: needs only the per-name sums."""
+    return _first_reaching(name_running_sums(customers, addresses, transactions), threshold)
+
+
+def _first_reaching(per_name: DataFrame, threshold: Decimal) -> DataFrame:
+    reached = per_name.where(F.col("Monthly_Spent") >= F.lit(threshold))
+    first = reached.groupBy("City", "Month").agg(
+        F.min(F.struct(F.col("First_NM").isNotNull().alias("has_name"), "First_NM",
+                       "Monthly_Spent")).alias("m"))
+    return first.select("City", "Month", F.col("m.First_NM").alias("First_NM"),
+                        F.col("m.First_NM").isNull().alias("first_name_null"),
+                        F.col("m.Monthly_Spent").alias("Monthly_Spent"))
+
+
 def threshold_crossing(enriched: DataFrame, threshold: Decimal = REPORT_TARGET) -> DataFrame:
     """Per (City, Month): the first first-name whose running spend reaches
     ``threshold`` or more, with ``first_name_null`` when that name is null.
@@ -78,13 +158,7 @@ def threshold_crossing(enriched: DataFrame, threshold: Decimal = REPORT_TARGET)
     """
     per_name = group_running_sums(select_report_columns(enriched), ["City", "Month"], "First_NM",
                                   "Tran_Amt", "Monthly_Spent")
-    reached = per_name.where(F.col("Monthly_Spent") >= F.lit(threshold))
-    first = reached.groupBy("City", "Month").agg(
-        F.min(F.struct(F.col("First_NM").isNotNull().alias("has_name"), "First_NM",
-                       "Monthly_Spent")).alias("m"))
-    return first.select("City", "Month", F.col("m.First_NM").alias("First_NM"),
-                        F.col("m.First_NM").isNull().alias("first_name_null"),
-                        F.col("m.Monthly_Spent").alias("Monthly_Spent"))
+    return _first_reaching(per_name, threshold)
 
 
 def report_preview(report: DataFrame, n: int = 20, order: Sequence[str] = PREVIEW_ORDER) -> DataFrame:

@@ -45,24 +45,29 @@ def join_customer_address(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_spend_report(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched rows where the city's running monthly spend is exactly 1000."""
-    return report.monthly_spend_report(enriched(spark, folder))
+    f = load_feeds(_prepare(spark), folder)
+    return report.monthly_spend_report_from_feeds(f.customers, f.addresses, f.transactions)
 
 
 def monthly_spend_report_banded(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly report over customers with income 100 to 150 only."""
-    return report.monthly_spend_report(enriched(spark, folder), income_band=report.INCOME_BAND)
+    f = load_feeds(_prepare(spark), folder)
+    return report.monthly_spend_report_from_feeds(f.customers, f.addresses, f.transactions,
+                                                  income_band=report.INCOME_BAND)
 
 
 def running_spend_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
     """Every enriched row with Month and its running city-month spend."""
-    out = report.running_spend(enriched(spark, folder))
+    f = load_feeds(_prepare(spark), folder)
+    out = report.running_spend_from_feeds(f.customers, f.addresses, f.transactions)
     return out.select("First_NM", "Last_NM", "Income", "Addr_ID", "City", "Pst_CD", "Tran_Amt",
                       "Tran_DT", "Month", "Monthly_Spent")
 
 
 def city_month_threshold_crossing(spark: SparkSession, folder: str) -> DataFrame:
     """First first-name per city and month at which running spend reaches 1000."""
-    return report.threshold_crossing(enriched(spark, folder))
+    f = load_feeds(_prepare(spark), folder)
+    return report.threshold_crossing_from_feeds(f.customers, f.addresses, f.transactions)
 
 
 def income_band_slice(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,7 +394,7 @@ def etl_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- incremental processing ---------------------------------------------------------
 
-BATCHES_PER_JOB = 100
+BATCHES_PER_JOB = 184
 
 
 def _batch_numbers(spark: SparkSession, folder: str) -> list[int]:
@@ -433,7 +438,9 @@ def require_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_expression(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly report with its filter given as a SQL predicate string."""
-    return report.monthly_spend_report(enriched(spark, folder), keep="Monthly_Spent = 1000")
+    f = load_feeds(_prepare(spark), folder)
+    return report.monthly_spend_report_from_feeds(f.customers, f.addresses, f.transactions,
+                                                  keep="Monthly_Spent = 1000")
 
 
 def stored_dates(spark: SparkSession, folder: str) -> DataFrame:
