@@ -106,16 +106,17 @@ def join_customer_address(customers: DataFrame, addresses: DataFrame,
     """Customers with their addresses (inner join on exact ``Addr_ID`` text).
 
     Null keys are dropped first.  A repeated ``Addr_ID`` in the address feed
-    repeats the customer; nothing is deduplicated.  Extra columns of either
-    side are kept after the seven joined columns.  An address shared by very
+    repeats the customer; nothing is deduplicated.  Returns the seven customer
+    and address columns.  An address shared by very
     many customers is split by adaptive skew-join handling, or salted
     explicitly with ``salt_addresses``.
     """
     c = require_keys(customers, CUSTOMER_KEYS)
     a = require_keys(addresses, ADDRESS_KEYS)
+    c = c.select("First_NM", "Last_NM", "Act_ID", "Income", "Addr_ID")
+    a = a.select("City", "Pst_CD", "Addr_ID")
     joined = skew_safe_join(c, a, ["Addr_ID"], policy) if salt_addresses else c.join(a, "Addr_ID")
-    first = ["First_NM", "Last_NM", "Act_ID", "Income", "Addr_ID", "City", "Pst_CD"]
-    return joined.select(*first, *[x for x in joined.columns if x not in first])
+    return joined.select("First_NM", "Last_NM", "Act_ID", "Income", "Addr_ID", "City", "Pst_CD")
 
 
 def enrich_transactions(customers: DataFrame, addresses: DataFrame, transactions: DataFrame,
@@ -129,8 +130,7 @@ def enrich_transactions(customers: DataFrame, addresses: DataFrame, transactions
     salts hot accounts (a clearing account can carry a large share of all
     transactions at one address).
     """
-    ca = join_customer_address(customers, addresses, policy).select(
-        "First_NM", "Last_NM", "Act_ID", "Income", "Addr_ID", "City", "Pst_CD")
+    ca = join_customer_address(customers, addresses, policy)
     t = require_keys(transactions, TRANSACTION_KEYS).select("Act_ID", "Addr_ID", "Tran_Amt", "Tran_DT")
     return skew_safe_join(t, ca, list(TRANSACTION_KEYS), policy).select(*ENRICHED_COLUMNS)
 
