@@ -27,11 +27,13 @@ from feedwright.operators.joins import (DEFAULT_SKEW, ENRICHED_CTES, SkewPolicy,
                                        skew_safe_join)
 from feedwright.operators.keyed import KeyedTable, assign_row_keys
 from feedwright.operators.keyed import STATE_CTE
-from feedwright.plans.report import REPORT_SELECT, RUNNING_CTE, monthly_spend_report
+from feedwright.plans.report import (REPORT_SELECT, RUNNING_CTE, monthly_spend_report,
+                                     monthly_spend_report_from_feeds)
 from feedwright.schemas import (ADDRESS_KEYS, CUSTOMER_KEYS, DEFAULT_MAPPING, ENRICHED_COLUMNS,
                                 REPORT_COLUMNS, TRANSACTION_KEYS, TableMapping)
 from feedwright.sources.feeds import Feeds
 from feedwright.sources.raw_lines import PARSED_FEEDS_SQL
+from feedwright.session import checkpoint_root
 from feedwright.sources.sinks import path_exists, write_parquet_new
 
 ENRICHED_SCHEMA = T.StructType([
@@ -169,7 +171,7 @@ class IncrementalEnrichment:
                                         addresses.where(F.col("load_batch") <= hi), t)
             rows = rows.where((F.col("c_batch") <= F.col("load_batch")) &
                               (F.col("a_batch") <= F.col("load_batch")))
-            (rows.select(*ENRICHED_COLUMNS, "load_batch").write.mode("overwrite")
+            (rows.select(*ENRICHED_COLUMNS, "load_batch").repartition("load_batch").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch")
              .parquet(self.data_dir))
             self.log.commit(chunk)
@@ -236,19 +238,23 @@ class StoredReport:
             c = customers.where(F.col("load_batch") <= hi)
             a = addresses.where(F.col("load_batch") <= hi)
             t = transactions.where(F.col("load_batch") <= hi)
-            touched = self._touched(c, a, t, chunk)
+            # Used four times below: materialise it once (it holds at most one
+            # row per city and month) with a reliable checkpoint.
+            checkpoint_root(self.spark)
+            touched = self._touched(c, a, t, chunk).checkpoint()
             # Only cities and months that were touched need their rows.
             months = touched.select(F.col("Month").alias("_tm")).distinct()
             cities = touched.select(F.col("City").alias("_tc")).distinct()
             t_part = t.join(months, month_of_year(t["Tran_DT"]).eqNullSafe(F.col("_tm")), "left_semi")
             a_part = a.join(cities, a["City"].eqNullSafe(F.col("_tc")), "left_semi")
-            rows = enrich_transactions(c.drop("load_batch"), a_part.drop("load_batch"),
-                                       t_part.drop("load_batch"))
+            # Every (city, month) partition of the touched cities and months is
+            # complete in these inputs, so its report is exact; keep the touched ones.
+            full = monthly_spend_report_from_feeds(c.drop("load_batch"), a_part.drop("load_batch"),
+                                                   t_part.drop("load_batch"))
             parts = touched.select(F.col("City").alias("_tc"), F.col("Month").alias("_tm"))
-            rows = rows.join(parts, null_safe_equal(
-                [rows["City"], month_of_year(rows["Tran_DT"])], [F.col("_tc"), F.col("_tm")]),
-                "left_semi")
-            report = monthly_spend_report(rows).withColumn("_marker", F.lit(False))
+            report = full.join(parts, null_safe_equal(
+                [full["City"], month_of_year(full["Tran_DT"])], [F.col("_tc"), F.col("_tm")]),
+                "left_semi").withColumn("_marker", F.lit(False))
             markers = touched.select(*[F.lit(None).cast(ENRICHED_SCHEMA[c].dataType).alias(c)
                                        if c in ENRICHED_SCHEMA.fieldNames() else
                                        F.lit(None).cast("decimal(28,2)").alias(c)
@@ -256,7 +262,10 @@ class StoredReport:
                                      "City", F.col("Month").alias("_month"), F.lit(True).alias("_marker"))
             out = (report.withColumn("_month", month_of_year("Tran_DT")).unionByName(markers)
                    .withColumn("_city", city_key(F.col("City"))))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Rows are clustered by their stored partition, so every rewritten
+            # partition gets one file set rather than one file per task.
+            (out.repartition("_city", "_month").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy("_city", "_month").parquet(self.data_dir))
             self.log.commit(chunk)
             done.extend(chunk)

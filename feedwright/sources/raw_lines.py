@@ -66,7 +66,7 @@ def _field(i: int) -> Column:
     return F.nullif(F.get(F.col("_fields"), i), F.lit(""))
 
 
-def _layout_checks(layout: LineLayout) -> tuple[Column, Column]:
+def _layout_rules(layout: LineLayout) -> tuple[Column, Column]:
     """(skip condition, reason or null) for lines of one feed."""
     text = F.col("_text")
     skip = (text == "") | (text == layout.header)
@@ -89,7 +89,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason_any = F.lit("unknown_feed")
     skip_expr = reason_expr = None
     for feed, layout in LAYOUTS.items():
-        s, r = _layout_checks(layout)
+        s, r = _layout_rules(layout)
         skip_expr = (F.when(F.col("feed") == feed, s) if skip_expr is None
                      else skip_expr.when(F.col("feed") == feed, s))
         reason_expr = (F.when(F.col("feed") == feed, r) if reason_expr is None
