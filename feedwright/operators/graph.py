@@ -4,9 +4,9 @@ Alternates the *large-star* and *small-star* steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014), which converge
 in O(log^2 n) rounds whatever the graph's diameter.  Each step is one
 map-side-combined ``min`` aggregate and one join; no step materialises all
-pairs of a neighbourhood.  Lineage is cut with reliable checkpoints in the
-folder named by ``spark.checkpoint.dir`` so a lost executor recomputes one
-round, not the whole loop.
+pairs of a neighbourhood.  Each round's edges are written once to the folder
+named by ``spark.checkpoint.dir`` and read back, which cuts the lineage, so
+a lost executor recomputes at most one round, never the whole loop.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.session import checkpoint_root
+from feedwright.session import materialize
 
 
 def _normalise(pairs: DataFrame) -> DataFrame:
@@ -28,7 +28,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     linked = both.join(low, "u").where(F.col("v") > F.col("u"))
-    return _normalise(linked.select(F.col("v").alias("x"), F.col("m").alias("y")))
+    # Repeats are harmless to the next step's minimum; small-star removes them.
+    return linked.select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b")) \
+        .where(F.col("a") != F.col("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -39,10 +41,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(spokes.unionByName(centre))
 
 
-def _same_edges(old: DataFrame, new: DataFrame) -> bool:
-    """Exact set equality of two edge sets; each side's check stops at the
-    first edge found missing from the other."""
-    return new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every edge (a < b) hangs a leaf b on a centre a: no node is
+    both a centre and a leaf, and no leaf has two centres.  Then each star
+    is a whole component and its centre is the component's smallest node."""
+    roles = edges.select(F.col("a").alias("n"), F.lit(1).alias("centre"), F.lit(0).alias("leaf")) \
+        .unionByName(edges.select(F.col("b").alias("n"), F.lit(0).alias("centre"), F.lit(1).alias("leaf")))
+    bad = roles.groupBy("n").agg(F.max("centre").alias("c"), F.sum("leaf").alias("l")) \
+        .where(((F.col("c") == 1) & (F.col("l") > 0)) | (F.col("l") > 1))
+    return bad.isEmpty()
 
 
 def connected_components(edges: DataFrame, checkpoint_every: int = 1, max_rounds: int = 200) -> DataFrame:
@@ -51,18 +58,15 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 1, max_rounds
     ``edges`` has integer columns ``src`` and ``dst``; ``component`` is the
     smallest node of the component.  Nodes without edges are not returned.
     """
-    checkpoint_root(edges.sparkSession)
-    current = _normalise(edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    current = materialize(_normalise(edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))),
+                          "components")
+    rounds = 0
+    while not _is_star_forest(current):
+        rounds += 1
+        if rounds > max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         nxt = _small_star(_large_star(current))
-        if round_no % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        if _same_edges(current, nxt):
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        current = materialize(nxt, "components") if rounds % checkpoint_every == 0 else nxt
     # At convergence every component is a star around its smallest node.
     labels = current.select(F.col("b").alias("node"), F.col("a").alias("component")).unionByName(
         current.select(F.col("a").alias("node"), F.col("a").alias("component")))

@@ -33,7 +33,7 @@ from feedwright.schemas import (ADDRESS_KEYS, CUSTOMER_KEYS, DEFAULT_MAPPING, EN
                                 REPORT_COLUMNS, TRANSACTION_KEYS, TableMapping)
 from feedwright.sources.feeds import Feeds
 from feedwright.sources.raw_lines import PARSED_FEEDS_SQL
-from feedwright.session import checkpoint_root
+from feedwright.session import materialize
 from feedwright.sources.sinks import path_exists, write_parquet_new
 
 ENRICHED_SCHEMA = T.StructType([
@@ -86,7 +86,8 @@ def run_etl(spark: SparkSession, feeds: Feeds, enriched_uri: str, keyed_root: st
                              enriched_uri)
     table = KeyedTable(spark, keyed_root, mapping)
     load_keyed(written, table, version)
-    state = table.read_current(use_qualifiers=False)
+    # The report reads the state twice (running sums and rows); write it once.
+    state = materialize(table.read_current(use_qualifiers=False), "etl_keyed_state")
     report = monthly_spend_report(keyed_report_input(state), income_band=income_band)
     return EtlResult(written, report, table)
 
@@ -238,10 +239,9 @@ class StoredReport:
             c = customers.where(F.col("load_batch") <= hi)
             a = addresses.where(F.col("load_batch") <= hi)
             t = transactions.where(F.col("load_batch") <= hi)
-            # Used four times below: materialise it once (it holds at most one
-            # row per city and month) with a reliable checkpoint.
-            checkpoint_root(self.spark)
-            touched = self._touched(c, a, t, chunk).checkpoint()
+            # Used four times below: written once (at most one row per city and
+            # month) and read back.
+            touched = materialize(self._touched(c, a, t, chunk), "report_refresh_touched")
             # Only cities and months that were touched need their rows.
             months = touched.select(F.col("Month").alias("_tm")).distinct()
             cities = touched.select(F.col("City").alias("_tc")).distinct()

@@ -71,3 +71,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/feedwright/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the input only
+    once (``DataFrame.checkpoint`` recomputes it unless it is also cached),
+    and the written table survives lost executors.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
