@@ -74,3 +74,13 @@ def test_hot_key_is_found_and_salted(spark, folder):
     joined = skew_safe_join(t, small, ["Act_ID", "Addr_ID"], policy, hot=hot)
     assert "_salt" in _optimized(joined)
     assert joined.count() == t.count()
+
+
+def test_report_joins_back_by_broadcast(spark, folder):
+    df = q.monthly_spend_report(spark, folder)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan
+    # Only the two enrichment joins shuffle rows: transactions, customers, addresses
+    # and the customer-address result, each once.
+    assert plan.count("Exchange hashpartitioning") == 4
