@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import month_of_year, null_safe_equal
 from feedwright.operators.cleaning import require_keys
-from feedwright.operators.joins import checked_broadcast, enrich_transactions, join_customer_address
-from feedwright.operators.windows import (group_running_sums, running_sum_by_ties, sum_type,
-                                          top_k_per_group)
-from feedwright.operators.joins import ENRICHED_CTE_SQL
+from feedwright.operators.joins import (ENRICHED_CTE_SQL, checked_broadcast, enrich_transactions,
+                                       join_customer_address)
+from feedwright.operators.windows import group_running_sums, sum_type, top_k_per_group
 from feedwright.schemas import REPORT_COLUMNS, TRANSACTION_KEYS
 
 REPORT_TARGET = Decimal("1000.00")
@@ -49,13 +48,16 @@ def running_spend(enriched: DataFrame, keep: Column | str | None = None) -> Data
 
     ``Monthly_Spent`` is the running sum of ``Tran_Amt`` in the row's
     (``City``, ``Month``) partition in ``First_NM`` order (nulls first, equal
-    names sharing one value).  ``keep`` optionally restricts the result to
-    rows whose running value satisfies a predicate; it is evaluated before
-    the join back to the rows.
+    names sharing one value).  The sums are taken per name first (a
+    map-side-combined aggregate) and joined back to the rows; ``keep``
+    optionally restricts the result to rows whose running value satisfies a
+    predicate, applied to the per-name sums before the join back.
     """
     rows = select_report_columns(enriched)
-    return running_sum_by_ties(rows, ["City", "Month"], "First_NM", "Tran_Amt", "Monthly_Spent",
-                               keep=keep)
+    sums = group_running_sums(rows, ["City", "Month"], "First_NM", "Tran_Amt", "Monthly_Spent")
+    if keep is not None:
+        sums = sums.where(keep)
+    return _join_back(rows, sums)
 
 
 def monthly_spend_report(enriched: DataFrame, income_band: tuple[int, int] | None = None,
@@ -64,7 +66,9 @@ def monthly_spend_report(enriched: DataFrame, income_band: tuple[int, int] | Non
 
     ``income_band`` applies the income filter before the running sum, so only
     banded rows count toward the totals.  ``keep`` replaces the default
-    ``Monthly_Spent = 1000.00`` filter with another SQL predicate.
+    ``Monthly_Spent = 1000.00`` filter with another SQL predicate.  When the
+    enriched table is not already stored, prefer
+    :func:`monthly_spend_report_from_feeds`, which runs the enrichment once.
     """
     src = income_band_slice(enriched, income_band) if income_band else enriched
     predicate = keep if keep is not None else (F.col("Monthly_Spent") == F.lit(REPORT_TARGET))
