@@ -72,8 +72,9 @@ def assign_row_keys(enriched: DataFrame, chunk_rows: int = 100_000) -> DataFrame
     of (key, row) pairs.
 
     Rows are first counted per distinct row (map-side combined), so a large
-    group of copies is one row with a count.  Its numbers are then generated
-    in chunks of ``chunk_rows`` that are spread over tasks before expansion.
+    group of copies is one row with a count.  Groups of at most ``chunk_rows``
+    copies are numbered where they lie; larger ones are cut into chunks of
+    ``chunk_rows`` that are spread over tasks before they are expanded.
     """
     cols = list(ENRICHED_COLUMNS)
     ts_text = F.date_format("Tran_DT", "yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -84,12 +85,18 @@ def assign_row_keys(enriched: DataFrame, chunk_rows: int = 100_000) -> DataFrame
     w = Window.partitionBy("_prefix").orderBy(*[F.col(c).asc_nulls_first() for c in others]) \
         .rowsBetween(Window.unboundedPreceding, -1)
     numbered = counted.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    # Ordinary rows expand where they lie; only groups with more copies than
+    # one chunk are cut into chunks and spread over tasks first.
+    small = numbered.where(F.col("_n") <= chunk_rows) \
+        .withColumn("_i", F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_n") - 1)))
     n_chunks = F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int")
-    chunks = numbered.withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
-    chunks = chunks.repartition("_prefix", "_chunk")
+    chunks = numbered.where(F.col("_n") > chunk_rows) \
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1))) \
+        .repartition("_prefix", "_chunk")
     lo = F.col("_start") + F.col("_chunk") * chunk_rows
     hi = F.least(F.col("_start") + F.col("_n"), lo + chunk_rows) - 1
-    rows = chunks.withColumn("_i", F.explode(F.sequence(lo, hi)))
+    large = chunks.withColumn("_i", F.explode(F.sequence(lo, hi))).drop("_chunk")
+    rows = small.unionByName(large)
     key = F.concat(F.col("_prefix"), F.lit("#"), F.col("_i").cast("string"))
     return rows.select(key.alias("key"), *cols)
 
