@@ -352,7 +352,34 @@ class KeyedTable:
         return cells.groupBy(self.mapping.key).agg(*aggs)
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_dir)
+        """Rows set aside by published commits, with ``reason``.
+
+        ``null_key`` rows were kept out of the data when their commit was
+        staged; ``conflict`` rows are every stored row of a (key, version)
+        holding two different rows, found over all published commits as reads
+        find them, so a conflict split over two commits is listed too.  A
+        commit that was staged but never published sets nothing aside.
+        """
+        schema = T.StructType(self.stored_type.fields + [T.StructField("reason", T.StringType())])
+        published = [c for c, kind, _ in self.commits() if kind == "data"]
+        parts = []
+        if published and path_exists(self.spark, self.rejects_dir):
+            folders = T.StructType(schema.fields + [T.StructField(COMMIT, T.IntegerType())])
+            parts.append(self.spark.read.schema(folders).parquet(self.rejects_dir)
+                         .where(F.col(COMMIT).isin(published) & (F.col("reason") == "null_key"))
+                         .drop(COMMIT))
+        stored = self._stored(None, None)
+        if stored is not None:
+            key = self.mapping.key
+            body = F.struct(*[F.col(f) for f in self.mapping.families])
+            conflicts = (stored.groupBy(key, VERSION).agg(F.min(body).alias("_lo"), F.max(body).alias("_hi"))
+                         .where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(key, VERSION))
+            parts.append(stored.join(conflicts, [key, VERSION], "left_semi")
+                         .withColumn("reason", F.lit("conflict")))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return out.select(*schema.fieldNames())
 
     # ---- compaction -------------------------------------------------------
 
@@ -403,6 +430,12 @@ def change_feed(two_states: DataFrame, mapping: TableMapping = DEFAULT_MAPPING)
             .select(mapping.key, "change_type", *names))
 
 
+def flat_rejects(rejects: DataFrame, mapping: TableMapping = DEFAULT_MAPPING) -> DataFrame:
+    """Rejected rows as key, version, reason and flat cells."""
+    cells = [F.col(f"{c.family}.{c.qualifier}").alias(c.qualifier) for c in mapping.cells]
+    return rejects.select(mapping.key, VERSION, "reason", *cells)
+
+
 def batch_conflicts(batches: DataFrame, key: str = "key") -> DataFrame:
     """(key, version) groups holding two or more different rows.
 
@@ -455,6 +488,24 @@ FROM (SELECT key, load_version, Customer, Address, Tran, COUNT(*) AS n FROM tran
       WHERE key IS NOT NULL GROUP BY key, load_version, Customer, Address, Tran)
 GROUP BY key, load_version HAVING COUNT(*) >= 2"""
 
+# Rows a load of every batch sets aside: those without a key, and every row of
+# a (key, version) written with two or more different rows.
+KEYED_TABLE_REJECTS_SQL = """
+WITH conflicts AS (SELECT key, load_version FROM (
+        SELECT key, load_version, Customer, Address, Tran FROM tran_tbl_loads WHERE key IS NOT NULL
+        GROUP BY key, load_version, Customer, Address, Tran)
+     GROUP BY key, load_version HAVING COUNT(*) >= 2),
+rejected AS (
+  SELECT *, 'null_key' AS reason FROM tran_tbl_loads WHERE key IS NULL
+  UNION ALL
+  SELECT t.*, 'conflict' AS reason FROM tran_tbl_loads t
+  JOIN conflicts c ON t.key = c.key AND t.load_version = c.load_version)
+SELECT key, load_version, reason, Customer.First_NM AS First_NM, Customer.Last_NM AS Last_NM,
+       Customer.Income AS Income, Address.Addr_ID AS Addr_ID, Address.City AS City,
+       Address.Pst_CD AS Pst_CD, Tran.ACC_ID AS ACC_ID, Tran.Tran_Amt AS Tran_Amt,
+       Tran.Tran_DT AS Tran_DT
+FROM rejected"""
+
 STORED_DATES_SQL = "WITH " + STATE_CTE.format(upto=2 ** 31 - 1) + """
 SELECT key, Tran_DT,
        CASE WHEN regexp_full_match(Tran_DT, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')

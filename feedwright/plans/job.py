@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwright.functions import month_of_year, null_safe_equal, strict_timestamp
+from feedwright.functions import month_of_year, strict_timestamp
 from feedwright.operators.cleaning import require_keys
 from feedwright.operators.joins import (DEFAULT_SKEW, ENRICHED_CTES, SkewPolicy, enrich_transactions,
                                        skew_safe_join)
@@ -188,24 +188,29 @@ class IncrementalEnrichment:
         return self.spark.read.schema(schema).parquet(self.data_dir).where(F.col("load_batch").isin(committed))
 
 
-def city_key(city) -> F.Column:
-    """Folder-safe, injective partition value for a city (hex of its UTF-8
-    bytes; ``none`` for null), so case, spaces and empty names survive."""
-    return F.when(city.isNull(), F.lit("none")).otherwise(F.concat(F.lit("x"), F.hex(F.encode(city, "UTF-8"))))
+# Number of city buckets of the stored report.  A partition folder holds one
+# calendar month of one bucket, so the folder count is bounded by
+# 12 * REPORT_BUCKETS however many cities there are.
+REPORT_BUCKETS = 16
+
+
+def city_bucket(city, buckets: int = REPORT_BUCKETS) -> F.Column:
+    """Stable bucket of a city (null cities share one bucket)."""
+    return F.pmod(F.xxhash64(city), F.lit(buckets)).cast("int")
 
 
 class StoredReport:
     """The monthly spend report kept current per delivery batch.
 
-    Stored partitioned by (city, Month).  A batch rewrites only the city-month
-    partitions it touches: those holding an enriched row to which the batch
-    contributed a transaction, a customer record or an address record.  Each
-    rewritten partition also gets one marker row, so a partition whose report
-    became empty is replaced too.
+    Stored partitioned by (Month, city bucket).  A batch rewrites only the
+    bucket-month partitions it touches: those holding an enriched row to which
+    the batch contributed a transaction, a customer record or an address
+    record.  Each rewritten partition also gets one marker row, so a partition
+    whose report became empty is replaced too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = REPORT_BUCKETS):
+        self.spark, self.folder, self.buckets = spark, folder.rstrip("/"), buckets
         self.log = BatchLog(spark, f"{self.folder}/commits")
 
     @property
@@ -213,7 +218,7 @@ class StoredReport:
         return f"{self.folder}/data"
 
     def _touched(self, c: DataFrame, a: DataFrame, t: DataFrame, chunk: list[int]) -> DataFrame:
-        """(City, Month) partitions touched by the batches in ``chunk``."""
+        """(bucket, Month) partitions touched by the batches in ``chunk``."""
         new = (F.col("c_batch").isin(chunk) | F.col("a_batch").isin(chunk) |
                F.col("load_batch").isin(chunk))
         # Transactions that can meet a new row: new themselves, or keyed to a
@@ -227,7 +232,8 @@ class StoredReport:
         # Only the new rows and the rows keyed to them are joined here; the
         # transactions of one delivery batch are a task's worth, not a hot key.
         rows = _enrich_with_batches(c, a, t_new, SkewPolicy(enabled=False)).where(new)
-        return rows.select("City", month_of_year("Tran_DT").alias("Month")).distinct()
+        return rows.select(city_bucket(F.col("City"), self.buckets).alias("_bucket"),
+                           month_of_year("Tran_DT").alias("_month")).distinct()
 
     def refresh(self, customers: DataFrame, addresses: DataFrame, transactions: DataFrame,
                 batches: Sequence[int], batches_per_job: int = 1) -> list[int]:
@@ -239,34 +245,40 @@ class StoredReport:
             c = customers.where(F.col("load_batch") <= hi)
             a = addresses.where(F.col("load_batch") <= hi)
             t = transactions.where(F.col("load_batch") <= hi)
-            # Used four times below: written once (at most one row per city and
-            # month) and read back.
+            # At most 12 * buckets rows, used three times below: written once
+            # and read back.
             touched = materialize(self._touched(c, a, t, chunk), "report_refresh_touched")
-            # Only cities and months that were touched need their rows.
-            months = touched.select(F.col("Month").alias("_tm")).distinct()
-            cities = touched.select(F.col("City").alias("_tc")).distinct()
+            # Only the touched months and the cities of touched buckets need
+            # their rows.
+            months = touched.select(F.col("_month").alias("_tm")).distinct()
+            buckets = touched.select(F.col("_bucket").alias("_tb")).distinct()
             t_part = t.join(months, month_of_year(t["Tran_DT"]).eqNullSafe(F.col("_tm")), "left_semi")
-            a_part = a.join(cities, a["City"].eqNullSafe(F.col("_tc")), "left_semi")
-            # Every (city, month) partition of the touched cities and months is
-            # complete in these inputs, so its report is exact; keep the touched ones.
+            a_part = a.join(buckets, city_bucket(a["City"], self.buckets) == F.col("_tb"), "left_semi")
+            # Every (city, month) of those buckets and months is complete in
+            # these inputs, so its report is exact; keep the touched partitions.
             full = monthly_spend_report_from_feeds(c.drop("load_batch"), a_part.drop("load_batch"),
                                                    t_part.drop("load_batch"))
-            parts = touched.select(F.col("City").alias("_tc"), F.col("Month").alias("_tm"))
-            report = full.join(parts, null_safe_equal(
-                [full["City"], month_of_year(full["Tran_DT"])], [F.col("_tc"), F.col("_tm")]),
-                "left_semi").withColumn("_marker", F.lit(False))
+            parts = touched.select(F.col("_bucket").alias("_tb"), F.col("_month").alias("_tm"))
+            report = (full.withColumn("_bucket", city_bucket(F.col("City"), self.buckets))
+                      .withColumn("_month", month_of_year("Tran_DT"))
+                      .join(parts, (F.col("_bucket") == F.col("_tb")) &
+                            F.col("_month").eqNullSafe(F.col("_tm")), "left_semi")
+                      .withColumn("_marker", F.lit(False)))
             markers = touched.select(*[F.lit(None).cast(ENRICHED_SCHEMA[c].dataType).alias(c)
                                        if c in ENRICHED_SCHEMA.fieldNames() else
                                        F.lit(None).cast("decimal(28,2)").alias(c)
-                                       for c in REPORT_COLUMNS if c != "City"],
-                                     "City", F.col("Month").alias("_month"), F.lit(True).alias("_marker"))
-            out = (report.withColumn("_month", month_of_year("Tran_DT")).unionByName(markers)
-                   .withColumn("_city", city_key(F.col("City"))))
+                                       for c in REPORT_COLUMNS],
+                                     "_bucket", "_month", F.lit(True).alias("_marker"))
+            out = report.unionByName(markers)
             # Rows are clustered by their stored partition, so every rewritten
-            # partition gets one file set rather than one file per task.
-            (out.repartition("_city", "_month").write.mode("overwrite")
+            # partition gets one file rather than one file per task.  The
+            # partition count is explicit because adaptive execution would
+            # otherwise coalesce the (small) report into one task that writes
+            # every touched partition in turn.
+            writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            (out.repartition(writers, "_month", "_bucket").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_city", "_month").parquet(self.data_dir))
+             .partitionBy("_month", "_bucket").parquet(self.data_dir))
             self.log.commit(chunk)
             done.extend(chunk)
         return done
@@ -276,8 +288,8 @@ class StoredReport:
         schema = T.StructType([ENRICHED_SCHEMA[c] if c in ENRICHED_SCHEMA.fieldNames()
                                else T.StructField(c, T.DecimalType(28, 2)) for c in REPORT_COLUMNS] +
                               [T.StructField("_marker", T.BooleanType()),
-                               T.StructField("_city", T.StringType()),
-                               T.StructField("_month", T.IntegerType())])
+                               T.StructField("_month", T.IntegerType()),
+                               T.StructField("_bucket", T.IntegerType())])
         return (self.spark.read.schema(schema).parquet(self.data_dir)
                 .where(~F.col("_marker")).select(*REPORT_COLUMNS))
 

@@ -366,6 +366,13 @@ def keyed_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.change_feed(both)
 
 
+def keyed_table_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell-batch rows set aside while loading every batch into the keyed
+    table: rows without a key, and every row of a (key, version) written with
+    conflicting values, with the reason and the version."""
+    return keyed.flat_rejects(_loaded_table(spark, folder).rejects())
+
+
 def keyed_batch_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Keys written twice with different values inside one version."""
     return keyed.batch_conflicts(read_table(_prepare(spark), folder, "tran_tbl_loads"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.operators.keyed import (KeyedTable, assign_row_keys, batch_conflicts, change_feed,
-                                        key_range, to_families)
+                                        flat_rejects, key_range, to_families)
 from feedwright.schemas import DEFAULT_MAPPING, ENRICHED_COLUMNS
 
 SCHEMA = ("key string, load_version int, "
@@ -84,6 +84,20 @@ def test_conflict_split_over_two_commits_is_rejected(spark):
     table.write_versions(spark.createDataFrame([_row("k1", 3, "Zed", None, None)], SCHEMA))
     table.write_versions(spark.createDataFrame([_row("k1", 3, "Zoe", None, None)], SCHEMA))
     assert dict((k, f) for k, f, _, _ in _state(table))["k1"] == "Ann"
+    assert sorted(r["Customer"]["First_NM"] for r in table.rejects().collect()) == ["Zed", "Zoe"]
+
+
+def test_rejects_of_an_unpublished_commit_stay_hidden(spark):
+    table = _table(spark)
+    table.write_versions(spark.createDataFrame(BATCH_1, SCHEMA))
+    staged = [_row(None, 2, "X", None, None), _row("k2", 2, "Bea", None, None),
+              _row("k2", 2, "Bo", None, None)]
+    table.stage(spark.createDataFrame(staged, SCHEMA), table.next_commit())
+    assert table.rejects().count() == 0
+    table.publish(table.next_commit(), [2])
+    got = sorted(((r["key"], r["load_version"], r["reason"]) for r in flat_rejects(table.rejects()).collect()),
+                 key=str)
+    assert got == sorted([(None, 2, "null_key"), ("k2", 2, "conflict"), ("k2", 2, "conflict")], key=str)
 
 
 def test_null_key_is_rejected_or_fails(spark):
