@@ -160,4 +160,6 @@ def test_daily_city_spend_sets_late_rows_aside(spark, feeds):
                    ("Leeds", (T0 + dt.timedelta(days=1)).date()): (D("600.00"), 1),
                    ("York", (T0 + dt.timedelta(days=2)).date()): (D("1000.00"), 1),
                    ("york", (T0 + dt.timedelta(days=2)).date()): (D("1000.00"), 1)}
-    assert job.late_rows().count() == 2
+    late = job.late_rows().collect()
+    assert len(late) == 2
+    assert all(r["days_late"] == (r["business_date"] - r["Tran_DT"].date()).days > 7 for r in late)
