@@ -54,6 +54,11 @@ def month_of_year(ts: Column | str) -> Column:
     return F.month(_c(ts))
 
 
+def city_bucket(city: Column | str, buckets: int) -> Column:
+    """Stable hash bucket in [0, buckets) of a city; null cities share one bucket."""
+    return F.pmod(F.xxhash64(_c(city)), F.lit(buckets)).cast("int")
+
+
 def length_prefixed(value: Column | str) -> Column:
     """Injective text encoding of one key part: ``<length>:<text>``, ``-`` for null.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwright.functions import month_of_year, strict_timestamp
+from feedwright.functions import city_bucket, month_of_year, strict_timestamp
 from feedwright.operators.cleaning import require_keys
 from feedwright.operators.joins import (DEFAULT_SKEW, ENRICHED_CTES, SkewPolicy, enrich_transactions,
                                        skew_safe_join)
@@ -194,11 +194,6 @@ class IncrementalEnrichment:
 REPORT_BUCKETS = 16
 
 
-def city_bucket(city, buckets: int = REPORT_BUCKETS) -> F.Column:
-    """Stable bucket of a city (null cities share one bucket)."""
-    return F.pmod(F.xxhash64(city), F.lit(buckets)).cast("int")
-
-
 class StoredReport:
     """The monthly spend report kept current per delivery batch.
 

@@ -163,3 +163,21 @@ def test_daily_city_spend_sets_late_rows_aside(spark, feeds):
     late = job.late_rows().collect()
     assert len(late) == 2
     assert all(r["days_late"] == (r["business_date"] - r["Tran_DT"].date()).days > 7 for r in late)
+
+
+def test_report_stream_matches_batch_report_after_each_file(spark, feeds):
+    c, a, t = feeds
+    work = tempfile.mkdtemp(prefix="feedwright-rstream-")
+    landing = os.path.join(work, "landing")
+    schema = with_batch(TRANSACTION_SCHEMA)
+    run = streams.StreamRun(os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    statics = (c.drop("load_batch"), a.drop("load_batch"))
+    sizes = []
+    for b in (1, 2, 3):
+        _land(spark, [r for r in TRANSACTIONS if r[4] == b], schema, landing, f"f{b}")
+        streams.monthly_report_stream(_stream(spark, landing, schema), *statics, run)
+        want = monthly_spend_report(enrich_transactions(
+            *statics, t.where(F.col("load_batch") <= b).drop("load_batch")))
+        assert _rows(streams.current_report(spark, run.output)) == _rows(want), b
+        sizes.append(sum(_rows(want).values()))
+    assert sizes == [0, 1, 2]
