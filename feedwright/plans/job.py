@@ -189,8 +189,8 @@ class IncrementalEnrichment:
 
 
 # Number of city buckets of the stored report.  A partition folder holds one
-# calendar month of one bucket, so the folder count is bounded by
-# 12 * REPORT_BUCKETS however many cities there are.
+# calendar month (or the rows with an unreadable date) of one bucket, so the
+# folder count is bounded by 13 * REPORT_BUCKETS however many cities there are.
 REPORT_BUCKETS = 16
 
 
@@ -240,7 +240,7 @@ class StoredReport:
             c = customers.where(F.col("load_batch") <= hi)
             a = addresses.where(F.col("load_batch") <= hi)
             t = transactions.where(F.col("load_batch") <= hi)
-            # At most 12 * buckets rows, used three times below: written once
+            # At most 13 * buckets rows, used three times below: written once
             # and read back.
             touched = materialize(self._touched(c, a, t, chunk), "report_refresh_touched")
             # Only the touched months and the cities of touched buckets need
