@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.joins import enrich_transactions
 from feedwright.operators.keyed import KeyedTable
-from feedwright.plans.job import IncrementalEnrichment, StoredReport
+from feedwright.plans.job import REPORT_BUCKETS, IncrementalEnrichment, StoredReport
 from feedwright.plans.report import monthly_spend_report
 from feedwright.schemas import (ADDRESS_SCHEMA, CUSTOMER_SCHEMA, TRANSACTION_SCHEMA, with_batch)
 from feedwright.streaming import jobs as streams
@@ -66,9 +66,12 @@ def test_incremental_enrichment_resumes_after_stop(spark, feeds):
     assert _rows(inc.read()) == _expected_incremental(spark, c, a, t)
 
 
-def test_stored_report_matches_report_after_each_batch(spark, feeds):
+# One bucket puts every city in one folder per month, so a batch touching one
+# city rewrites the others' rows too.
+@pytest.mark.parametrize("buckets", [REPORT_BUCKETS, 1])
+def test_stored_report_matches_report_after_each_batch(spark, feeds, buckets):
     c, a, t = feeds
-    stored = StoredReport(spark, tempfile.mkdtemp(prefix="feedwright-rep-"))
+    stored = StoredReport(spark, tempfile.mkdtemp(prefix="feedwright-rep-"), buckets=buckets)
     sizes = []
     for b in (1, 2, 3):
         stored.refresh(c, a, t, [b])
