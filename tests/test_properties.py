@@ -14,6 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedwright.functions import city_bucket
 from feedwright.operators.graph import connected_components
 from feedwright.operators.joins import SkewPolicy, skew_safe_join
 from feedwright.operators.windows import running_balance, running_sum_by_ties, top_k_per_group
@@ -131,3 +132,16 @@ def test_long_chain_converges(spark):
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(
         edges, "src bigint, dst bigint")).collect()}
     assert set(got.values()) == {1} and len(got) == 200
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(max_size=6)), min_size=1, max_size=20),
+       st.sampled_from([1, 3, 16]))
+def test_city_bucket_is_in_range_and_a_function_of_the_city(spark, cities, buckets):
+    df = spark.createDataFrame([(c,) for c in cities], "City string")
+    got = [(r["City"], r["b"]) for r in df.select("City", city_bucket("City", buckets).alias("b")).collect()]
+    assert all(b is not None and 0 <= b < buckets for _, b in got)
+    by_city = defaultdict(set)
+    for c, b in got:
+        by_city[c].add(b)
+    assert all(len(bs) == 1 for bs in by_city.values())
