@@ -37,9 +37,11 @@ def label_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     suspects = marked.where("suspect").drop("suspect")
-    groups = suspects.groupBy("text_sha256").agg(
+    # Stored apart, so that the join below reads two plain shuffles and a text
+    # with very many copies can be split over several tasks.
+    groups = materialize(suspects.groupBy("text_sha256").agg(
         F.count("*").alias("group_size"),
-        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first")), "text_groups")
     repeated = suspects.join(groups, "text_sha256").select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")

@@ -7,10 +7,13 @@ whole texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm import exact_dedup, jaccard_join, language_id, packing, token_files, toxicity
+from feedwright.llm import (exact_dedup, jaccard_join, language_id, license_scan, outliers, packing, piece_lattice,
+                            token_files, toxicity)
 from feedwright.llm.sampling import held_out
 from feedwright.llm.tokens import default_tokenizer
 from feedwright.session import new_work_dir
@@ -57,3 +60,21 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "token_files")
     token_files.write_token_files(_documents(spark, folder), path, default_tokenizer())
     return token_files.token_index(spark, path)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics of every document and whether the robust outlier test keeps it."""
+    return outliers.judge_texts(_documents(spark, folder)).drop("distance")
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = piece_lattice.decode(piece_lattice.encode(_documents(spark, folder), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                          (F.crc32(F.col("text").cast("binary")) == F.col("text_crc32")).alias("round_trip"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and matching license sentences of every document."""
+    return license_scan.scan_licenses(_documents(spark, folder)).drop("blocks")

@@ -14,10 +14,11 @@ from functools import lru_cache
 import numpy as np
 
 #: White space as the tokenizer's own split pattern counts it.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACES = [chr(c) for c in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                            0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 #: A blank after other white space: there, pieces between blanks are not independent.
-_RUNS = [chr(c) + " " for c in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-                                0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+_RUNS = [space + " " for space in _SPACES]
+_SPACE = "".join(_SPACES)
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
