@@ -15,8 +15,11 @@ join uses this twice:
 
 Families of thousands of near copies never turn into all their pairs.  Each
 prefix shingle first proposes links to one pivot document only.  After that,
-only pairs that those links leave in different components are candidates.
-The components are exactly those of all links.
+only pairs that those links leave in different components are candidates, and
+the overlaps with a common pivot, already known, rule most of them out: two
+sets share no more of the pivot than either has, and outside it no more than
+either's shingles that occur elsewhere at all.  The components are exactly
+those of all links.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from feedwright.operators.graph import connected_components
 from feedwright.session import materialize
 
 #: One more shared shingle is asked for in the sieve for every so many shingles of a set.
-SIEVE_STEP = 24
+SIEVE_STEP = 12
 
 
 def needed_overlap(size, percent: int):
@@ -90,12 +93,26 @@ def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return (F.lit(100) * F.least(a, b) >= F.lit(percent) * F.greatest(a, b))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(src, dst)`` whose sets have the asked similarity."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(src, dst)`` with the number of shingles they share and have together."""
     both = (pairs.join(sets.select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src")
             .join(sets.select(F.col("node").alias("dst"), F.col("shingles").alias("b")), "dst"))
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("src", "dst")
+    return both.select("src", "dst", F.size(F.array_intersect("a", "b")).alias("shared"),
+                       (F.size("a") + F.size("b")).alias("sizes"))
+
+
+def _similar(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets with these sizes together and this overlap are similar enough."""
+    return 100 * shared >= percent * (sizes - shared)
+
+
+def _anchors(overlaps: DataFrame) -> DataFrame:
+    """Each compared document's closest pivot and the shingles shared with it; pivots are their own."""
+    closest = overlaps.groupBy("src").agg(F.max(F.struct("shared", "dst")).alias("best")) \
+        .select(F.col("src").alias("node"), F.col("best.dst").alias("pivot"), F.col("best.shared").alias("inside"))
+    own = overlaps.select(F.col("dst").alias("node")).distinct() \
+        .select("node", F.col("node").alias("pivot"), F.lit(None).cast("int").alias("inside"))
+    return closest.join(own.select("node"), "node", "left_anti").unionByName(own)
 
 
 def _survivors(signed: DataFrame, percent: int) -> DataFrame:
@@ -130,7 +147,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     matches = F.least(F.greatest(needed, F.lit(1)), 1 + F.floor(F.log2(1 + F.col("cost")))).cast("int")
     return (ranked.withColumn("shortest", shortest).withColumn("cost", cost).where("shortest > 0")
             .withColumn("matches", matches)
-            .select("node", "size", "matches", (F.col("weight") / F.col("size")).alias("typical"),
+            .select("node", "size", "matches", F.size("shared").alias("common"), (F.col("weight") / F.col("size")).alias("typical"),
                     F.slice("shared", 1, F.col("shortest") + F.col("matches") - 1)["shingle"].alias("prefix")))
 
 
@@ -142,7 +159,7 @@ def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
             .select(F.col("node").alias("src"), F.col("pivot.node").alias("dst")).distinct())
 
 
-def _open_pairs(entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(entries: DataFrame, components: DataFrame, anchors: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs whose ends are still in different components.
 
     In every shingle's bucket the component with most documents is set apart:
@@ -150,15 +167,19 @@ def _open_pairs(entries: DataFrame, components: DataFrame, percent: int) -> Data
     few documents look for partners.
     """
     placed = entries.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")).drop("typical")
+        "component", F.coalesce("component", "node")).join(anchors, "node", "left").drop("typical")
+    placed = placed.withColumns({"pivot": F.coalesce("pivot", "node"), "inside": F.coalesce("inside", "common")})
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
                                         F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    mixed = placed.join(main, "shingle").withColumn("inside", F.col("component") == F.col("main")).drop("main")
-    a, b = mixed.where("not inside").alias("a"), mixed.alias("b")
+    mixed = placed.join(main, "shingle").withColumn("is_main", F.col("component") == F.col("main")).drop("main")
+    a, b = mixed.where("not is_main").alias("a"), mixed.alias("b")
+    most = F.least("a.inside", "b.inside") + F.least(
+        F.col("a.common") - F.col("a.inside"), F.col("b.common") - F.col("b.inside"))
+    possible = (F.col("a.pivot") != F.col("b.pivot")) | _similar(most, F.col("a.size") + F.col("b.size"), percent)
     return (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
             .where((F.col("a.component") != F.col("b.component"))
-                   & (F.col("b.inside") | (F.col("a.node") < F.col("b.node")))
+                   & (F.col("b.is_main") | (F.col("a.node") < F.col("b.node"))) & possible
                    & _similar_sizes(F.col("a.size"), F.col("b.size"), percent))
             .groupBy(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"))
             .agg(F.count("*").alias("found"), F.min(F.least("a.matches", "b.matches")).alias("asked"))
@@ -184,10 +205,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
                        .where("node is not null").select("node", "shingles").dropDuplicates(["node"]),
                        "shingle_sets")
     prefixes = materialize(_prefixes(sets, percent), "shingle_prefixes")
-    entries = prefixes.select("node", "size", "matches", "typical", F.explode("prefix").alias("shingle"))
-    links = materialize(_verified(_pivot_pairs(entries, percent), sets, percent), "similar_pairs")
+    entries = prefixes.select("node", "size", "matches", "common", "typical", F.explode("prefix").alias("shingle"))
+    similar = _similar(F.col("shared"), F.col("sizes"), percent)
+    compared = materialize(_overlaps(_pivot_pairs(entries, percent), sets), "compared_pairs")
+    links = compared.where(similar).select("src", "dst")
     components = connected_components(links)
-    more = materialize(_verified(_open_pairs(entries, components, percent), sets, percent), "similar_pairs")
+    candidates = _open_pairs(entries, components, _anchors(compared), percent)
+    more = materialize(_overlaps(candidates, sets).where(similar).select("src", "dst"), "similar_pairs")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     placed = signed.drop("shingles").join(components, "node", "left").withColumn(
