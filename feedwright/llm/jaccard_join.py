@@ -107,10 +107,16 @@ def _similar(shared: Column, sizes: Column, percent: int) -> Column:
 
 
 def _anchors(overlaps: DataFrame) -> DataFrame:
-    """Each compared document's closest pivot and the shingles shared with it; pivots are their own."""
-    closest = overlaps.groupBy("src").agg(F.max(F.struct("shared", "dst")).alias("best")) \
+    """Each compared document's pivot and the shingles shared with it; chosen pivots are their own.
+
+    Of a document's pivots the one with most documents counts, so that near
+    copies of one text nearly always have the same.
+    """
+    members = overlaps.groupBy("dst").agg(F.count("*").alias("members"))
+    closest = overlaps.join(members, "dst").groupBy("src") \
+        .agg(F.max(F.struct("members", "dst", "shared")).alias("best")) \
         .select(F.col("src").alias("node"), F.col("best.dst").alias("pivot"), F.col("best.shared").alias("inside"))
-    own = overlaps.select(F.col("dst").alias("node")).distinct() \
+    own = closest.select(F.col("pivot").alias("node")).distinct() \
         .select("node", F.col("node").alias("pivot"), F.lit(None).cast("int").alias("inside"))
     return closest.join(own.select("node"), "node", "left_anti").unionByName(own)
 

@@ -51,7 +51,8 @@ def piece_table(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[i
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     if any(BLANK in p.lstrip(BLANK) or "\n" in p for p, _, _ in plain):
         raise ValueError("pieces that span several words are not supported")
-    return (spark.createDataFrame(plain, "piece string, id int, score double"),
+    rank = {score: place for place, score in enumerate(sorted({s for _, _, s in plain}, reverse=True))}
+    return (spark.createDataFrame([(p, i, rank[s]) for p, i, s in plain], "piece string, id int, rank int"),
             [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], names)
 
 
@@ -120,21 +121,34 @@ def encoded_units(units: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> D
         F.lit(1), F.least(F.lit(longest), F.length("unit") - F.col("start")))).alias("size"))
     edges = parts.withColumn("piece", F.substring(F.col("unit"), F.col("start") + 1, F.col("size"))) \
         .join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(_byte_ids(F.col("piece"), byte_ids))
-    # Best score first, then leftmost: the order in which BPE merges.
-    lattice = edges.groupBy("unit").agg(F.sort_array(F.collect_list(F.struct(
-        (-F.coalesce("score", F.lit(0.0))).alias("rank"), "start", (F.col("start") + F.col("size")).alias("end"),
-        ids.alias("ids")))).alias("edges"))
+    # An edge is one number, so that sorting the edges puts them in the order in
+    # which BPE merges: best score first, then leftmost.  Fields from the top:
+    # rank of the score, start and end (6 bits each), id + 1 (0: no piece).
+    edge = F.expr("shiftleft(cast(coalesce(rank, 0) as bigint), 36) + shiftleft(cast(start as bigint), 30)"
+                  " + shiftleft(cast(start + size as bigint), 24) + coalesce(id + 1, 0)")
+    lattice = edges.select("unit", edge.alias("edge")).groupBy("unit").agg(
+        F.sort_array(F.collect_list("edge")).alias("edges"))
+
+    def start(e: Column) -> Column:
+        return F.shiftright(e, 30).bitwiseAND(F.lit(63)).cast("int")
+
+    def end(e: Column) -> Column:
+        return F.shiftright(e, 24).bitwiseAND(F.lit(63)).cast("int")
 
     def merge(cuts: Column, _: Column) -> Column:
-        joins = F.filter("edges", lambda e: (F.array_position(cuts, e["start"]) > 0) & (
-            F.array_position(cuts, e["end"]) == F.array_position(cuts, e["start"]) + 2))
+        joins = F.filter("edges", lambda e: (F.array_position(cuts, start(e)) > 0) & (
+            F.array_position(cuts, end(e)) == F.array_position(cuts, start(e)) + 2))
         return F.transform(F.array(F.get(joins, F.lit(0))), lambda e: F.when(e.isNull(), cuts).otherwise(
-            F.filter(cuts, lambda c: (c <= e["start"]) | (c >= e["end"]))))[0]
+            F.filter(cuts, lambda c: (c <= start(e)) | (c >= end(e)))))[0]
     cuts = F.aggregate(F.sequence(F.lit(1), F.length("unit")), F.sequence(F.lit(0), F.length("unit")), merge)
+
+    def ids(low: Column, high: Column) -> Column:
+        number = F.filter("edges", lambda e: (start(e) == low) & (end(e) == high))[0] \
+            .bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
+        return F.when(number > 0, F.array(number - 1)).otherwise(
+            _byte_ids(F.substring(F.col("unit"), low + 1, F.lit(1)), byte_ids))
     pieces_of = F.transform(F.array(cuts), lambda c: F.transform(
-        F.slice(c, F.lit(2), F.size(c) - 1), lambda end, k: F.filter(
-            "edges", lambda e: (e["start"] == F.get(c, k)) & (e["end"] == end))[0]["ids"]))[0]
+        F.slice(c, F.lit(2), F.size(c) - 1), lambda high, k: ids(F.get(c, k), high)))[0]
     return lattice.select("unit", F.flatten(pieces_of).alias("ids"))
 
 

@@ -19,6 +19,8 @@ _SPACES = [chr(c) for c in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range
 #: A blank after other white space: there, pieces between blanks are not independent.
 _RUNS = [space + " " for space in _SPACES]
 _SPACE = "".join(_SPACES)
+#: Marks a piece that has no blank before it.
+FIRST = "\0"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
@@ -48,15 +50,18 @@ class TokenEncoder:
         new = [p for p in pieces if p not in self._known]
         for low in range(0, len(new), 20_000):
             part = new[low:low + 20_000]
-            for piece, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+            texts = [piece[1:] if piece[:1] == FIRST else " " + piece for piece in part]
+            for piece, found in zip(part, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 self._known[piece] = np.array(found.ids, "<u4").tobytes()
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        if any(run in text for run in _RUNS):
-            return _PIECES.findall(text)
-        head, *rest = text.split(" ")
-        return [head, *[" " + piece for piece in rest]]
+        """The pieces without the blank before them; a mark stands before those that have none."""
+        if FIRST in text or any(run in text for run in _RUNS):
+            return [p[1:] if p[0] == " " and p[1:2] != FIRST else FIRST + p for p in _PIECES.findall(text)]
+        pieces = text.split(" ")
+        pieces[0] = FIRST + pieces[0]
+        return pieces
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; a null text has none."""
