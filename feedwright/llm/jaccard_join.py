@@ -182,7 +182,10 @@ def _open_pairs(entries: DataFrame, components: DataFrame, anchors: DataFrame, p
     a, b = mixed.where("not is_main").alias("a"), mixed.alias("b")
     most = F.least("a.inside", "b.inside") + F.least(
         F.col("a.common") - F.col("a.inside"), F.col("b.common") - F.col("b.inside"))
-    possible = (F.col("a.pivot") != F.col("b.pivot")) | _similar(most, F.col("a.size") + F.col("b.size"), percent)
+    sizes = F.col("a.size") + F.col("b.size")
+    # No pair shares more than either's shingles that occur elsewhere at all.
+    possible = _similar(F.least("a.common", "b.common"), sizes, percent) & (
+        (F.col("a.pivot") != F.col("b.pivot")) | _similar(most, sizes, percent))
     return (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
             .where((F.col("a.component") != F.col("b.component"))
                    & (F.col("b.is_main") | (F.col("a.node") < F.col("b.node"))) & possible
