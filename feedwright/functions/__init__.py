@@ -13,9 +13,10 @@ from feedwright.schemas import STORED_TS_FORMAT
 
 # Shapes of strict text fields: an optional minus and ASCII digits for whole
 # numbers, at most two decimals for money, and the stored date-time format.
-INTEGER_TEXT = r"^-?[0-9]+$"
-MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# "\z" is the very end; "$" would also match before a last line end.
+INTEGER_TEXT = r"^-?[0-9]+\z"
+MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(c: Column | str) -> Column:

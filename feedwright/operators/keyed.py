@@ -242,15 +242,13 @@ class KeyedTable:
         return commit
 
     def load_versions(self, batches: DataFrame, versions_per_commit: int = 1) -> list[int]:
-        """Apply versions in increasing order, ``versions_per_commit`` per commit,
-        starting after the last published version; returns the versions
-        published by this call.  Rerunning after a stop resumes where the
-        published versions end; a version staged but not published is
-        written again in full."""
+        """Apply the versions that are not published yet, in increasing order and
+        ``versions_per_commit`` per commit; returns the versions published by
+        this call.  Rerunning after a stop loads what is missing, also a version
+        older than the last published one; a version staged but not published
+        is written again in full."""
         done = set(self.committed_versions())
-        last = max(done) if done else None
-        todo = sorted(r[0] for r in batches.select(VERSION).distinct().collect()
-                      if last is None or r[0] > last)
+        todo = sorted(r[0] for r in batches.select(VERSION).distinct().collect() if r[0] not in done)
         published: list[int] = []
         for i in range(0, len(todo), versions_per_commit):
             chunk = todo[i:i + versions_per_commit]

@@ -172,7 +172,7 @@ class IncrementalEnrichment:
                                         addresses.where(F.col("load_batch") <= hi), t)
             rows = rows.where((F.col("c_batch") <= F.col("load_batch")) &
                               (F.col("a_batch") <= F.col("load_batch")))
-            (rows.select(*ENRICHED_COLUMNS, "load_batch").repartition("load_batch").write.mode("overwrite")
+            (rows.select(*ENRICHED_COLUMNS, "load_batch").hint("rebalance", "load_batch").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch")
              .parquet(self.data_dir))
             self.log.commit(chunk)

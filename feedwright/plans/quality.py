@@ -130,7 +130,7 @@ def name_normal_form(value: str | None) -> str | None:
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFKD", value)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).strip().lower()
+    return "".join(ch for ch in decomposed if unicodedata.category(ch)[0] != "M").strip().lower()
 
 
 def normal_form_column(c: Column) -> Column:
@@ -146,7 +146,7 @@ def normal_form_column(c: Column) -> Column:
             if v is None:
                 return None
             d = ud.normalize("NFKD", v)
-            return "".join(ch for ch in d if not ud.combining(ch)).strip().lower()
+            return "".join(ch for ch in d if ud.category(ch)[0] != "M").strip().lower()
         return values.map(one)
     return F.pandas_udf(normal_forms, T.StringType())(c)
 

@@ -143,6 +143,13 @@ def test_keyed_upsert_stream_with_split_and_repeated_versions(spark):
     streams.keyed_upsert_stream(_stream(spark, landing, spark.createDataFrame([], schema).schema), table, run)
     state = {r["key"]: (r["First_NM"], r["Income"], r["Addr_ID"]) for r in table.read_current().collect()}
     assert state == {"k1": ("Ann", 5, "A1"), "k2": ("Bob", None, None)}
+    # A second stream into the same table leaves the first one's commits alone, also after a restart.
+    more, again = os.path.join(work, "more"), streams.StreamRun(os.path.join(work, "out2"), os.path.join(work, "ckpt2"))
+    for n, version in enumerate([3, 4]):
+        _land(spark, [(f"k{version}", version, ("Cy", None, None), None, None)], schema, more, f"m{n}")
+        streams.keyed_upsert_stream(_stream(spark, more, spark.createDataFrame([], schema).schema), table, again)
+    assert {r["key"]: r["First_NM"] for r in table.read_current().collect()} \
+        == {"k1": "Ann", "k2": "Bob", "k3": "Cy", "k4": "Cy"}
 
 
 def test_daily_city_spend_sets_late_rows_aside(spark, feeds):

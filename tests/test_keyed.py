@@ -173,3 +173,13 @@ def test_row_keys_are_unique_deterministic_and_round_trip(spark):
     fams = to_families(keyed, DEFAULT_MAPPING)
     assert fams.columns == ["key", "Customer", "Address", "Tran"]
     assert list(ENRICHED_COLUMNS) == keyed.columns[1:]
+
+
+def test_a_version_skipped_before_is_loaded_later(spark):
+    rows = spark.createDataFrame(BATCH_1 + BATCH_2 + [_row("k4", 3, "Di", "Elm", "7.00")], SCHEMA)
+    table = _table(spark)
+    table.load_versions(rows.where("load_version <> 2"))
+    assert table.load_versions(rows) == [2]
+    clean = _table(spark)
+    clean.load_versions(rows)
+    assert _state(table) == _state(clean)

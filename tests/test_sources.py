@@ -68,3 +68,11 @@ def test_only_true_nulls_are_dropped(spark):
     df = read_delimited(spark, folder, TRANSACTION_SCHEMA)
     assert sorted((r["Act_ID"], r["Addr_ID"]) for r in df.collect()) == [(1, None), (2, " "), (3, "A")]
     assert df.where(F.col("Addr_ID").isNotNull()).count() == 2
+
+
+def test_strict_fields_reject_a_last_line_end(spark):
+    from feedwright.functions import strict_long, strict_money, strict_timestamp
+    rows = spark.createDataFrame([("5", "1.50", "2024-01-01 10:00:00"), ("5\n", "1.50\r", "2024-01-01 10:00:00\r")],
+                                 "a string, b string, c string")
+    found = rows.select(strict_long("a"), strict_money("b"), strict_timestamp("c")).collect()
+    assert None not in tuple(found[0]) and set(found[1]) == {None}
