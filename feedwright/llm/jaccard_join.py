@@ -15,11 +15,12 @@ join uses this twice:
 
 Families of thousands of near copies never turn into all their pairs.  Each
 prefix shingle first proposes links to one pivot document only.  After that,
-only pairs that those links leave in different components are candidates, and
-the overlaps with a common pivot, already known, rule most of them out: two
-sets share no more of the pivot than either has, and outside it no more than
-either's shingles that occur elsewhere at all.  The components are exactly
-those of all links.
+only pairs that those links leave in different components are candidates.
+Each set has a sketch: for every cell of a small hash table, whether an odd
+number of shingles falls on it.  Two sets differ in at least as many shingles
+as their sketches differ in cells, which rules out nearly all pairs below the
+threshold before they are formed.  The components are exactly those of all
+links.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ from feedwright.session import materialize
 
 #: One more shared shingle is asked for in the sieve for every so many shingles of a set.
 SIEVE_STEP = 12
+#: 64-bit words of a sketch.
+SKETCH_WORDS = 16
 
 
 def needed_overlap(size, percent: int):
@@ -64,6 +67,13 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(np.array([digest]))[0].view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each cell, as packed bits."""
+    cells = shingles.view(np.uint64) % np.uint64(64 * SKETCH_WORDS)
+    counts = np.bincount(cells.astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(arrays) + 1, np.int32)
     np.cumsum([len(a) for a in arrays], out=offsets[1:])
@@ -71,10 +81,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _sets(docs: DataFrame, width: int, percent: int | None) -> DataFrame:
-    """Node, set size and shingles of each row's ``text``; only the sieve prefix if ``percent`` is given."""
+    """Node, set size, shingles and sketch of each row's ``text``.
+
+    If ``percent`` is given, only the shingles of the sieve prefix and no sketch.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, kept = [], [], []
+            nodes, sizes, kept, sketches = [], [], [], []
             for shingles in _shingle_sets(batch.column("text"), width):
                 size = len(shingles)
                 nodes.append(_node(shingles) if size else None)
@@ -82,11 +95,12 @@ def _sets(docs: DataFrame, width: int, percent: int | None) -> DataFrame:
                 if percent and size:
                     shingles = shingles[:size - needed_overlap(size, percent) + int(sieve_matches(size, percent))]
                 kept.append(shingles)
+                sketches.append(shingles[:0] if percent else _sketch(shingles))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("key"), pa.array(nodes, pa.int64()),
-                 pa.array(sizes, pa.int64()), _lists(kept)],
-                ["doc_id", "key", "node", "n_shingles", "shingles"])
-    return docs.mapInArrow(run, "doc_id long, key long, node long, n_shingles long, shingles array<long>")
+                 pa.array(sizes, pa.int64()), _lists(kept), _lists(sketches)],
+                ["doc_id", "key", "node", "n_shingles", "shingles", "sketch"])
+    return docs.mapInArrow(run, "doc_id long, key long, node long, n_shingles long, shingles array<long>, sketch array<long>")
 
 
 def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
@@ -106,21 +120,6 @@ def _similar(shared: Column, sizes: Column, percent: int) -> Column:
     return 100 * shared >= percent * (sizes - shared)
 
 
-def _anchors(overlaps: DataFrame) -> DataFrame:
-    """Each compared document's pivot and the shingles shared with it; chosen pivots are their own.
-
-    Of a document's pivots the one with most documents counts, so that near
-    copies of one text nearly always have the same.
-    """
-    members = overlaps.groupBy("dst").agg(F.count("*").alias("members"))
-    closest = overlaps.join(members, "dst").groupBy("src") \
-        .agg(F.max(F.struct("members", "dst", "shared")).alias("best")) \
-        .select(F.col("src").alias("node"), F.col("best.dst").alias("pivot"), F.col("best.shared").alias("inside"))
-    own = closest.select(F.col("pivot").alias("node")).distinct() \
-        .select("node", F.col("node").alias("pivot"), F.lit(None).cast("int").alias("inside"))
-    return closest.join(own.select("node"), "node", "left_anti").unionByName(own)
-
-
 def _survivors(signed: DataFrame, percent: int) -> DataFrame:
     """One row key for each node whose sieve prefix shares enough shingles with other nodes."""
     prefix = signed.where("node is not null").select("node", F.explode("shingles").alias("shingle"))
@@ -165,31 +164,31 @@ def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
             .select(F.col("node").alias("src"), F.col("pivot.node").alias("dst")).distinct())
 
 
-def _open_pairs(entries: DataFrame, components: DataFrame, anchors: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(prefixes: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs whose ends are still in different components.
 
     In every shingle's bucket the component with most documents is set apart:
     a pair across components has at least one end outside it, so only those
     few documents look for partners.
     """
-    placed = entries.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")).join(anchors, "node", "left").drop("typical")
-    placed = placed.withColumns({"pivot": F.coalesce("pivot", "node"), "inside": F.coalesce("inside", "common")})
+    placed = prefixes.join(components, "node", "left").select(
+        "node", "size", "matches", "common", F.coalesce("component", "node").alias("component"),
+        F.explode("prefix").alias("shingle"))
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
                                         F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    mixed = placed.join(main, "shingle").withColumn("is_main", F.col("component") == F.col("main")).drop("main")
+    mixed = materialize(placed.join(main, "shingle").withColumn("is_main", F.col("component") == F.col("main"))
+                        .drop("main").join(sets.select("node", "sketch"), "node"), "open_entries")
     a, b = mixed.where("not is_main").alias("a"), mixed.alias("b")
-    most = F.least("a.inside", "b.inside") + F.least(
-        F.col("a.common") - F.col("a.inside"), F.col("b.common") - F.col("b.inside"))
     sizes = F.col("a.size") + F.col("b.size")
+    apart = F.expr(" + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(SKETCH_WORDS)))
     # No pair shares more than either's shingles that occur elsewhere at all.
     possible = _similar(F.least("a.common", "b.common"), sizes, percent) & (
-        (F.col("a.pivot") != F.col("b.pivot")) | _similar(most, sizes, percent))
+        100 * (sizes - apart) >= percent * (sizes + apart))
     return (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
             .where((F.col("a.component") != F.col("b.component"))
-                   & (F.col("b.is_main") | (F.col("a.node") < F.col("b.node"))) & possible
-                   & _similar_sizes(F.col("a.size"), F.col("b.size"), percent))
+                   & (F.col("b.is_main") | (F.col("a.node") < F.col("b.node")))
+                   & _similar_sizes(F.col("a.size"), F.col("b.size"), percent) & possible)
             .groupBy(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"))
             .agg(F.count("*").alias("found"), F.min(F.least("a.matches", "b.matches")).alias("asked"))
             .where("found >= asked").select("src", "dst"))
@@ -211,19 +210,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     signed = materialize(_sets(rows, width, percent), "shingle_prefixes")
     chosen = listed_keys(_survivors(signed, percent), "key")
     sets = materialize(_sets(mark(rows, "key", chosen, "chosen").where("chosen").drop("chosen"), width, None)
-                       .where("node is not null").select("node", "shingles").dropDuplicates(["node"]),
+                       .where("node is not null").select("node", "shingles", "sketch").dropDuplicates(["node"]),
                        "shingle_sets")
     prefixes = materialize(_prefixes(sets, percent), "shingle_prefixes")
-    entries = prefixes.select("node", "size", "matches", "common", "typical", F.explode("prefix").alias("shingle"))
+    entries = prefixes.select("node", "size", "typical", F.explode("prefix").alias("shingle"))
     similar = _similar(F.col("shared"), F.col("sizes"), percent)
-    compared = materialize(_overlaps(_pivot_pairs(entries, percent), sets), "compared_pairs")
-    links = compared.where(similar).select("src", "dst")
+    links = materialize(_overlaps(_pivot_pairs(entries, percent), sets).where(similar).select("src", "dst"), "pivot_links")
     components = connected_components(links)
-    candidates = _open_pairs(entries, components, _anchors(compared), percent)
+    candidates = _open_pairs(prefixes, components, sets, percent)
     more = materialize(_overlaps(candidates, sets).where(similar).select("src", "dst"), "similar_pairs")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
-    placed = signed.drop("shingles").join(components, "node", "left").withColumn(
+    placed = signed.drop("shingles", "sketch").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "component", "left").select(
