@@ -3,9 +3,10 @@
 The layout of a table under ``<root>/<namespace>/<table>``::
 
     data/commit=C/         rows written by commit C: key, load_version, one
-                           struct per column family
-    snapshots/commit=C/    the compacted state published by commit C
-    rejects/commit=C/      rows set aside by commit C (null key, conflicts)
+                           struct per column family, clustered by key
+    snapshots/commit=C/    what compaction C published: ``state``, the current
+                           state, and ``rows``, every distinct row behind it
+    rejects/commit=C/      rows without a key, set aside by commit C
     commits/               one small Parquet file per published commit
 
 Writing is append-only and two-phase: a commit's rows are written to its
@@ -51,7 +52,10 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType(), False),        # "data" or "compaction"
     T.StructField("versions", T.ArrayType(T.IntegerType(), False), False),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("source", T.StringType(), True),       # the stream micro-batch it holds
 ])
+#: How often a stored row was written.
+COPIES = "copies"
 
 
 # --------------------------------------------------------------------------
@@ -192,10 +196,15 @@ class KeyedTable:
         done = self.commits()
         return (done[-1][0] + 1) if done else 1
 
-    def publish(self, commit: int, versions: Sequence[int], kind: str = "data") -> None:
+    def holds(self, source: str) -> bool:
+        """Whether a published commit was written from ``source``."""
+        return path_exists(self.spark, self.commits_dir) and not self.spark.read.schema(COMMIT_SCHEMA) \
+            .parquet(self.commits_dir).where(F.col("source") == source).isEmpty()
+
+    def publish(self, commit: int, versions: Sequence[int], kind: str = "data", source: str | None = None) -> None:
         """Make a staged commit visible by appending its record to the log."""
         stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-        record = [(int(commit), kind, sorted({int(v) for v in versions}), stamp)]
+        record = [(int(commit), kind, sorted({int(v) for v in versions}), stamp, source)]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.commits_dir)
 
@@ -206,26 +215,24 @@ class KeyedTable:
         not yet visible commit ``commit``; rerunning replaces its folder.
 
         Rows with a null key are set aside (``on_null_key="reject"``) or fail
-        the write (``"fail"``).  Keys whose rows conflict inside one version of
-        this batch are also copied to the rejects folder for inspection; the
-        read resolves conflicts over all commits either way.
+        the write (``"fail"``).  Conflicts are found by reads, over all commits.
+        The files split the key range, so a range scan reads few of them.
         """
         key = self.mapping.key
         if on_null_key == "fail":
             batches = batches.withColumn(key, F.when(F.col(key).isNull(), F.raise_error(
                 F.lit("null row key"))).otherwise(F.col(key)))
         rows = batches.select(*[F.col(f.name).cast(f.dataType) for f in self.stored_type.fields])
-        rows.where(F.col(key).isNotNull()).write.mode("overwrite") \
-            .parquet(f"{self.data_dir}/{COMMIT}={commit}")
+        self._write_by_key(rows.where(F.col(key).isNotNull()), f"{self.data_dir}/{COMMIT}={commit}")
         if on_null_key == "reject":
-            body = F.struct(*[F.col(f) for f in self.mapping.families])
-            conflicts = (rows.where(F.col(key).isNotNull()).groupBy(key, VERSION)
-                         .agg(F.min(body).alias("_lo"), F.max(body).alias("_hi"))
-                         .where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(key, VERSION))
-            rejects = (rows.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
-                       .unionByName(rows.join(conflicts, [key, VERSION], "left_semi")
-                                    .withColumn("reason", F.lit("conflict"))))
-            rejects.write.mode("overwrite").parquet(f"{self.rejects_dir}/{COMMIT}={commit}")
+            rows.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key")) \
+                .write.mode("overwrite").parquet(f"{self.rejects_dir}/{COMMIT}={commit}")
+
+    def _write_by_key(self, rows: DataFrame, path: str) -> None:
+        """Write rows in files that each hold one range of keys; the versions of
+        a key that is rewritten very often may fill several."""
+        order = [c for c in (self.mapping.key, VERSION) if c in rows.columns]
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
 
     def write_versions(self, batches: DataFrame, on_null_key: str = "reject",
                        versions: Sequence[int] | None = None) -> int:
@@ -266,28 +273,33 @@ class KeyedTable:
 
     # ---- reads ------------------------------------------------------------
 
+    def _compaction(self) -> int | None:
+        """The last published compaction's commit."""
+        return max((c for c, kind, _ in self.commits() if kind == "compaction"), default=None)
+
+    def _fresh(self, base: int | None) -> DataFrame | None:
+        """Rows of the data commits after ``base``, each with one copy."""
+        ids = [c for c, kind, _ in self.commits() if kind == "data" and (base is None or c > base)]
+        if not ids:
+            return None
+        schema = T.StructType(self.stored_type.fields + [T.StructField(COMMIT, T.IntegerType())])
+        return (self.spark.read.schema(schema).parquet(self.data_dir).where(F.col(COMMIT).isin(ids))
+                .drop(COMMIT).withColumn(COPIES, F.lit(1).cast("long")))
+
+    def _compacted(self, base: int) -> DataFrame:
+        """The distinct rows that compaction ``base`` kept, with their copies."""
+        schema = T.StructType(self.stored_type.fields + [T.StructField(COPIES, T.LongType())])
+        return self.spark.read.schema(schema).parquet(f"{self.snapshot_dir}/{COMMIT}={base}/rows")
+
     def _stored(self, as_of: int | None, key_filter: Column | None) -> DataFrame | None:
-        """Visible stored rows (key, load_version, families) up to ``as_of``."""
-        commits = self.commits()
-        base = None
-        for c, kind, vs in commits:
-            if kind == "compaction" and (as_of is None or max(vs) <= as_of):
-                base = (c, max(vs))
-        data_ids = [c for c, kind, _ in commits if kind == "data" and (base is None or c > base[0])]
-        parts = []
-        if data_ids:
-            schema = T.StructType(self.stored_type.fields + [T.StructField(COMMIT, T.IntegerType())])
-            data = self.spark.read.schema(schema).parquet(self.data_dir).where(F.col(COMMIT).isin(data_ids))
-            if as_of is not None:
-                data = data.where(F.col(VERSION) <= as_of)
-            parts.append(data.drop(COMMIT))
+        """Visible stored rows (key, load_version, families, copies) up to ``as_of``."""
+        base = self._compaction()
+        stored = self._fresh(base)
         if base is not None:
-            snap = self.spark.read.schema(self.stored_type).parquet(f"{self.snapshot_dir}/{COMMIT}={base[0]}")
-            parts.append(snap)
-        if not parts:
-            return None
-        stored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        if key_filter is not None:
+            stored = self._compacted(base) if stored is None else stored.unionByName(self._compacted(base))
+        if stored is not None and as_of is not None:
+            stored = stored.where(F.col(VERSION) <= as_of)
+        if stored is not None and key_filter is not None:
             stored = stored.where(key_filter)
         return stored
 
@@ -321,9 +333,25 @@ class KeyedTable:
 
         ``key_filter`` is a predicate on the key column only (a range scan).
         """
-        stored = self._stored(as_of, key_filter)
-        if stored is None:
-            return self._empty_state(use_qualifiers)
+        base = self._compaction() if as_of is None else None
+        if base is None:
+            stored = self._stored(as_of, key_filter)
+            return self._empty_state(use_qualifiers) if stored is None else self._resolve(stored, use_qualifiers)
+        only = F.lit(True) if key_filter is None else key_filter
+        empty = self._empty_state(use_qualifiers)
+        state = self.spark.read.schema(self._empty_state(True).schema) \
+            .parquet(f"{self.snapshot_dir}/{COMMIT}={base}/state").where(only).toDF(*empty.columns)
+        fresh = self._fresh(base)
+        if fresh is None:
+            return state
+        # Only keys written since the compaction are resolved again.
+        fresh = fresh.where(only)
+        written = fresh.select(self.mapping.key).distinct()
+        again = fresh.unionByName(self._compacted(base).where(only).join(written, self.mapping.key, "left_semi"))
+        return state.join(written, self.mapping.key, "left_anti").unionByName(self._resolve(again, use_qualifiers))
+
+    def _resolve(self, stored: DataFrame, use_qualifiers: bool) -> DataFrame:
+        """The newest written cells of each key in ``stored``."""
         cells, names = self._cells(self._applied(stored), use_qualifiers)
         aggs = [F.max_by(F.col(n), F.when(F.col(n).isNotNull(), F.col(VERSION))).alias(n) for n in names]
         return cells.groupBy(self.mapping.key).agg(*aggs)
@@ -335,9 +363,6 @@ class KeyedTable:
         the current cells, and the old cells prefixed with ``old_``.  Keys
         present only in the old state are not returned.
         """
-        commits = self.commits()
-        if any(kind == "compaction" and max(vs) > as_of for _, kind, vs in commits):
-            raise ValueError("a compaction after the old version hides it from a one-pass read")
         stored = self._stored(None, None)
         if stored is None:
             raise ValueError("the table has no published version")
@@ -373,7 +398,8 @@ class KeyedTable:
             conflicts = (stored.groupBy(key, VERSION).agg(F.min(body).alias("_lo"), F.max(body).alias("_hi"))
                          .where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(key, VERSION))
             parts.append(stored.join(conflicts, [key, VERSION], "left_semi")
-                         .withColumn("reason", F.lit("conflict")))
+                         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(COPIES))))
+                         .drop(COPIES, "copy").withColumn("reason", F.lit("conflict")))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -386,23 +412,22 @@ class KeyedTable:
 
         The snapshot is written in full before its commit record is
         published; until then readers keep reading the older commits,
-        afterwards the snapshot plus later commits, never a mix.  The
-        snapshot stores every resolved cell at the highest published version,
-        so a later version still overrides the cells it writes.  Retired
+        afterwards the snapshot plus later commits, never a mix.  Beside the
+        state it keeps every distinct row with its version: a row that arrives
+        late may be older than a stored cell, repeat an applied row, or make
+        its version a conflict, which brings older cells back.  Retired
         folders are no longer read; removing them is left to storage
         housekeeping.
         """
         versions = self.committed_versions()
         if not versions:
             raise ValueError("nothing to compact")
-        base = max(versions)
-        state = self.read_current()
-        fams = [F.struct(*[F.col(c.qualifier).alias(c.qualifier) for c in self.mapping.family_cells(f)])
-                .alias(f) for f in self.mapping.families]
         commit = self.next_commit()
-        snap = state.select(self.mapping.key, F.lit(base).cast("int").alias(VERSION), *fams)
-        snap.write.mode("overwrite").parquet(f"{self.snapshot_dir}/{COMMIT}={commit}")
-        self.publish(commit, [base], kind="compaction")
+        folder = f"{self.snapshot_dir}/{COMMIT}={commit}"
+        columns = self.stored_type.fieldNames()
+        self._write_by_key(self._stored(None, None).groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)), f"{folder}/rows")
+        self._write_by_key(self.read_current(), f"{folder}/state")
+        self.publish(commit, versions, kind="compaction")
         return commit
 
 

@@ -53,8 +53,13 @@ def write_enriched(enriched: DataFrame, uri: str) -> DataFrame:
 
 
 def load_keyed(enriched: DataFrame, table: KeyedTable, version: int = 1) -> None:
-    """Give every enriched row its row key and write the rows as one version."""
-    table.write_flat(assign_row_keys(enriched), version)
+    """Give every enriched row its row key and write the rows as one version.
+
+    The key ends with the version, so rows of different loads never meet in
+    one key; loading the same rows as the same version again changes nothing.
+    """
+    keyed = assign_row_keys(enriched)
+    table.write_flat(keyed.withColumn("key", F.concat("key", F.lit(f"@{version}"))), version)
 
 
 def keyed_report_input(state: DataFrame) -> DataFrame:

@@ -150,6 +150,12 @@ def test_keyed_upsert_stream_with_split_and_repeated_versions(spark):
         streams.keyed_upsert_stream(_stream(spark, more, spark.createDataFrame([], schema).schema), table, again)
     assert {r["key"]: r["First_NM"] for r in table.read_current().collect()} \
         == {"k1": "Ann", "k2": "Bob", "k3": "Cy", "k4": "Cy"}
+    # A micro-batch that runs again after its commit was published adds nothing.
+    before = table.commits()
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(again.checkpoint, "commits", name))
+    streams.keyed_upsert_stream(_stream(spark, more, spark.createDataFrame([], schema).schema), table, again)
+    assert os.path.exists(os.path.join(again.checkpoint, "commits", "1")) and table.commits() == before
 
 
 def test_daily_city_spend_sets_late_rows_aside(spark, feeds):
@@ -175,6 +181,23 @@ def test_daily_city_spend_sets_late_rows_aside(spark, feeds):
     assert all(r["days_late"] == (r["business_date"] - r["Tran_DT"].date()).days > 7 for r in late)
 
 
+def test_a_future_date_costs_no_later_rows_of_the_daily_spend(spark, feeds):
+    c, a, _ = feeds
+    work = tempfile.mkdtemp(prefix="feedwright-future-")
+    landing, schema = os.path.join(work, "landing"), with_batch(TRANSACTION_SCHEMA)
+    days = [T0 + dt.timedelta(days=n) for n in range(4)]
+    cal = spark.createDataFrame([(n, day.date()) for n, day in enumerate(days)], "batch_no int, business_date date")
+    job = streams.DailyCitySpend(spark, streams.StreamRun(os.path.join(work, "out"), os.path.join(work, "ckpt")))
+    future = T0 + dt.timedelta(days=400)
+    for n, day in enumerate(days):
+        rows = [(5, "A3", D("10.00"), day, n)] + ([(5, "A3", D("3.00"), when, n) for when in (future, days[1])] if n == 0 else [])
+        _land(spark, rows, schema, landing, f"f{n}")
+        job.start(_stream(spark, landing, schema), c.drop("load_batch"), a.drop("load_batch"), cal)
+    expected = {day.date(): (D("10.00"), 1) for day in days} | {days[1].date(): (D("13.00"), 2), future.date(): (D("3.00"), 1)}
+    assert {r["day"]: (r["total"], r["n_rows"]) for r in job.read().collect()} == expected
+    assert job.late_rows().count() == 0
+
+
 def test_report_stream_matches_batch_report_after_each_file(spark, feeds):
     c, a, t = feeds
     work = tempfile.mkdtemp(prefix="feedwright-rstream-")

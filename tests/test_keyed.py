@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.keyed import (KeyedTable, assign_row_keys, batch_conflicts, change_feed,
                                         flat_rejects, key_range, to_families)
+from feedwright.plans.job import ENRICHED_SCHEMA, load_keyed
 from feedwright.schemas import DEFAULT_MAPPING, ENRICHED_COLUMNS
 
 SCHEMA = ("key string, load_version int, "
@@ -183,3 +185,41 @@ def test_a_version_skipped_before_is_loaded_later(spark):
     clean = _table(spark)
     clean.load_versions(rows)
     assert _state(table) == _state(clean)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_compaction_at_any_point_changes_no_result(spark, seed):
+    """Random batches in random order, with replays, late versions and conflicts."""
+    rnd = random.Random(seed)
+    batches = [[_row(f"k{rnd.randint(1, 4)}", version, rnd.choice([None, "Ann", "Bob"]), rnd.choice([None, "York", "Hull"]),
+                     rnd.choice([None, "1.00", "2.00"])) for _ in range(3)] for version in (1, 2, 3, 4)]
+    order = rnd.sample(batches, 4) + [rnd.choice(batches), rnd.choice(batches)]
+    compacted, plain, at = _table(spark), _table(spark), rnd.sample(range(6), 2)
+    for n, rows in enumerate(order):
+        for table in (compacted, plain):
+            table.write_versions(spark.createDataFrame(rows, SCHEMA))
+        if n in at:
+            compacted.compact()
+    assert _state(compacted) == _state(plain)
+    assert _state(compacted, as_of=2) == _state(plain, as_of=2)
+    assert _state(compacted, key_filter=key_range("k2", "k4")) == _state(plain, key_filter=key_range("k2", "k4"))
+    assert sorted(map(str, compacted.rejects().collect())) == sorted(map(str, plain.rejects().collect()))
+
+
+def test_loads_of_several_days_keep_all_rows(spark):
+    when = "timestamp_ntz'2024-01-01 10:00:00'"
+    day = spark.range(1).select(*[F.expr({"Tran_DT": when, "Act_ID": "7"}.get(f.name, "null")).cast(f.dataType).alias(f.name)
+                                  for f in ENRICHED_SCHEMA])
+    table = _table(spark)
+    for version, amount in ((1, "5.00"), (2, "6.00"), (1, "5.00")):
+        load_keyed(day.withColumn("Tran_Amt", F.lit(Decimal(amount)).cast("decimal(18,2)")), table, version)
+    assert sorted(r["Tran_Amt"] for r in table.read_current().collect()) == [Decimal("5.00"), Decimal("6.00")]
+
+
+def test_files_split_the_key_range(spark):
+    table = _table(spark)
+    rows = [_row(f"k{n:05d}", 1, "Ann", "York" * 50, "1.00") for n in range(4000)]
+    table.write_versions(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    spans = sorted(tuple(r) for r in spark.read.parquet(table.data_dir).groupBy(F.input_file_name())
+                   .agg(F.min("key").alias("low"), F.max("key").alias("high")).select("low", "high").collect())
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
