@@ -7,11 +7,13 @@ it.  Each distinct unit is solved once:
 2. equi-join them to the piece table, which gives the edges of the lattice;
 3. group the edges by unit and fold them with a higher-order aggregate.
 
-The fold gives the ids of the model's own BPE encoding.  It keeps the cuts
-between pieces, and each step takes the best-scored edge that joins exactly
-two neighbours.  (The path with the best sum of scores, which a Viterbi fold
-finds, is right for unigram models but not for BPE.)  A character without a
-piece becomes its UTF-8 bytes.
+The fold gives the ids of the model's own BPE encoding.  Its state is the set
+of cuts between pieces, one bit each.  Every edge is visited once, best score
+first and leftmost among equals, and joins its span if exactly two pieces fill
+it.  One visit is enough, because a piece always scores below the two it was
+made from.  (The path with the best sum of scores, which a Viterbi fold finds,
+is right for unigram models but not for BPE.)  A character without a piece
+becomes its UTF-8 bytes.
 
 Texts travel as compressed blocks of a few thousand documents.  Every block
 asks for the distinct units it holds and gets back just their ids, so neither
@@ -35,8 +37,8 @@ from feedwright.session import materialize
 
 BLANK = "▁"
 #: Text bytes in a block.
-BLOCK_BYTES = 24 << 20
-#: Units with more characters are encoded by the library; words are far shorter.
+BLOCK_BYTES = 8 << 20
+#: Units with more characters are encoded by the library: the cuts must fit a 64-bit number.
 LONGEST_FOLDED = 60
 _UNITS = re.compile(f"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
 _BLOCK = pa.schema([("doc_id", pa.int64()), ("text", pa.large_string())])
@@ -114,7 +116,7 @@ def _byte_ids(char: Column, byte_ids: list[int]) -> Column:
 
 
 def encoded_units(units: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> DataFrame:
-    """``unit`` and ``ids`` of each distinct ``unit``; the work grows with the cube of a unit's length."""
+    """``unit`` and ``ids`` of each distinct ``unit``; the work grows with the square of a unit's length."""
     longest = int(pieces.agg(F.max(F.length("piece"))).first()[0] or 1)
     starts = units.select("unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)).alias("start"))
     parts = starts.select("unit", "start", F.explode(F.sequence(
@@ -128,28 +130,20 @@ def encoded_units(units: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> D
                   " + shiftleft(cast(start + size as bigint), 24) + coalesce(id + 1, 0)")
     lattice = edges.select("unit", edge.alias("edge")).groupBy("unit").agg(
         F.sort_array(F.collect_list("edge")).alias("edges"))
-
-    def start(e: Column) -> Column:
-        return F.shiftright(e, 30).bitwiseAND(F.lit(63)).cast("int")
-
-    def end(e: Column) -> Column:
-        return F.shiftright(e, 24).bitwiseAND(F.lit(63)).cast("int")
-
-    def merge(cuts: Column, _: Column) -> Column:
-        joins = F.filter("edges", lambda e: (F.array_position(cuts, start(e)) > 0) & (
-            F.array_position(cuts, end(e)) == F.array_position(cuts, start(e)) + 2))
-        return F.transform(F.array(F.get(joins, F.lit(0))), lambda e: F.when(e.isNull(), cuts).otherwise(
-            F.filter(cuts, lambda c: (c <= start(e)) | (c >= end(e)))))[0]
-    cuts = F.aggregate(F.sequence(F.lit(1), F.length("unit")), F.sequence(F.lit(0), F.length("unit")), merge)
-
-    def ids(low: Column, high: Column) -> Column:
-        number = F.filter("edges", lambda e: (start(e) == low) & (end(e) == high))[0] \
-            .bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
-        return F.when(number > 0, F.array(number - 1)).otherwise(
-            _byte_ids(F.substring(F.col("unit"), low + 1, F.lit(1)), byte_ids))
-    pieces_of = F.transform(F.array(cuts), lambda c: F.transform(
-        F.slice(c, F.lit(2), F.size(c) - 1), lambda high, k: ids(F.get(c, k), high)))[0]
-    return lattice.select("unit", F.flatten(pieces_of).alias("ids"))
+    start, end = "cast(shiftright(e, 30) & 63 as int)", "cast(shiftright(e, 24) & 63 as int)"
+    ends_are_cuts = f"(shiftright(cuts, {start}) & shiftright(cuts, {end}) & 1) = 1"
+    inside = f"(cuts & (shiftleft(1L, {end}) - shiftleft(2L, {start})))"
+    cut = lattice.withColumn("cuts", F.expr(
+        "aggregate(edges, shiftleft(2L, length(unit)) - 1, (cuts, e) -> "
+        f"if({ends_are_cuts} and bit_count({inside}) = 1, cuts ^ {inside}, cuts))"))
+    # Without the rank, the remaining edges sort by their place in the unit.
+    path = F.expr(f"sort_array(transform(filter(edges, e -> {ends_are_cuts} and {inside} = 0), e -> e & {(1 << 36) - 1}L))")
+
+    def ids(e: Column) -> Column:
+        number = e.bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
+        char = F.substring(F.col("unit"), F.shiftright(e, 30).cast("int") + 1, F.lit(1))
+        return F.when(number > 0, F.array(number - 1)).otherwise(_byte_ids(char, byte_ids))
+    return cut.withColumn("path", path).select("unit", F.flatten(F.transform("path", ids)).alias("ids"))
 
 
 def _encoded_long_units(units: DataFrame, model_file: str) -> DataFrame:
