@@ -143,7 +143,8 @@ def test_token_files_round_trip(spark, docs, texts):
 def test_pieces_between_blanks_give_the_same_ids():
     from tokenizers import Tokenizer
     tokenizer, rnd = Tokenizer.from_file(default_tokenizer()), random.Random(1)
-    parts = [" ", " ", "\n", "a", "b'", "'s", "é", "1", ".", "\t", " ", "　", "\x00", "\x1c", "\x85", "don't"]
+    parts = [" ", " ", "\n", "a", "b'", "'s", "é", "1", ".", "\t", " ", "　", "\x00", "\x1c", "\x85", "don't",
+             "l'été", "'ll", "ß×", "Łód9ź", "!?", "<|endoftext|>", "Ā", "Ġ", "日本", "ʼn", "²"]
     for _ in range(3000):
         text = "".join(rnd.choices(parts, k=rnd.randint(0, 9)))
         assert np.frombuffer(encoder(default_tokenizer()).encode([text])[0], "<u4").tolist() \
