@@ -10,8 +10,8 @@ Subpackages
 sources    reading feeds (Parquet, delimited text, raw delivered lines) and
            writing Parquet folders safely
 functions  column expressions: strict parsers, month extraction, key encoding
-operators  reusable DataFrame operators: key filters, enrichment joins with
-           hot-key salting, skew-safe running sums, the keyed table, graph
+operators  reusable DataFrame operators: key filters, enrichment joins,
+           skew-safe running sums, the keyed table, graph
            components, sketches
 plans      the jobs themselves: reports, data-quality checks, customer
            history, incremental loads, the end-to-end ETL

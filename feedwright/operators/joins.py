@@ -1,138 +1,48 @@
-"""Enrichment joins, with explicit handling of hot join keys.
+"""Enrichment joins.
 
 Transactions are the largest feed and one account (a clearing account) can
-carry a large share of them at one address.  A plain shuffle join sends every
-row of such a key to one task.  :func:`skew_safe_join` finds keys holding more
-than a task's worth of rows with an exact, map-side-combined count, spreads
-their rows over several salt values and replicates only the matching rows of
-the other side.  The hot-key list is bounded by construction (a key is hot
-only if it holds more than ``1 / max_hot_keys`` of the rows), so broadcasting
-it is safe at any scale.  Adaptive skew-join splitting stays enabled as a
-second guard (see :mod:`feedwright.session`).
+carry a large share of them at one address.  The joins are plain shuffle joins
+at every size: adaptive execution measures the shuffled partitions and splits
+one that a hot key has made too large over several tasks (see
+:mod:`feedwright.session`), so no pass over the transactions is needed to find
+hot keys first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedwright.operators.cleaning import require_keys
 from feedwright.schemas import (ADDRESS_KEYS, CUSTOMER_KEYS, ENRICHED_COLUMNS,
                                 TRANSACTION_KEYS)
 
-SALT = "_salt"
-SPLITS = "_splits"
-
-
-@dataclass(frozen=True)
-class SkewPolicy:
-    """When a join key counts as hot and how finely its rows are spread.
-
-    ``rows_per_split``: a key is hot above this many rows (about one task's
-    worth), and its rows are spread over ``ceil(rows / rows_per_split)``
-    salt values, at most ``max_splits``.
-    ``max_hot_keys``: at most this many of the largest hot keys are salted,
-    which bounds the broadcast hot-key table; any further hot key is still
-    joined exactly and is left to adaptive skew-join splitting.
-    ``enabled``: ``False`` plans a plain join (adaptive skew splitting only).
-    """
-    rows_per_split: int = 2_000_000
-    max_hot_keys: int = 1000
-    max_splits: int = 4096
-    enabled: bool = True
-
-
-DEFAULT_SKEW = SkewPolicy()
-
-
-def find_hot_keys(df: DataFrame, keys: Sequence[str], policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame | None:
-    """The largest keys of ``df`` holding more than ``rows_per_split`` rows.
-
-    Returns a small frame ``keys + [_splits]`` or ``None`` when no key is hot.
-    One Spark job: an exact count per key (combined map-side, so a hot key
-    costs one row per input partition in the shuffle) and a top-N of the
-    counts above the threshold.  At most ``max_hot_keys`` rows reach the driver.
-    """
-    if not policy.enabled:
-        return None
-    rows = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > policy.rows_per_split)
-            .orderBy(F.col("_rows").desc()).limit(policy.max_hot_keys)
-            .withColumn(SPLITS, F.least(F.lit(policy.max_splits),
-                                        F.ceil(F.col("_rows") / F.lit(policy.rows_per_split)).cast("int")))
-            .drop("_rows").collect())
-    if not rows:
-        return None
-    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(SPLITS, T.IntegerType(), False)])
-    return df.sparkSession.createDataFrame(rows, schema)
-
-
-def _with_salt(df: DataFrame, hot: DataFrame, keys: Sequence[str], replicate: bool) -> DataFrame:
-    # The hot-key table holds at most max_hot_keys rows (see find_hot_keys),
-    # so this broadcast has a proven size bound.
-    tagged = df.join(F.broadcast(hot), list(keys), "left")
-    if replicate:
-        salt = F.explode(F.when(F.col(SPLITS).isNull(), F.array(F.lit(0)))
-                         .otherwise(F.sequence(F.lit(0), F.col(SPLITS) - 1)))
-    else:
-        salt = F.when(F.col(SPLITS).isNull(), F.lit(0)).otherwise(
-            F.pmod(F.monotonically_increasing_id(), F.col(SPLITS).cast("long")).cast("int"))
-    return tagged.withColumn(SALT, salt).drop(SPLITS)
-
-
-def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str],
-                   policy: SkewPolicy = DEFAULT_SKEW, hot: DataFrame | None = None) -> DataFrame:
-    """Inner equi-join on non-null ``keys`` that splits hot keys of ``big``.
-
-    Rows of a hot key in ``big`` get a salt in ``[0, splits)``; the matching
-    rows of ``small`` are replicated once per salt, so the result is exactly
-    the plain join.  Without hot keys this is a plain join.
-    """
-    if hot is None:
-        hot = find_hot_keys(big, keys, policy)
-    if hot is None:
-        return big.join(small, list(keys), "inner")
-    joined = _with_salt(big, hot, keys, False).join(_with_salt(small, hot, keys, True),
-                                                    list(keys) + [SALT], "inner")
-    return joined.drop(SALT)
-
 
-def join_customer_address(customers: DataFrame, addresses: DataFrame,
-                          policy: SkewPolicy = DEFAULT_SKEW, salt_addresses: bool = False) -> DataFrame:
+def join_customer_address(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     """Customers with their addresses (inner join on exact ``Addr_ID`` text).
 
     Null keys are dropped first.  A repeated ``Addr_ID`` in the address feed
     repeats the customer; nothing is deduplicated.  Returns the seven customer
-    and address columns.  An address shared by very
-    many customers is split by adaptive skew-join handling, or salted
-    explicitly with ``salt_addresses``.
+    and address columns.
     """
     c = require_keys(customers, CUSTOMER_KEYS)
     a = require_keys(addresses, ADDRESS_KEYS)
     c = c.select("First_NM", "Last_NM", "Act_ID", "Income", "Addr_ID")
     a = a.select("City", "Pst_CD", "Addr_ID")
-    joined = skew_safe_join(c, a, ["Addr_ID"], policy) if salt_addresses else c.join(a, "Addr_ID")
-    return joined.select("First_NM", "Last_NM", "Act_ID", "Income", "Addr_ID", "City", "Pst_CD")
+    return c.join(a, "Addr_ID").select("First_NM", "Last_NM", "Act_ID", "Income", "Addr_ID", "City", "Pst_CD")
 
 
-def enrich_transactions(customers: DataFrame, addresses: DataFrame, transactions: DataFrame,
-                        policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def enrich_transactions(customers: DataFrame, addresses: DataFrame, transactions: DataFrame) -> DataFrame:
     """The nine-column enriched table.
 
     customer ⋈ address on ``Addr_ID``, then ⋈ transaction on
     (``Act_ID``, ``Addr_ID``), all exact matches after null keys are dropped.
     Repeated rows and repeated keys multiply.  The smaller customer-address
-    side is joined first and the transactions last; the transaction join
-    salts hot accounts (a clearing account can carry a large share of all
-    transactions at one address).
+    side is joined first and the transactions last.
     """
-    ca = join_customer_address(customers, addresses, policy)
+    ca = join_customer_address(customers, addresses)
     t = require_keys(transactions, TRANSACTION_KEYS).select("Act_ID", "Addr_ID", "Tran_Amt", "Tran_DT")
-    return skew_safe_join(t, ca, list(TRANSACTION_KEYS), policy).select(*ENRICHED_COLUMNS)
+    return t.join(ca, list(TRANSACTION_KEYS)).select(*ENRICHED_COLUMNS)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names): the

@@ -89,33 +89,45 @@ def running_balance(df: DataFrame, group: str, time_col: str, tie_breakers: Sequ
     multiset is fixed.  Work is split three ways so that a group holding a
     large share of all rows is spread over many tasks:
 
-    1. totals per (group, day, timestamp) and per (group, day) - aggregates;
-    2. day offsets per group and timestamp offsets per (group, day) - windows
-       over those small totals (a group has at most one row per calendar day);
-    3. a row-level window per (group, timestamp) plus the offset of its
-       timestamp, joined on the same keys the window is partitioned by.
+    1. totals per (group, day, timestamp, first tie breaker) and above - aggregates;
+    2. offsets of each day in its group, each timestamp in its day and each
+       first tie breaker in its timestamp - windows over those small totals;
+    3. a row-level window per (group, timestamp, first tie breaker) plus that
+       offset, joined on the same keys the window is partitioned by.
+
+    Rows without a time share one timestamp, so the first tie breaker should
+    have many values, as a delivery batch does.
     """
     v = "_v"
     day = "_day"
+    first = tie_breakers[0]
     base = df.withColumn(v, value).withColumn(day, F.to_date(F.col(time_col)))
-    per_ts = base.groupBy(group, day, time_col).agg(F.sum(v).alias("_ts_total"))
+    per_first = base.groupBy(group, day, time_col, first).agg(F.sum(v).alias("_first_total"))
+    per_ts = per_first.groupBy(group, day, time_col).agg(F.sum("_first_total").alias("_ts_total"))
     per_day = per_ts.groupBy(group, day).agg(F.sum("_ts_total").alias("_day_total"))
     day_w = Window.partitionBy(group).orderBy(F.col(day).asc_nulls_first()).rowsBetween(UNBOUNDED, -1)
     per_day = per_day.withColumn("_day_offset", F.coalesce(F.sum("_day_total").over(day_w), F.lit(0)))
     ts_w = Window.partitionBy(group, day).orderBy(F.col(time_col).asc_nulls_first()) \
         .rowsBetween(UNBOUNDED, -1)
     per_ts = per_ts.withColumn("_ts_prior", F.coalesce(F.sum("_ts_total").over(ts_w), F.lit(0)))
-    offsets = per_ts.join(per_day, null_safe_equal([per_ts[group], per_ts[day]],
-                                                    [per_day[group], per_day[day]]), "inner") \
-        .select(per_ts[group].alias("_g"), per_ts[time_col].alias("_t"),
-                (F.col("_day_offset") + F.col("_ts_prior")).alias("_offset"))
-    row_w = Window.partitionBy(group, time_col).orderBy(
+    stamps = per_ts.join(per_day, null_safe_equal([per_ts[group], per_ts[day]],
+                                                   [per_day[group], per_day[day]]), "inner") \
+        .select(per_ts[group].alias("_sg"), per_ts[time_col].alias("_st"),
+                (F.col("_day_offset") + F.col("_ts_prior")).alias("_ts_offset"))
+    first_w = Window.partitionBy(group, time_col).orderBy(F.col(first).asc_nulls_first()) \
+        .rowsBetween(UNBOUNDED, -1)
+    per_first = per_first.withColumn("_first_prior", F.coalesce(F.sum("_first_total").over(first_w), F.lit(0)))
+    offsets = per_first.join(stamps, null_safe_equal([per_first[group], per_first[time_col]],
+                                                     [stamps["_sg"], stamps["_st"]]), "inner") \
+        .select(per_first[group].alias("_g"), per_first[time_col].alias("_t"), per_first[first].alias("_f"),
+                (F.col("_ts_offset") + F.col("_first_prior")).alias("_offset"))
+    row_w = Window.partitionBy(group, time_col, first).orderBy(
         *[F.col(c).asc_nulls_first() for c in tie_breakers]).rowsBetween(UNBOUNDED, Window.currentRow)
     rows = base.withColumn("_local", F.sum(v).over(row_w))
-    joined = rows.join(offsets, null_safe_equal([rows[group], rows[time_col]],
-                                                [offsets["_g"], offsets["_t"]]), "inner")
+    joined = rows.join(offsets, null_safe_equal([rows[group], rows[time_col], rows[first]],
+                                                [offsets["_g"], offsets["_t"], offsets["_f"]]), "inner")
     return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast(result_type)) \
-        .drop(v, day, "_g", "_t", "_offset", "_local")
+        .drop(v, day, "_g", "_t", "_f", "_offset", "_local")
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

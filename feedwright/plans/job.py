@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 
 from feedwright.functions import city_bucket, month_of_year, strict_timestamp
 from feedwright.operators.cleaning import require_keys
-from feedwright.operators.joins import (DEFAULT_SKEW, ENRICHED_CTES, SkewPolicy, enrich_transactions,
-                                       skew_safe_join)
+from feedwright.operators.joins import ENRICHED_CTES, enrich_transactions
 from feedwright.operators.keyed import KeyedTable, assign_row_keys
 from feedwright.operators.keyed import STATE_CTE
 from feedwright.plans.report import (REPORT_SELECT, RUNNING_CTE, monthly_spend_report,
@@ -129,15 +128,14 @@ def _chunks(values: Sequence[int], size: int) -> list[list[int]]:
     return [list(values[i:i + size]) for i in range(0, len(values), size)]
 
 
-def _enrich_with_batches(customers: DataFrame, addresses: DataFrame, transactions: DataFrame,
-                         policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def _enrich_with_batches(customers: DataFrame, addresses: DataFrame, transactions: DataFrame) -> DataFrame:
     """Enriched rows plus the delivery batch of each of the three source rows
     (``c_batch``, ``a_batch``, ``load_batch`` of the transaction)."""
     c = require_keys(customers, CUSTOMER_KEYS).withColumnRenamed("load_batch", "c_batch")
     a = require_keys(addresses, ADDRESS_KEYS).withColumnRenamed("load_batch", "a_batch")
     t = require_keys(transactions, TRANSACTION_KEYS)
     ca = c.join(a, "Addr_ID")
-    return skew_safe_join(t, ca, list(TRANSACTION_KEYS), policy).select(
+    return t.join(ca, list(TRANSACTION_KEYS)).select(
         *ENRICHED_COLUMNS, "c_batch", "a_batch", "load_batch")
 
 
@@ -229,9 +227,8 @@ class StoredReport:
         keys = new_c.unionByName(via_addr).distinct()
         t_new = t.where(F.col("load_batch").isin(chunk)).unionByName(
             t.where(~F.col("load_batch").isin(chunk)).join(keys, ["Act_ID", "Addr_ID"], "left_semi"))
-        # Only the new rows and the rows keyed to them are joined here; the
-        # transactions of one delivery batch are a task's worth, not a hot key.
-        rows = _enrich_with_batches(c, a, t_new, SkewPolicy(enabled=False)).where(new)
+        # Only the new rows and the rows keyed to them are joined here.
+        rows = _enrich_with_batches(c, a, t_new).where(new)
         return rows.select(city_bucket(F.col("City"), self.buckets).alias("_bucket"),
                            month_of_year("Tran_DT").alias("_month")).distinct()
 

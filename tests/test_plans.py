@@ -1,13 +1,12 @@
 """Plan shape: filters reach the scan, no cartesian products, no Python in
-the hot path, hot keys are salted and key-range reads push their filter."""
+the hot path, hot keys are split and key-range reads push their filter."""
 
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedwright import queries as q
-from feedwright.operators.joins import SkewPolicy, find_hot_keys, skew_safe_join
+from feedwright.operators.joins import enrich_transactions
 from feedwright.sources.feeds import read_feed
 
 from .conftest import data_dir
@@ -62,18 +61,19 @@ def test_key_range_filter_is_pushed_to_the_table_scan(spark, folder):
     assert "GreaterThanOrEqual(key,T00-000000100)" in plan and "LessThan(key,T00-000000300)" in plan
 
 
-def test_hot_key_is_found_and_salted(spark, folder):
-    t = read_feed(spark, folder, "transactions").where(F.col("Act_ID").isNotNull() & F.col("Addr_ID").isNotNull())
-    top = t.groupBy("Act_ID", "Addr_ID").count().orderBy(F.col("count").desc()).first()
-    policy = SkewPolicy(rows_per_split=max(1, top["count"] // 4))
-    hot = find_hot_keys(t, ["Act_ID", "Addr_ID"], policy)
-    assert hot is not None
-    rows = {(r["Act_ID"], r["Addr_ID"]): r["_splits"] for r in hot.collect()}
-    assert rows[(top["Act_ID"], top["Addr_ID"])] >= 4
-    small = t.select("Act_ID", "Addr_ID").distinct().withColumn("w", F.lit(1))
-    joined = skew_safe_join(t, small, ["Act_ID", "Addr_ID"], policy, hot=hot)
-    assert "_salt" in _optimized(joined)
-    assert joined.count() == t.count()
+def test_hot_key_is_split_over_several_tasks(spark, folder):
+    session = spark.newSession()
+    for name, value in {"shuffle.partitions": "32", "adaptive.coalescePartitions.enabled": "false",
+                        "adaptive.autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "16k",
+                        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                        "adaptive.skewJoin.skewedPartitionFactor": "1.5", "files.maxPartitionBytes": "64k",
+                        "files.openCostInBytes": "1k"}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    customers, addresses, transactions = (read_feed(session, folder, f) for f in ("customers", "addresses", "transactions"))
+    # A hot key is split along the tasks that wrote it, so there must be several.
+    df = enrich_transactions(customers, addresses, transactions.repartition(8))
+    assert len(df.collect()) == q.enrich_transactions(spark, folder).count()
+    assert "skew=true" in _plan(df)
 
 
 def test_report_joins_back_by_broadcast(spark, folder):

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import city_bucket
 from feedwright.operators.graph import connected_components
-from feedwright.operators.joins import SkewPolicy, skew_safe_join
 from feedwright.operators.windows import running_balance, running_sum_by_ties, top_k_per_group
 
 SETTINGS = settings(max_examples=12, deadline=None,
@@ -90,17 +89,6 @@ def test_top_k_per_group_matches_brute_force(spark, rows):
     assert sorted((r["City"], r["Act_ID"], r["total"], r["rank"]) for r in got.collect()) == sorted(want)
 
 
-@SETTINGS
-@given(st.lists(st.tuples(accounts, st.sampled_from(["A", "B"]), st.integers(0, 9)), min_size=1, max_size=40),
-       st.lists(st.tuples(accounts, st.sampled_from(["A", "B"]), st.sampled_from(["p", "q"])), max_size=6))
-def test_salted_join_equals_plain_join(spark, big_rows, small_rows):
-    big = spark.createDataFrame(big_rows, "Act_ID bigint, Addr_ID string, v int")
-    small = spark.createDataFrame(small_rows, "Act_ID bigint, Addr_ID string, w string")
-    salted = skew_safe_join(big, small, ["Act_ID", "Addr_ID"], SkewPolicy(rows_per_split=2, max_splits=3))
-    plain = big.join(small, ["Act_ID", "Addr_ID"])
-    assert Counter(map(tuple, salted.select(*plain.columns).collect())) == Counter(map(tuple, plain.collect()))
-
-
 def _union_find(edges):
     parent = {}
 
