@@ -1,12 +1,12 @@
 """License notices in texts: exact phrases, and an exact set-similarity join with templates.
 
-A text block (a line) matches a template when it has at least
-:data:`CONTAINED` of the template's distinct words.  The join finds every such
-block.  Template words are ordered by how many documents' blocks have them,
-rarest first.  A matching block must have one of the first few (the prefix) and
-enough words (the length filter), and the place of the first word it has must
-leave enough others after it (the positional filter).  Only blocks that pass are
-compared word by word.
+A run of words matches a template when it has at least :data:`CONTAINED` of the
+template's distinct words.  A run is one line, however long, or up to
+:data:`REACH` times as many words as the template has, over any number of
+lines, so a wrapped sentence is found as well.  The join finds every such run.
+Template words are ordered by how many lines have them, rarest first.  A
+matching run must have one of the first few (the prefix), so only the
+surroundings of those words are compared.
 """
 
 from __future__ import annotations
@@ -37,6 +37,10 @@ TEMPLATES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 CONTAINED = 0.9
+#: Room for comment marks and inserted words in a sentence that goes over several lines.
+REACH = 2
+#: Template words that are compared at a time, which bounds the memory for a long text.
+PLACES = 1 << 16
 
 
 def _template_words(text: str) -> np.ndarray:
@@ -44,6 +48,11 @@ def _template_words(text: str) -> np.ndarray:
     return np.unique(hash_words(data, np.array([0, len(data)]), NON_ALPHANUMERIC)[0])
 
 
+def _word_count(text: str) -> int:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return len(hash_words(data, np.array([0, len(data)]), NON_ALPHANUMERIC)[0])
+
+
 def _places(words: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where any of the ``wanted`` hashes (sorted) stands, and which one it is."""
     low_bits = np.zeros(1 << 16, bool)
@@ -54,8 +63,8 @@ def _places(words: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at[real], which[real]
 
 
-def _blocks(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, each text's first word, and each word's block number."""
+def _lines(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, each text's first word, and each word's line number."""
     data, offsets = text_buffer(part)
     words, first, starts = hash_words(data, offsets, NON_ALPHANUMERIC, with_starts=True)
     lines = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
@@ -63,14 +72,14 @@ def _blocks(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def word_frequencies(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
-    """In how many blocks of all texts each of the ``wanted`` words occurs."""
+    """In how many lines of all texts each of the ``wanted`` words occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(wanted), np.int64)
         for batch in batches:
             for _, part in slices(batch.column("text")):
-                words, _, block = _blocks(part)
+                words, _, line = _lines(part)
                 at, which = _places(words, wanted)
-                pairs = np.unique(block[at] * len(wanted) + which)
+                pairs = np.unique(line[at] * len(wanted) + which)
                 total += np.bincount(pairs % len(wanted), minlength=len(wanted))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(wanted))), pa.array(total)], ["word", "n"])
     counts = np.zeros(len(wanted), np.int64)
@@ -80,34 +89,70 @@ def word_frequencies(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
 
 
 class TemplateJoin:
-    """Finds all (block, template) pairs over the containment threshold."""
+    """Finds all runs of words over the containment threshold of a template."""
 
     def __init__(self, templates: list[tuple[str, str]], vocabulary: np.ndarray, counts: np.ndarray, contained: float):
         self.labels = [label for label, _ in templates]
         self.words = [_template_words(text) for _, text in templates]
-        self.needed = [int(np.ceil(contained * len(w) - 1e-9)) for w in self.words]
-        by_word: dict[int, list[tuple[int, int]]] = {}
-        for number, (words, needed) in enumerate(zip(self.words, self.needed)):
-            ordered = sorted(words.tolist(), key=lambda w: (counts[np.searchsorted(vocabulary, np.uint64(w))], w))
-            for place, word in enumerate(ordered[:len(words) - needed + 1]):
-                by_word.setdefault(word, []).append((number, place))
-        self.prefixes = np.array(sorted(by_word), np.uint64)
-        self.hits = [by_word[w] for w in self.prefixes.tolist()]
-
-    def matches(self, words: np.ndarray, block: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """First word of the block, template and containment of every match."""
-        at, which = _places(words, self.prefixes)
-        tried = set()
-        for position, prefix in zip(at.tolist(), which.tolist()):
-            low, high = np.searchsorted(block, [block[position], block[position] + 1])
-            for number, place in self.hits[prefix]:
-                template, needed = self.words[number], self.needed[number]
-                if (low, number) in tried or high - low < needed or len(template) - place < needed:
-                    continue
-                tried.add((low, number))
-                shared = len(np.intersect1d(words[low:high], template))
-                if shared >= needed:
-                    yield int(low), number, shared / len(template)
+        self.needed = [max(1, int(np.ceil(contained * len(w) - 1e-9))) for w in self.words]
+        self.reach = [REACH * _word_count(text) for _, text in templates]
+        self.vocabulary = vocabulary
+        self.members = [np.searchsorted(vocabulary, w) for w in self.words]
+        self.prefixes = [m[np.argsort(counts[m], kind="stable")][:len(m) - needed + 1]
+                         for m, needed in zip(self.members, self.needed)]
+        self.rare = np.unique(vocabulary[np.concatenate([np.zeros(0, np.int64), *self.prefixes])])
+
+    def matches(self, words: np.ndarray, first: np.ndarray, line: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """First word, template and containment of every match; those of one template do not overlap."""
+        if not len(_places(words, self.rare)[0]):
+            return
+        places, which = _places(words, self.vocabulary)
+        for number, members in enumerate(self.members):
+            rare = places[np.isin(which, self.prefixes[number])]
+            if not len(rare):
+                continue
+            mine = np.isin(which, members)
+            at, word = places[mine], np.searchsorted(members, which[mine])
+            before = rare[np.maximum(np.searchsorted(rare, at, "right") - 1, 0)]
+            after = rare[np.minimum(np.searchsorted(rare, at), len(rare) - 1)]
+            near = self._together(number, before, at, line) | self._together(number, at, after, line)
+            yield from self._runs(number, at[near], word[near], first, line)
+
+    def _together(self, number: int, low: np.ndarray, high: np.ndarray, line: np.ndarray) -> np.ndarray:
+        """Whether one run can hold both words; never when ``low`` is the later one."""
+        return (low <= high) & ((high - low < self.reach[number]) | (line[low] == line[high]))
+
+    def _runs(self, number: int, at: np.ndarray, word: np.ndarray, first: np.ndarray,
+              line: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        size, needed = len(self.members[number]), self.needed[number]
+        found: list[list[np.ndarray]] = [[] for _ in range(needed, size + 1)]
+        seen = np.full(size, -1)
+        for low in range(0, len(at), PLACES):
+            ends = at[low:low + PLACES]
+            # Where each template word was last seen, up to every end.
+            last = np.full((len(ends), size), -1)
+            last[np.arange(len(ends)), word[low:low + PLACES]] = ends
+            last[0] = np.maximum(last[0], seen)
+            last = np.maximum.accumulate(last, axis=0)
+            seen = last[-1].copy()
+            last.sort(axis=1)
+            text_start = first[np.searchsorted(first, ends, "right") - 1]
+            for shared, runs in enumerate(found, needed):
+                # The shortest run up to each end that has so many distinct words.
+                starts = last[:, size - shared]
+                fits = (starts >= text_start) & self._together(number, np.maximum(starts, 0), ends, line)
+                runs.append(np.stack([starts[fits], ends[fits]], axis=1))
+        taken: list[tuple[int, int]] = []
+        for shared in range(size, needed - 1, -1):
+            free, place, reached = [], 0, -1
+            for start, end in (run for runs in found[shared - needed] for run in runs.tolist()):
+                while place < len(taken) and taken[place][1] < start:
+                    place += 1
+                if start > reached and (place == len(taken) or taken[place][0] > end):
+                    free.append((start, end))
+                    reached = end
+                    yield start, number, shared / size
+            taken = sorted(taken + free)
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, contained: float = CONTAINED,
@@ -118,7 +163,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     ``first_word`` and ``last_word`` (their smallest and largest start, or
     null), ``base_labels``, ``labels`` (with those of matching templates),
     ``score`` (1 for a phrase, else the best containment found, else 0) and
-    ``blocks`` (start word, label and containment of each matching block).
+    ``blocks`` (start word, label and containment of each matching run of words).
     Labels are sorted and joined by commas.  A null text has no words.
     """
     templates = TEMPLATES if templates is None else templates
@@ -128,7 +173,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     phrases = [([hash_word(w) for w in phrase.split()], label) for phrase, label in PHRASES.items()]
 
     def scan(part: pa.Array) -> list[dict]:
-        words, first, block = _blocks(part)
+        words, first, line = _lines(part)
         rows = [{"n_words": int(n), "at": [], "base": set(), "labels": set(), "score": 0.0, "blocks": []}
                 for n in np.diff(first)]
         for wanted, label in phrases:
@@ -139,7 +184,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                     rows[row]["at"].append(start - int(first[row]))
                     rows[row]["base"].add(label)
                     rows[row]["score"] = 1.0
-        for start, number, share in join.matches(words, block):
+        for start, number, share in join.matches(words, first, line):
             row = int(np.searchsorted(first, start, "right")) - 1
             rows[row]["labels"].add(join.labels[number])
             rows[row]["score"] = max(rows[row]["score"], share)

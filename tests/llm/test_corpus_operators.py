@@ -13,6 +13,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,6 +185,39 @@ def test_license_blocks(spark):
     assert (found[1].first_word, found[5].n_base, found[6].first_word, found[3].first_word) == (4, 1, 1, None)
 
 
+def test_wrapped_license_sentences(spark):
+    texts = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided",
+        "mpl": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated"
+               " documentation files (the",
+        "gpl": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General"
+               " Public License as published by\nthe Free Software Foundation, either"}
+    rows = [(i, f"x\n{text}\ny") for i, text in enumerate(texts.values())]
+    # Half a sentence in each of two texts, or far apart in one, is no notice.
+    half, rest = texts["bsd"].split("\n")
+    rows += [(10, half), (11, rest), (12, half + "\nother" * 40 + "\n" + rest), (13, f"{texts['bsd']}\n{texts['bsd']}")]
+    found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: found[i].labels for i in found} == {**dict(enumerate(texts)), 10: "", 11: "", 12: "", 13: "bsd"}
+    assert [(b.start_word, b.containment) for b in found[0].blocks] == [(1, 1.0)] and len(found[13].blocks) == 2
+
+
+def test_license_runs_against_brute_force():
+    rnd, template = random.Random(3), "a b c d e f g h i j"
+    vocabulary = np.unique(license_scan._template_words(template))
+    join = license_scan.TemplateJoin([("x", template)], vocabulary, np.arange(len(vocabulary)), 0.9)
+    hits = 0
+    for _ in range(2000):
+        lines = [rnd.choices("abcdefghijklm", k=rnd.randint(0, 30)) for _ in range(3)]
+        runs = lines + [sum(lines, [])[i:i + 20] for i in range(len(sum(lines, [])))]
+        best = max(len(set(run) & set(template.split())) for run in runs)
+        words, first, line = license_scan._lines(pa.array(["\n".join(map(" ".join, lines))]))
+        shares = [share for _, _, share in join.matches(words, first, line)]
+        assert max(shares, default=0) == (best / 10 if best >= 9 else 0)
+        hits += bool(shares)
+    assert 200 < hits < 1800
+
+
 def test_revisits(spark):
     schema = ("record_id long, warc_type string, target_uri string, warc_date string, status int,"
               " headers map<string,string>, payload_digest string")
