@@ -213,13 +213,19 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, minimum: float = 0.5, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language is undetermined or scores under ``minimum``."""
+    """``docs`` without the rows whose language is undetermined or scores under ``minimum``.
+
+    A model that has learned no language cannot judge, so every text with a letter stays.
+    """
     place = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, part in slices(batch.column(place)):
-                languages, scores = model.predict(part.to_pylist())
-                kept = [x != UNDETERMINED and s >= minimum for x, s in zip(languages, scores)]
+                texts = part.to_pylist()
+                if model.languages:
+                    kept = [x != UNDETERMINED and s >= minimum for x, s in zip(*model.predict(texts))]
+                else:
+                    kept = ngrams(texts)[2]
                 yield batch.slice(low, len(part)).filter(pa.array(kept, pa.bool_()))
     return docs.mapInArrow(run, docs.schema)

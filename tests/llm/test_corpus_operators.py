@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedwright.llm import (exact_dedup, jaccard_join, language_id, license_scan, outliers, packing, piece_lattice,
                             revisits, token_files, toxicity)
 from feedwright.llm.tokens import default_tokenizer, encoder
@@ -245,6 +246,14 @@ def test_classifiers_on_held_out_rows(spark):
     assert (hit & real).sum() > 0.8 * real.sum() and (hit & real).sum() > 0.8 * hit.sum()
 
 
+def test_language_stage_without_language_labels(spark, docs, texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    order = lambda row: (-1 if row[0] is None else row[0], row[1])
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=order) \
+        == sorted(((t[0], t[1]) for t in texts if any(map(str.isalpha, t[1] or ""))), key=order)
+
+
 def test_empty_tables(spark, empty, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
