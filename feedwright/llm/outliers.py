@@ -3,7 +3,9 @@
 A text fails outright when it is short or mostly repeats itself.  The others
 become vectors of four statistics.  For each language and source, the minimum
 covariance determinant (MCD) gives a centre and a scatter that junk cannot
-pull away, and texts too far out by Mahalanobis distance are rejected.
+pull away, and texts too far out by Mahalanobis distance are rejected.  The
+estimate counts equal texts once, so a text with many copies cannot pull it
+away either; every copy is judged.
 
 Everything is DataFrame functions.  The concentration steps of the MCD are
 aggregates over one small table of vectors, so a large source is combined
@@ -22,7 +24,8 @@ from feedwright.session import materialize
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Smaller groups share the estimate of their language, or of all small languages.
+#: Sources with fewer distinct texts use the estimate of their whole language, and
+#: languages with fewer use that of all such languages.
 SMALLEST_GROUP = 200
 #: Share of a group's rows that the determinant is minimised over.
 CORE = 0.75
@@ -66,7 +69,10 @@ def _repeated_words(words: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``lang``, ``source`` and the counts of every row's whole text; null has no words."""
+    """``doc_id``, ``lang``, ``source`` and the counts of every row's whole text; null has no words.
+
+    ``text_hash`` is that of the text without white space.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, " \t\x0b\x0c\r", "")) > 0)
     counts = _bind(F.array_remove(F.split(text, SPACE), ""), lambda words: F.struct(
@@ -74,11 +80,12 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), counts.alias("counts"),
-        F.length(F.regexp_replace(text, SPACE, "")).cast("long").alias("word_chars"),
+        _bind(F.regexp_replace(text, SPACE, ""), lambda dense: F.struct(
+            F.length(dense).cast("long").alias("word_chars"), F.xxhash64(dense).alias("text_hash"))).alias("dense"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         _bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")) \
-        .select("doc_id", "lang", "source", "counts.n_words", "word_chars", "n_symbols", "n_dup_lines",
-                "counts.n_repeat_words")
+        .select("doc_id", "lang", "source", "counts.n_words", "dense.word_chars", "n_symbols", "n_dup_lines",
+                "counts.n_repeat_words", "dense.text_hash")
 
 
 def _vectors(stats: DataFrame) -> DataFrame:
@@ -91,16 +98,21 @@ def _vectors(stats: DataFrame) -> DataFrame:
         "repeats": F.log1p(100 * F.col("n_repeat_words") / weight)})
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
-    """``rows`` with the group whose estimate judges them."""
-    sizes = rows.groupBy("lang", "source").count()
-    large = F.col("count") >= SMALLEST_GROUP
-    rest = sizes.where(~large).groupBy("lang").agg(F.sum("count").alias("rest"))
-    names = sizes.join(rest, "lang", "left").select(
-        F.col("lang").alias("l"), F.col("source").alias("s"),
-        F.when(large, F.to_json(F.array("lang", "source")))
-        .when(F.col("rest") >= SMALLEST_GROUP, F.to_json(F.array("lang"))).otherwise("[]").alias("group"))
-    return rows.join(names, (F.col("lang") == F.col("l")) & (F.col("source") == F.col("s"))).drop("l", "s")
+def _grouped(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with the group whose estimate judges them, and the distinct texts of each such group."""
+    texts = materialize(rows.select("lang", "source", "text_hash", *NAMES).distinct(), "distinct_texts")
+    languages = texts.drop("source").distinct().groupBy("lang").agg(F.count("*").alias("in_language"))
+    shared = F.when(F.col("in_language") >= SMALLEST_GROUP, F.to_json(F.array("lang"))).otherwise("[]")
+    large = F.col("in_source") >= SMALLEST_GROUP
+    names = materialize(
+        texts.groupBy("lang", "source").agg(F.count("*").alias("in_source")).join(languages, "lang").select(
+            "lang", "source", shared.alias("shared"),
+            F.when(large, F.to_json(F.array("lang", "source"))).otherwise(shared).alias("group")), "text_groups")
+    used = names.select("group").distinct()
+    members = texts.join(names, ["lang", "source"]) \
+        .select(F.explode(F.array_distinct(F.array("group", "shared"))).alias("group"), "text_hash", *NAMES) \
+        .join(used, "group", "left_semi").distinct()
+    return rows.join(names.drop("shared"), ["lang", "source"]), materialize(members.drop("text_hash"), "group_texts")
 
 
 def _estimate(rows: DataFrame, keys: list[str], factor: float) -> DataFrame:
@@ -175,8 +187,8 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = materialize(_vectors(text_statistics(docs, id_col, text_col)).withColumn("base_failed", failed),
                         "text_statistics")
-    sound = _grouped(stats.where("not base_failed"))
-    judged = _distances(sound, robust_estimates(sound), ["group"])
+    sound, texts = _grouped(stats.where("not base_failed"))
+    judged = _distances(sound, robust_estimates(texts), ["group"])
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return judged.select(*columns, "distance", (F.col("distance") <= FARTHEST).alias("kept")).unionByName(
         stats.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))

@@ -127,6 +127,18 @@ def test_far_vectors_are_rejected(spark):
     assert all(found[i] for i in range(300)) and not any(found[1000 + i] for i in range(30))
 
 
+def test_copies_and_other_languages_do_not_move_the_estimate(spark):
+    rnd = random.Random(4)
+    words = ["tree", "house", "river", "bread", "stone", "cloud", "apple"]
+    clean = lambda n, ending="": [" ".join(w + ending for w in rnd.choices(words, k=60)) for _ in range(n)]
+    groups = [("en", "shop", clean(300), True), ("en", "shop", clean(1, "%%%") * 700, False),
+              ("de", "news", clean(300), True), ("de", "blog", clean(5), True), ("fi", "news", clean(190, "issansakaan"), True)]
+    rows = [(lang, source, text, good) for lang, source, texts, good in groups for text in texts]
+    docs = spark.createDataFrame([(i, text, lang, source, "") for i, (lang, source, text, _) in enumerate(rows)], ROWS)
+    found = {r.doc_id: r.kept for r in outliers.judge_texts(docs).collect()}
+    assert found == {i: good for i, (*_, good) in enumerate(rows)}
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(default_tokenizer())
