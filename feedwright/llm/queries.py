@@ -1,7 +1,8 @@
 """The corpus operators with production settings, as functions of ``(spark, folder)``.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang, source) and, for
-toxicity, ``labels.parquet`` (doc_id, toxic).  Every query covers all rows and
+The folder holds ``documents.parquet`` (doc_id, text, lang, source), for
+toxicity ``labels.parquet`` (doc_id, toxic), and for the operators on vectors
+``embeddings.parquet`` (vec_id, embedding, label).  Every query covers all rows and
 whole texts.
 """
 
@@ -12,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm import (exact_dedup, jaccard_join, language_id, license_scan, outliers, packing, piece_lattice,
-                            token_files, toxicity)
+from feedwright.llm import (centroid_clusters, embedding_dedup, exact_dedup, hard_negatives, jaccard_join, language_id,
+                            license_scan, outliers, packing, piece_lattice, token_files, toxicity)
 from feedwright.llm.sampling import held_out
 from feedwright.llm.tokens import default_tokenizer
 from feedwright.session import new_work_dir
@@ -78,3 +79,20 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and matching license sentences of every document."""
     return license_scan.scan_licenses(_documents(spark, folder)).drop("blocks")
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, after every seventh label has moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in 40 clusters after five rounds."""
+    return centroid_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
