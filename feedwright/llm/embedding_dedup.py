@@ -27,14 +27,16 @@ from feedwright.llm.vectors import is_finite, matrix
 from feedwright.operators.graph import connected_components
 from feedwright.session import materialize
 
-TABLES = 8
+TABLES = 4
 #: Hashes joined to one key, and buckets a vector goes to in each table.
 HASHES = 2
 PROBES = 3
 #: Vectors of one bucket that a task compares with as many others.
 BLOCK_ROWS = 2048
-#: Rows hashed at once.
+#: Rows hashed at once, rows of small buckets compared at once, and bucket rows of a task.
 HASH_ROWS = 512
+SMALL_ROWS = 256
+TASK_ROWS = 1 << 13
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -67,7 +69,9 @@ def bucket_keys(unit: np.ndarray, tables: int = TABLES, hashes: int = HASHES, pr
     for signs in _signs(tables, hashes, size):
         turned = _hadamard(turned * signs)
     length = np.abs(turned)
-    axes = np.argsort(-length, axis=-1, kind="stable")[..., :min(3, size)]
+    closest = min(3, size)
+    axes = np.argpartition(length, size - closest, axis=-1)[..., -closest:]
+    axes = np.take_along_axis(axes, np.lexsort((axes, -np.take_along_axis(length, axes, -1)), axis=-1), -1)
     near = np.take_along_axis(length, axes, -1)
     codes = 2 * axes + (np.take_along_axis(turned, axes, -1) < 0)
     missed = (near[..., :1] - near) ** 2
@@ -81,17 +85,16 @@ def bucket_keys(unit: np.ndarray, tables: int = TABLES, hashes: int = HASHES, pr
     return keys
 
 
-def _link(vectors: np.ndarray, copies: np.ndarray, keys: np.ndarray, parts: np.ndarray, key: int,
-          minimum: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of a bucket: how many others it links with here, and the first row of its group.
+def _link(unit: np.ndarray, copies: np.ndarray, keys: np.ndarray, key: np.ndarray, bucket: np.ndarray,
+          part: np.ndarray, minimum: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of some buckets: how many others it links with here, and the first row of its group.
 
     A pair that meets in several buckets counts only in the one with the smallest
-    key.  Rows of two parts are compared across; rows of one part with each other.
+    key.  Rows of a negative ``part`` are compared with each other, and the rest
+    with those of another part.
     """
-    unit = unit_rows(vectors)
-    linked = unit @ unit.T >= minimum
-    if parts.min() != parts.max():
-        linked &= parts[:, None] != parts
+    linked = (unit @ unit.T >= minimum) & (bucket[:, None] == bucket)
+    linked &= (part < 0) | (part[:, None] != part)
     np.fill_diagonal(linked, False)
     links = np.zeros(len(unit), np.int64)
     left, right = np.nonzero(linked)
@@ -99,7 +102,7 @@ def _link(vectors: np.ndarray, copies: np.ndarray, keys: np.ndarray, parts: np.n
         a, b = left[low:low + (1 << 16)], right[low:low + (1 << 16)]
         shared = keys[a][:, :, :, None] == keys[b][:, :, None, :]
         first = np.where(shared, keys[a][:, :, :, None], np.iinfo(np.int64).max).min(axis=(1, 2, 3))
-        links += np.bincount(a, np.where(first == key, copies[b], 0), len(unit)).astype(np.int64)
+        links += np.bincount(a, np.where(first == key[a], copies[b], 0), len(unit)).astype(np.int64)
     group = np.arange(len(unit))
     np.fill_diagonal(linked, True)
     while len(left):
@@ -129,22 +132,38 @@ def link_vectors(classes: DataFrame, minimum: float, tables: int = TABLES, probe
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "keys"])
     hashed = materialize(classes.select("node", "copies", "vector").mapInArrow(
         hash_rows, f"node long, copies long, vector {dict(classes.dtypes)['vector']}, keys array<long>"), "vector_hashes")
+    keyed = hashed.withColumn("key", F.explode("keys"))
     # Written first, so that Spark knows its size when it plans the join.
-    split = materialize(hashed.select(F.explode("keys").alias("key")).groupBy("key").count().where(F.col("count") > 1)
-                        .select("key", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("parts")), "vector_buckets")
-    placed = hashed.withColumn("key", F.explode("keys")).join(split, "key") \
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")) \
-        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))) \
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    sizes = keyed.groupBy("key").count().where(F.col("count") > BLOCK_ROWS)
+    split = materialize(sizes.select("key", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("parts")), "large_buckets")
+    tasks = 1 + hashed.count() * tables * probes // TASK_ROWS
+    whole = F.col("parts").isNull()
+    placed = keyed.join(split, "key", "left") \
+        .withColumn("part", F.when(whole, -1).otherwise(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))) \
+        .withColumn("other", F.explode(F.when(whole, F.array(F.lit(-1))).otherwise(F.expr("sequence(0, parts - 1)")))) \
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}) \
+        .withColumn("part", F.when(F.col("low") == F.col("high"), -1).otherwise(F.col("part"))) \
+        .withColumn("task", F.when(whole, F.pmod(F.xxhash64("key"), F.lit(tasks))).otherwise(F.xxhash64("key", "low", "high")))
 
     def compare(rows: pa.Table) -> pa.Table:
-        nodes, keys = rows.column("node").to_numpy(), matrix(rows.column("keys")).reshape(len(rows), tables, -1)
-        links, group = _link(matrix(rows.column("vector"), width), rows.column("copies").to_numpy(), keys,
-                             rows.column("part").to_numpy(), rows.column("key")[0].as_py(), minimum)
-        some = (links > 0) | (group != np.arange(len(group)))
-        return pa.table({"node": nodes[some], "links": links[some], "other": nodes[group[some]]})
-    return placed.select("key", "low", "high", "part", "node", "copies", "vector", "keys") \
-        .groupBy("key", "low", "high").applyInArrow(compare, "node long, links long, other long")
+        rows = rows.sort_by([(n, "ascending") for n in ("key", "low", "high", "node")])
+        nodes, copies, key, part, low, high = (rows.column(n).to_numpy() for n in ("node", "copies", "key", "part", "low", "high"))
+        keys = matrix(rows.column("keys")).reshape(len(rows), tables, -1)
+        unit = unit_rows(matrix(rows.column("vector"), width))
+        starts = np.flatnonzero(np.concatenate([[True], (np.diff(key) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)]))
+        bucket = np.searchsorted(starts, np.arange(len(rows)), "right")
+        ends, at, found = np.append(starts[1:], len(rows)), 0, []
+        while at < len(rows):
+            # As many whole buckets as make up a small block, or one large bucket.
+            to = int(ends[max(np.searchsorted(ends, at + SMALL_ROWS, "right") - 1, bucket[at] - 1)])
+            own = slice(at, to)
+            links, group = _link(unit[own], copies[own], keys[own], key[own], bucket[own], part[own], minimum)
+            some = np.flatnonzero((links > 0) | (group != np.arange(to - at)))
+            found.append((nodes[own][some], links[some], nodes[own][group[some]]))
+            at = to
+        return pa.table(dict(zip(("node", "links", "other"), map(np.concatenate, zip(*found)))))
+    return placed.select("task", "key", "low", "high", "part", "node", "copies", "vector", "keys") \
+        .groupBy("task").applyInArrow(compare, "node long, links long, other long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, minimum: float = 0.95, tables: int = TABLES, probes: int = PROBES,

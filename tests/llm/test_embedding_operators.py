@@ -119,7 +119,7 @@ def _similar(rows, minimum):
 def test_near_duplicate_vectors(table, rows, empty, monkeypatch, block):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)
     expected = _similar(rows, 0.95)
-    found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(table, tables=12).collect()}
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(table, tables=8).collect()}
     assert len(found) == len(rows)
     for i in range(len(rows)):
         assert (found[i].n_links, found[i].component_id) == expected.get(i, (0, i))
