@@ -5,8 +5,9 @@ have left, and each carries bitmaps of the sources and duplicate clusters in
 it.  The search starts at the tightest bin that fits and goes on to the next
 larger one until a bin without a conflict is found.
 
-No bin holds two documents of one duplicate cluster, and a source gets only a
-few places in each bin, in proportion to its share of all tokens.
+No bin holds two documents of one duplicate cluster.  A bin is closed to a
+source once that fills twice its share of all tokens there, so bins stay mixed,
+and a source that makes up most of the input can still fill them.
 
 Rows are dealt to shards of about ``shard_rows`` by a hash, so no task grows
 with the input or with one source; copies in different shards cannot meet.
@@ -17,6 +18,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.tokens import encoder
+from feedwright.llm.tokens import encode
 from feedwright.llm.words import slices
 from feedwright.session import materialize
 
@@ -41,7 +43,7 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, part in slices(batch.column("text")):
-                sizes = [len(ids) // 4 + 1 for ids in encoder(tokenizer).encode(part.to_pylist())]
+                sizes = [len(ids) + 1 for ids in encode(tokenizer, part.to_pylist())]
                 columns = [batch.column(n).slice(low, len(part)) for n in ("doc_id", "source", "cluster")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes, pa.int64())],
                                                  ["doc_id", "source", "cluster", "n_tokens"])
@@ -51,47 +53,51 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         .mapInArrow(run, "doc_id long, source string, cluster long, n_tokens long")
 
 
-def best_fit(lengths: list[int], sources: list, clusters: list, places: dict, capacity: int) -> list[int]:
+def best_fit(lengths: list[int], sources: list, clusters: list, quotas: dict, capacity: int) -> list[int]:
     """The bin of every item; lengths are at most ``capacity``.
 
-    ``places`` has the number of items of one source that a bin may hold (1 if missing).
+    ``quotas`` has the tokens after which a bin takes no more of a source (1 if missing).
     """
-    shift, masks = 0, {}
-    for source in dict.fromkeys(sources):
-        width = places.get(source, 1)
-        masks[source] = ((1 << width) - 1) << shift
-        shift += width
+    source_bits = {s: 1 << i for i, s in enumerate(dict.fromkeys(sources))}
     copies = Counter(clusters)
     cluster_bits = {c: 1 << i for i, c in enumerate(c for c, n in copies.items() if n > 1)}
     rooms: list[int] = []  # the distinct amounts of room left, in order
-    waiting: dict[int, list[int]] = defaultdict(list)
-    used_sources, used_clusters = [], []
+    waiting: dict[int, dict[int, None]] = defaultdict(dict)
+    closed, clustered, filled = [], [], Counter()
     placed = [0] * len(lengths)
-    for item in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
-        length, own, twin = lengths[item], masks[sources[item]], cluster_bits.get(clusters[item], 0)
-        target = room = None
-        for at in range(bisect_left(rooms, length), len(rooms)):
-            room = rooms[at]
-            target = next((b for b in reversed(waiting[room])
-                           if own & ~used_sources[b] and not twin & used_clusters[b]), None)
-            if target is not None:
-                waiting[room].remove(target)
+
+    def fitting(length: int) -> Iterator[tuple[int, int]]:
+        for room in rooms[bisect_left(rooms, length):]:
+            for target in reversed(waiting[room]):
+                yield room, target
+
+    def kind(item: int) -> tuple:
+        return -lengths[item], clusters[item], sources[item]
+    for (length, cluster, source), items in groupby(sorted(range(len(lengths)), key=kind), kind):
+        own, twin, moves, length = source_bits[source], cluster_bits.get(cluster, 0), [], -length
+        # Copies of one length share a search: a bin that has one is closed to the others.
+        search = fitting(length)
+        for item in items:
+            room, target = next(((r, b) for r, b in search if not own & closed[b] and not twin & clustered[b]), (capacity, None))
+            if target is None:
+                target = len(closed)
+                closed.append(0)
+                clustered.append(0)
+            placed[item] = target
+            moves.append((room, target))
+        for room, target in moves:
+            if target in waiting[room]:
+                del waiting[room][target]
                 if not waiting[room]:
-                    del rooms[at]
-                break
-        if target is None:
-            target, room = len(used_sources), capacity
-            used_sources.append(0)
-            used_clusters.append(0)
-        free = own & ~used_sources[target]
-        used_sources[target] |= free & -free
-        used_clusters[target] |= twin
-        placed[item] = target
-        left = room - length
-        if left:
-            if not waiting[left]:
-                insort(rooms, left)
-            waiting[left].append(target)
+                    del rooms[bisect_left(rooms, room)]
+            clustered[target] |= twin
+            filled[target, source] += length
+            if filled[target, source] >= quotas.get(source, 1):
+                closed[target] |= own
+            if room > length:
+                if not waiting[room - length]:
+                    insort(rooms, room - length)
+                waiting[room - length][target] = None
     return placed
 
 
@@ -107,9 +113,8 @@ def pack(counts: DataFrame, capacity: int = CAPACITY, shard_rows: int = SHARD_RO
     rows = materialize(counts.select(F.monotonically_increasing_id().alias("row"), "*"), "token_counts")
     total = rows.agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens")).first()
     shards = max(1, -(-total["n"] // shard_rows))
-    # A source's fair number of places in a bin; nearly every source gets two.
     fair = rows.groupBy("source").agg(
-        (F.lit(1) + F.ceil(F.count("*") * capacity / F.lit(max(total["tokens"] or 1, 1)))).cast("int").alias("places"))
+        F.ceil(2 * capacity * F.sum("n_tokens") / F.lit(max(total["tokens"] or 1, 1))).alias("quota"))
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))) \
         .join(fair.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
@@ -119,7 +124,7 @@ def pack(counts: DataFrame, capacity: int = CAPACITY, shard_rows: int = SHARD_RO
         full, rest = size // capacity, size % capacity
         part = np.flatnonzero(rest)
         bins = np.array(best_fit(rest[part].tolist(), [source[i] for i in part], shard["cluster"].to_numpy()[part].tolist(),
-                                 dict(zip(source, shard["places"].tolist())), capacity), np.int64)
+                                 dict(zip(source, shard["quota"].tolist())), capacity), np.int64)
         whole = np.repeat(np.arange(len(size)), full)
         piece = np.arange(len(whole)) - np.repeat(np.cumsum(full) - full, full)
         owner, piece = np.concatenate([part, whole]), np.concatenate([full[part], piece])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.tokens import encoder
+from feedwright.llm.tokens import encode
 from feedwright.llm.words import slices
 
 #: Appended to every document.
@@ -27,15 +27,16 @@ PAGE_ROWS = 1_000
 
 def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of rows with ``doc_id`` and ``text``, in the same order."""
-    end = np.array([END_ID], "<u4").tobytes()
+    end = np.array([END_ID], np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, part in slices(batch.column("text")):
-                packed = [ids + end for ids in encoder(tokenizer).encode(part.to_pylist())]
-                sizes = np.array([len(p) // 4 for p in packed], np.int64)
+                found = encode(tokenizer, part.to_pylist())
+                sizes = np.array([len(ids) + 1 for ids in found], np.int64)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+                ids = np.concatenate([x for ids in found for x in (ids, end)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(low, len(part)), pa.array(sizes), ids], ["doc_id", "n_tokens", "ids"])
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids array<int>")

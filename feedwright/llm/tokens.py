@@ -1,45 +1,24 @@
-"""Token ids of whole texts with a byte-level BPE tokenizer of the ``tokenizers`` library.
+"""Token ids of whole texts for a byte-level BPE vocabulary file of the ``tokenizers`` library.
 
-The tokenizer splits a text into words before it merges bytes, so words can be
-encoded once and looked up afterwards.  The ids are the same as those of the
-whole text.  Lookups come in two levels: pieces between blanks, which are fast
-to cut, and for new pieces the words in them, which are far fewer.
+The ids are those that the ``tokenizers`` library gives.  The merging itself is
+done by ``tiktoken``, which needs a fraction of the time for the same result.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from functools import lru_cache
-from itertools import compress
 
 import numpy as np
+import tiktoken
 
-#: White space as the tokenizer's own split pattern counts it.
-_SPACES = [chr(c) for c in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-                            0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
-#: A blank after other white space: there, pieces between blanks are not independent.
-_RUNS = [space + " " for space in _SPACES]
-_SPACE = "".join(_SPACES)
-#: Marks a piece that has no blank before it.
-FIRST = "\0"
-_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-
-_LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
-#: Texts in which the next pattern finds the tokenizer's own words, and those words.
-#: Byte 0 ends a text, so that many can be cut at once.
-_PLAIN = re.compile(f"[\n -~{_LETTER}]*")
-_WORDS = re.compile(rf"\0|'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[0-9]+| ?[^\s\0 0-9{_LETTER}]+|\s+(?![^\s\0])|\s+")
-#: The character that stands for each byte in the vocabulary: printable ones for
-#: themselves, the others in order from U+0100.
-_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_SPELLING = np.arange(256, dtype="<u4")
-_SPELLING[[b for b in range(256) if b not in _PRINTABLE]] = np.arange(256, 512 - len(_PRINTABLE))
-#: Byte 0 as the vocabulary spells it; no plain text holds it.
-_BETWEEN = chr(_SPELLING[0])
-#: Stands between the ids of two pieces.
-_NO_ID = (1 << 32) - 1
-_END = _NO_ID.to_bytes(4, "little")
+#: How byte-level BPE vocabularies of this kind cut a text into words.
+_WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes that the vocabulary spells as themselves; the others follow in order from U+0100.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTES = {chr(b): b for b in _PRINTABLE} | {
+    chr(0x100 + i): b for i, b in enumerate(b for b in range(0x100) if b not in _PRINTABLE)}
 
 
 def default_tokenizer() -> str:
@@ -47,91 +26,23 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class TokenEncoder:
-    """Encodes texts to packed little-endian 32-bit ids.
-
-    ``remembered`` bounds the pieces kept between calls, and the words.  The name of
-    a special token inside a text becomes that token, as in the library.
-    """
-
-    def __init__(self, path: str, remembered: int = 900_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer, pre_tokenizers
-        self._tokenizer = Tokenizer.from_file(path)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        # The same merges for words that are already cut and spelled as in the vocabulary.
-        self._merger = Tokenizer.from_file(path)
-        self._merger.encode_special_tokens = True
-        self._merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        self._between = self._merger.token_to_id(_BETWEEN)
-        self._remembered = remembered
-        self._known: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
-
-    def _room(self, known: dict[str, bytes], wanted: set[str]) -> dict[str, bytes]:
-        """``known``, or only what is wanted of it when the rest would pass the bound."""
-        if len(known) + len(wanted) <= self._remembered:
-            return known
-        return {p: known[p] for p in wanted if p in known}
-
-    def _learn_words(self, words: set[str]) -> None:
-        self._words = self._room(self._words, words)
-        new = [w for w in words if w not in self._words]
-        for low in range(0, len(new), 20_000):
-            part = new[low:low + 20_000]
-            data = np.frombuffer("".join([w + "\0" for w in part]).encode(), np.uint8)
-            spelled = _SPELLING[data].tobytes().decode("utf-32-le").replace(_BETWEEN, f" {_BETWEEN} ")
-            ids = np.array(self._merger.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4")
-            ends, packed, start = (4 * np.flatnonzero(ids == self._between)).tolist(), ids.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                self._words[word] = packed[start:end]
-                start = end + 4
-
-    def _learn(self, pieces: set[str]) -> None:
-        self._known = self._room(self._known, pieces)
-        new = [p for p in pieces if p not in self._known]
-        for low in range(0, len(new), 100_000):
-            part = new[low:low + 100_000]
-            # With its mark or blank first, a piece is as it stands in a text.
-            texts = [p[1:] if p[:1] == FIRST else " " + p for p in part]
-            plain = [_PLAIN.fullmatch(t) is not None for t in texts]
-            words = _WORDS.findall("\0".join([*compress(texts, plain), ""]))
-            self._learn_words(set(words) - {"\0"})
-            self._words["\0"] = _END
-            packed = b"".join(map(self._words.__getitem__, words))
-            ends, start = (4 * np.flatnonzero(np.frombuffer(packed, "<u4") == _NO_ID)).tolist(), 0
-            for piece, end in zip(compress(part, plain), ends, strict=True):
-                self._known[piece] = packed[start:end]
-                start = end + 4
-            other = [i for i, cut in enumerate(plain) if not cut]
-            for i, found in zip(other, self._tokenizer.encode_batch_fast([texts[i] for i in other], add_special_tokens=False)):
-                self._known[part[i]] = np.array(found.ids, "<u4").tobytes()
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """The pieces without the blank before them; a mark stands before those that have none."""
-        if FIRST in text or any(run in text for run in _RUNS):
-            return [p[1:] if p[0] == " " and p[1:2] != FIRST else FIRST + p for p in _PIECES.findall(text)]
-        pieces = text.split(" ")
-        pieces[0] = FIRST + pieces[0]
-        return pieces
-
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The packed ids of each text; a null text has none."""
-        whole = {i for i, t in enumerate(texts) if t and any(name in t for name in self._special)}
-        pieces = [self._pieces(t) if t and i not in whole else [] for i, t in enumerate(texts)]
-        missing = set().union(*pieces)
-        if not missing <= self._known.keys():
-            self._learn(missing)
-        known = self._known
-        return [self._encode_whole(texts[i]) if i in whole else b"".join(map(known.__getitem__, found))
-                for i, found in enumerate(pieces)]
-
-
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TokenEncoder:
-    """This process's encoder for a vocabulary file."""
-    return TokenEncoder(path)
+def _encoding(path: str) -> tiktoken.Encoding:
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    words = stored["pre_tokenizer"]
+    if words["type"] != "ByteLevel" or words["add_prefix_space"] or not words.get("use_regex", True):
+        raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
+    special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+    # Ids follow the order of the merges, so they serve as ranks.
+    ranks = {bytes(_BYTES[c] for c in piece): i for piece, i in stored["model"]["vocab"].items() if piece not in special}
+    return tiktoken.Encoding(path, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode(path: str, texts: list[str | None]) -> list[np.ndarray]:
+    """The unsigned 32-bit ids of each text; a null text has none.
+
+    The name of a special token inside a text becomes that token, as in the library.
+    """
+    encoding = _encoding(path)
+    return [encoding.encode_to_numpy(text or "", allowed_special="all") for text in texts]

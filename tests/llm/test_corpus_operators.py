@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from feedwright.llm import (exact_dedup, jaccard_join, language_id, license_scan, outliers, packing, piece_lattice,
                             revisits, token_files, toxicity)
-from feedwright.llm.tokens import default_tokenizer, encoder
+from feedwright.llm.tokens import default_tokenizer, encode
 from feedwright.session import new_work_dir
 
 ROWS = "doc_id long, text string, lang string, source string, kept string"
@@ -154,15 +154,16 @@ def test_token_files_round_trip(spark, docs, texts):
     assert {r.doc_id for r in token_files.read_tokens(spark, path, 5, 9).collect()} == set(range(5, 10))
 
 
-def test_pieces_between_blanks_give_the_same_ids():
+def test_ids_equal_those_of_the_library():
     from tokenizers import Tokenizer
     tokenizer, rnd = Tokenizer.from_file(default_tokenizer()), random.Random(1)
     parts = [" ", " ", "\n", "a", "b'", "'s", "é", "1", ".", "\t", " ", "　", "\x00", "\x1c", "\x85", "don't",
              "l'été", "'ll", "ß×", "Łód9ź", "!?", "<|endoftext|>", "Ā", "Ġ", "日本", "ʼn", "²"]
-    for _ in range(3000):
-        text = "".join(rnd.choices(parts, k=rnd.randint(0, 9)))
-        assert np.frombuffer(encoder(default_tokenizer()).encode([text])[0], "<u4").tolist() \
-            == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = ["".join(rnd.choices(parts, k=rnd.randint(0, 9))) for _ in range(3000)]
+    texts += [f"ab{chr(c)}{chr(c)}b1{chr(c)}1  {chr(c)} {chr(c)}" for c in range(0, 0x3000)]
+    texts += ["x" * 50_000, " " * 50_000 + "b", "漢字" * 20_000, "ab1-" * 500_000]
+    for text, ids in zip(texts, encode(default_tokenizer(), texts)):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text[:50])
 
 
 def test_sentencepiece_ids_and_decoding(docs, texts):
@@ -183,6 +184,27 @@ def test_packing_keeps_every_token_and_parts_copies(docs):
     assert found.groupby("bin_id")["length"].sum().max() <= 256
 
 
+@pytest.mark.parametrize("sources", [1, 3, 2000])
+def test_bins_are_full_apart_and_mixed(sources):
+    """Every item goes to the tightest bin that was open to it, found here by trying all."""
+    rnd = random.Random(sources)
+    lengths = [min(100, int(rnd.expovariate(1 / 12)) + 1) for _ in range(1500)]
+    clusters = [rnd.randrange(5) if rnd.random() < 0.05 else 100 + i for i in range(1500)]
+    names = [str(rnd.randrange(sources)) for _ in lengths]
+    total, quotas = sum(lengths), {}
+    for name in names:
+        quotas[name] = -(-200 * sum(n for n, s in zip(lengths, names) if s == name) // total)
+    bins = packing.best_fit(lengths, names, clusters, quotas, 100)
+    held = defaultdict(list)
+    for item in sorted(range(1500), key=lambda i: (-lengths[i], clusters[i], names[i])):
+        room = {b: 100 - sum(lengths[i] for i in items) for b, items in held.items()}
+        fits = [r for b, r in room.items() if r >= lengths[item] and all(clusters[i] != clusters[item] for i in held[b])
+                and sum(lengths[i] for i in held[b] if names[i] == names[item]) < quotas[names[item]]]
+        assert room.get(bins[item], 100) == min(fits, default=100)
+        held[bins[item]].append(item)
+    assert total >= 95 * (len(held) - 1)
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     bins = packing.best_fit([60, 50, 40, 39], ["a", "b", "b", "c"], [1, 2, 3, 1], {}, 100)
     assert bins[2] == bins[0]  # 40 fits exactly beside 60
