@@ -27,6 +27,8 @@ BUCKETS = 1 << 16
 #: Sampled training documents for each language, and the longest text among them.
 PER_LANGUAGE = 1500
 LONGEST_SAMPLE = 20_000
+#: Texts are read in pieces of at most so many characters, and so many characters at once.
+PIECE, AT_ONCE = 1 << 16, 1 << 18
 #: Average TF-IDF weights are small; this brings them near 1 for the penalties below.
 SCALE = 20.0
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.001
@@ -74,6 +76,21 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
                      for h in (one, two, three)]), starts, has_letter
 
 
+def ngrams_of_pieces(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """:func:`ngrams` of bounded runs of pieces, each with the indexes of the texts they belong to."""
+    owners, pieces, size = [], [], 0
+    for i, text in enumerate(texts):
+        for low in range(0, len(text or "") or 1, PIECE):
+            owners.append(i)
+            pieces.append((text or "")[low:low + PIECE])
+            size += len(pieces[-1])
+            if size >= AT_ONCE:
+                yield np.array(owners), *ngrams(pieces)
+                owners, pieces, size = [], [], 0
+    if pieces:
+        yield np.array(owners), *ngrams(pieces)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Weights of each n-gram for each language, and the fitted temperature."""
@@ -84,12 +101,15 @@ class LanguageModel:
     temperature: float
 
     def logits(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        grams, starts, has_letter = ngrams(texts)
-        total = np.zeros((len(texts), len(self.languages)))
-        for column, weights in enumerate(self.weights):
-            for row in grams:
-                total[:, column] += np.add.reduceat(weights[row], starts[:-1], dtype=np.float64)
-        return total / (3 * np.diff(starts))[:, None] + self.bias, has_letter
+        total, size = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        has_letter = np.zeros(len(texts), bool)
+        for owner, grams, starts, letters in ngrams_of_pieces(texts):
+            for column, weights in enumerate(self.weights):
+                for row in grams:
+                    np.add.at(total[:, column], owner, np.add.reduceat(weights[row], starts[:-1], dtype=np.float64))
+            np.add.at(size, owner, 3 * np.diff(starts))
+            np.logical_or.at(has_letter, owner, letters)
+        return total / np.maximum(size, 1)[:, None] + self.bias, has_letter
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language and its probability; ``und`` and 0 for a text without letters."""
@@ -113,12 +133,17 @@ def _document_frequencies(rows: DataFrame) -> tuple[np.ndarray, int]:
         total, seen, n = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, bool), 0
         for batch in batches:
             for _, part in slices(batch.column(0)):
-                grams, starts, _ = ngrams(part.to_pylist())
-                for low, high in zip(starts[:-1], starts[1:]):
-                    seen[:] = False
-                    seen[grams[:, low:high]] = True
-                    total += seen
-                    n += 1
+                last = 0
+                for owner, grams, starts, _ in ngrams_of_pieces(part.to_pylist()):
+                    for text, low, high in zip(owner, starts[:-1], starts[1:]):
+                        if text != last:
+                            total += seen
+                            seen[:] = False
+                            last = text
+                        seen[grams[:, low:high]] = True
+                total += seen
+                seen[:] = False
+                n += len(part)
         yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tolist()])], ["n", "counts"])
     parts = rows.select("text").mapInArrow(count, "n long, counts array<long>")
     sums = parts.select("n", F.posexplode("counts").alias("bucket", "df")).groupBy("bucket") \
@@ -151,16 +176,19 @@ def _train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cl
     return final[:-1], final[-1]
 
 
-def fit_language_model(rows: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
+def fit_language_model(rows: DataFrame, per_language: int = PER_LANGUAGE, longest: int = LONGEST_SAMPLE) -> LanguageModel:
     """Learn from ``rows`` with columns ``key``, ``text`` and ``lang``.
 
+    The weights are trained on about ``per_language`` texts of each language with at
+    most ``longest`` characters.
+
     Rows without text or language are skipped.  Without any row the model
     knows no language and calls every text ``und``.
     """
     rows = rows.where("text is not null and lang is not null")
     df, n = _document_frequencies(rows)
     idf = np.log((1 + n) / (1 + df)) + 1
-    sample = bounded_sample(rows.where(F.length("text") <= LONGEST_SAMPLE), "lang", F.col("key"), per_language) \
+    sample = bounded_sample(rows.where(F.length("text") <= longest), "lang", F.col("key"), per_language) \
         .select("key", "text", "lang").toPandas().sort_values(["key", "text"])
     languages = sorted(sample["lang"].unique())
     if not languages:
@@ -217,15 +245,12 @@ def keep_identified(docs: DataFrame, model: LanguageModel, minimum: float = 0.5,
 
     A model that has learned no language cannot judge, so every text with a letter stays.
     """
-    place = docs.columns.index(text_col)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, part in slices(batch.column(place)):
-                texts = part.to_pylist()
-                if model.languages:
-                    kept = [x != UNDETERMINED and s >= minimum for x, s in zip(*model.predict(texts))]
-                else:
-                    kept = ngrams(texts)[2]
-                yield batch.slice(low, len(part)).filter(pa.array(kept, pa.bool_()))
-    return docs.mapInArrow(run, docs.schema)
+    def judge(texts: list[str | None]) -> list[bool]:
+        if model.languages:
+            return [x != UNDETERMINED and s >= minimum for x, s in zip(*model.predict(texts))]
+        return model.logits(texts)[1].tolist()
+
+    @F.arrow_udf("boolean")
+    def kept(column: pa.Array) -> pa.Array:
+        return pa.array([x for _, part in slices(column) for x in judge(part.to_pylist())], pa.bool_())
+    return docs.where(kept(text_col))

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_sample(rows: DataFrame, stratum: str, key: Column, per_stratum: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, stratum: str, key: Column, per_stratum: int, strata: int = 200) -> DataFrame:
     """About ``per_stratum`` rows of each value of ``stratum``, chosen by the hash of ``key``.
 
-    The values of ``stratum`` must be few, such as labels or languages.
+    Only the ``strata`` most frequent values are sampled, such as labels or languages.
     """
-    counts = {r[0]: r[1] for r in rows.groupBy(stratum).count().collect() if r[0] is not None}
+    frequent = rows.where(F.col(stratum).isNotNull()).groupBy(stratum).count().orderBy(F.desc("count"), stratum).limit(strata)
+    counts = {r[0]: r[1] for r in frequent.collect()}
     if not counts:
         return rows.limit(0)
     share = F.create_map(*[F.lit(x) for value, n in sorted(counts.items())

@@ -124,7 +124,7 @@ def hash_shingles(words: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
-def slices(column: pa.Array, limit: int = 4 * SEGMENT_BYTES):
+def slices(column: pa.Array, limit: int = SEGMENT_BYTES):
     """Cut a string column into runs of rows of about ``limit`` bytes, as (first row, rows)."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
