@@ -65,7 +65,7 @@ COPIES = "copies"
 KEY_PARTS = ("Act_ID", "Addr_ID", "Tran_DT", "City", "Pst_CD")
 
 
-def assign_row_keys(enriched: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
+def assign_row_keys(enriched: DataFrame, chunk_rows: int = 100_000, version: str | None = None) -> DataFrame:
     """Adds a unique, non-null string ``key`` to every enriched row.
 
     The key is ``<parts>#<n>``: ``<parts>`` encodes account, address, time,
@@ -79,11 +79,15 @@ def assign_row_keys(enriched: DataFrame, chunk_rows: int = 100_000) -> DataFrame
     group of copies is one row with a count.  Groups of at most ``chunk_rows``
     copies are numbered where they lie; larger ones are cut into chunks of
     ``chunk_rows`` that are spread over tasks before they are expanded.
+
+    With ``version``, a column that numbers loads, the parts end with it and the
+    column stays, so rows of different loads never share a key.
     """
-    cols = list(ENRICHED_COLUMNS)
+    cols = [*ENRICHED_COLUMNS, *([version] if version else [])]
     ts_text = F.date_format("Tran_DT", "yyyy-MM-dd HH:mm:ss.SSSSSS")
     prefix = F.concat_ws("|", length_prefixed("Act_ID"), length_prefixed("Addr_ID"),
-                         length_prefixed(ts_text), length_prefixed("City"), length_prefixed("Pst_CD"))
+                         length_prefixed(ts_text), length_prefixed("City"), length_prefixed("Pst_CD"),
+                         *([length_prefixed(version)] if version else []))
     counted = enriched.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_prefix", prefix)
     others = [c for c in cols if c not in KEY_PARTS]
     w = Window.partitionBy("_prefix").orderBy(*[F.col(c).asc_nulls_first() for c in others]) \
@@ -113,8 +117,8 @@ def _checked_cast(c: Column, name: str, to: T.DataType) -> Column:
                   ).otherwise(cast)
 
 
-def to_families(keyed: DataFrame, mapping: TableMapping = DEFAULT_MAPPING) -> DataFrame:
-    """Flat keyed rows to ``key`` plus one struct per column family.
+def to_families(keyed: DataFrame, mapping: TableMapping = DEFAULT_MAPPING, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Flat keyed rows to ``key`` plus one struct per column family, and the ``extra`` columns.
 
     Timestamps are stored as ``yyyy-MM-dd HH:mm:ss`` text.  Structs are never
     null; null values stay null inside them.
@@ -128,15 +132,15 @@ def to_families(keyed: DataFrame, mapping: TableMapping = DEFAULT_MAPPING) -> Da
                 src = stored_text(src)
             fields.append(_checked_cast(src, cell.column, cell.stored_type).alias(cell.qualifier))
         fams.append(F.struct(*fields).alias(fam))
-    return keyed.select(F.col(mapping.key).cast("string").alias(mapping.key), *fams)
+    return keyed.select(F.col(mapping.key).cast("string").alias(mapping.key), *fams, *extra)
 
 
 def flatten(stored: DataFrame, mapping: TableMapping = DEFAULT_MAPPING,
-            use_qualifiers: bool = True) -> DataFrame:
-    """Family structs back to flat columns (a null struct gives null cells)."""
+            use_qualifiers: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Family structs back to flat columns (a null struct gives null cells), and the ``extra`` columns."""
     cols = [F.col(f"{c.family}.{c.qualifier}").alias(c.qualifier if use_qualifiers else c.column)
             for c in mapping.cells]
-    return stored.select(mapping.key, *cols)
+    return stored.select(mapping.key, *cols, *extra)
 
 
 # --------------------------------------------------------------------------

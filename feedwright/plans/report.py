@@ -27,10 +27,10 @@ INCOME_BAND = (100, 150)
 PREVIEW_ORDER = ("City", "Tran_DT", "First_NM", "Last_NM", "Addr_ID", "Pst_CD", "Income", "Tran_Amt")
 
 
-def select_report_columns(enriched: DataFrame) -> DataFrame:
-    """The eight report columns plus ``Month`` (month number of ``Tran_DT``)."""
+def select_report_columns(enriched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The eight report columns plus ``Month`` (month number of ``Tran_DT``) and the ``extra`` ones."""
     return enriched.select("First_NM", "Last_NM", "Income", "Addr_ID", "City", "Pst_CD",
-                           "Tran_Amt", "Tran_DT", month_of_year("Tran_DT").alias("Month"))
+                           "Tran_Amt", "Tran_DT", month_of_year("Tran_DT").alias("Month"), *extra)
 
 
 def filter_between(df: DataFrame, column: str, low, high) -> DataFrame:

@@ -15,7 +15,7 @@ from feedwright import session
 from feedwright.operators.joins import enrich_transactions as _enrich
 from feedwright.operators.joins import join_customer_address as _join_ca
 from feedwright.operators import keyed
-from feedwright.plans import accounts, customers, job, quality, report
+from feedwright.plans import accounts, arrivals, as_of, customers, drift, job, quality, report
 from feedwright.sources import raw_lines
 from feedwright.sources.feeds import Feeds, load_feeds, read_feed, read_table
 
@@ -429,6 +429,34 @@ def monthly_report_incremental_refresh(spark: SparkSession, folder: str) -> Data
     return stored.read()
 
 
+def enrich_transactions_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction once, with the records in force when it happened."""
+    f = load_feeds(_prepare(spark), folder, with_load_batch=True)
+    return as_of.enrich_as_of(f.customers, f.addresses, f.transactions, read_table(spark, folder, "feed_batches"))
+
+
+def waiting_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that came before their customer or address record, and when each was released."""
+    f = load_feeds(_prepare(spark), folder, with_load_batch=True)
+    held = arrivals.HeldTransactions(spark, session.new_work_dir(spark, "held_transactions"))
+    held.run(f, arrivals.last_delivery(f))
+    return held.all()
+
+
+def daily_keyed_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and amounts that each delivery batch adds to the keyed table."""
+    f = load_feeds(_prepare(spark), folder, with_load_batch=True)
+    loads = arrivals.DailyLoads(spark, session.new_work_dir(spark, "daily_loads"))
+    loads.run(f, _batch_numbers(spark, folder))
+    return loads.totals()
+
+
+def report_drift_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each delivery batch adds to the monthly report or removes from it."""
+    f = load_feeds(_prepare(spark), folder, with_load_batch=True)
+    return drift.report_drift(f, _batch_numbers(spark, folder))
+
+
 # ---- single operators of the job, exposed on their own ------------------------------
 
 def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
