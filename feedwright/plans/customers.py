@@ -78,7 +78,7 @@ def customer_address_moves(history: DataFrame) -> DataFrame:
                         F.col("Addr_ID").alias("to_addr"))
 
 
-def household_clusters(customers: DataFrame, checkpoint_every: int = 2) -> DataFrame:
+def household_clusters(customers: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """Accounts grouped into households linked by shared addresses.
 
     Each address links its accounts to the smallest account at that address

@@ -177,7 +177,7 @@ def threshold_crossing(enriched: DataFrame, threshold: Decimal = REPORT_TARGET)
 
 
 def report_preview(report: DataFrame, n: int = 20, order: Sequence[str] = PREVIEW_ORDER) -> DataFrame:
-    """The first ``n`` report rows in a fixed total order, with ``rank`` 1..n.
+    """The first ``n`` report or enriched rows in a fixed total order, with ``rank`` 1..n.
 
     ``orderBy(...).limit(n)`` runs as a per-partition top-n and a merge of at
     most ``n`` rows per partition, never a global sort of the report.
@@ -264,6 +264,13 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY City NULLS FIRST, Tran_DT NULLS FIRST, F
 FROM report
 ORDER BY rank LIMIT 20"""
 
+ENRICHED_PREVIEW_SQL = ENRICHED_CTE_SQL + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY City NULLS FIRST, Tran_DT NULLS FIRST, First_NM NULLS FIRST,
+         Last_NM NULLS FIRST, Addr_ID NULLS FIRST, Pst_CD NULLS FIRST, Income NULLS FIRST,
+         Tran_Amt NULLS FIRST, Act_ID NULLS FIRST) AS INTEGER) AS rank, *
+FROM enriched
+ORDER BY rank LIMIT 20"""
+
 CITY_MONTH_SPEND_TOTALS_SQL = ENRICHED_CTE_SQL + """
 SELECT City, year(Tran_DT) AS year, month(Tran_DT) AS month, SUM(Tran_Amt) AS total,
        COUNT(*) AS n_rows, COUNT(DISTINCT Act_ID) AS n_accounts

@@ -15,7 +15,7 @@ from feedwright import session
 from feedwright.operators.joins import enrich_transactions as _enrich
 from feedwright.operators.joins import join_customer_address as _join_ca
 from feedwright.operators import keyed
-from feedwright.plans import accounts, arrivals, as_of, customers, drift, job, quality, report
+from feedwright.plans import accounts, arrivals, as_of, customers, drift, job, quality, reconciliation, report, upkeep
 from feedwright.sources import raw_lines
 from feedwright.sources.feeds import Feeds, load_feeds, read_feed, read_table
 
@@ -80,6 +80,11 @@ def report_preview(spark: SparkSession, folder: str) -> DataFrame:
     return report.report_preview(monthly_spend_report(spark, folder))
 
 
+def enriched_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """First 20 enriched rows in a fixed total order."""
+    return report.report_preview(enriched(spark, folder))
+
+
 def select_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched rows in report layout with their Month."""
     return report.select_report_columns(enriched(spark, folder))
@@ -184,6 +189,11 @@ def spend_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.spend_month_over_month(account_monthly_spend(spark, folder))
 
 
+def transaction_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's distance from its account's usual amount."""
+    return accounts.transaction_outliers(read_feed(_prepare(spark), folder, "transactions", True))
+
+
 def approx_distinct_accounts_per_city_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct accounts per city and calendar month."""
     return accounts.approx_distinct_accounts(enriched(spark, folder))
@@ -385,6 +395,22 @@ def keyed_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return table.read_current()
 
 
+def keyed_customer_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed table after its customer cells were brought in line with the newest records."""
+    return upkeep.refresh_customers(_loaded_table(spark, folder), customers.customer_latest_record(read_feed(spark, folder, "customers", True)))
+
+
+ERASED_ACCOUNTS = (4100000000200, 4100000000299)
+
+
+def keyed_account_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed table after a range of accounts was erased from it and from the enriched folder."""
+    table, uri = _loaded_table(spark, folder), session.new_work_dir(spark, "enriched")
+    job.write_enriched(enriched(spark, folder), uri)
+    upkeep.erase_accounts(table, uri, upkeep.between(*ERASED_ACCOUNTS))
+    return table.read_current()
+
+
 def keyed_table_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly report over the keyed table's current state."""
     state = _loaded_table(spark, folder).read_current(use_qualifiers=False)
@@ -457,6 +483,14 @@ def report_drift_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return drift.report_drift(f, _batch_numbers(spark, folder))
 
 
+def enrichment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every delivered transaction, checked against the written enriched table."""
+    f = load_feeds(_prepare(spark), folder, with_load_batch=True)
+    outcomes = session.materialize(reconciliation.transaction_outcomes(f.customers, f.addresses, f.transactions), "outcomes")
+    reconciliation.write_reconciled(enriched(spark, folder), session.new_work_dir(spark, "enriched"), outcomes)
+    return outcomes
+
+
 # ---- single operators of the job, exposed on their own ------------------------------
 
 def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:

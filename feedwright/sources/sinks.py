@@ -18,6 +18,12 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path))
 
 
+def folders_like(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders whose URI matches a pattern with ``*``, in order."""
+    fs, path = _fs_path(spark, pattern)
+    return sorted(found.getPath().toString() for found in fs.globStatus(path) or [] if found.isDirectory())
+
+
 def write_parquet_new(df: DataFrame, uri: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` to a folder that must not exist yet.
 

@@ -6,7 +6,7 @@ import pytest
 
 from feedwright import queries as q
 from feedwright.operators import joins
-from feedwright.plans import accounts, customers, quality, report
+from feedwright.plans import accounts, arrivals, as_of, customers, quality, reconciliation, report, upkeep
 
 from .conftest import data_dir
 from .oracle import assert_same_rows
@@ -39,6 +39,9 @@ CASES = [
     (q.customer_latest_record, customers.CUSTOMER_LATEST_RECORD_SQL),
     (q.customer_history_scd2, customers.CUSTOMER_HISTORY_SCD2_SQL),
     (q.customer_address_moves, customers.CUSTOMER_ADDRESS_MOVES_SQL),
+    (q.enrich_transactions_as_of, as_of.ENRICH_AS_OF_SQL),
+    (q.enriched_preview, report.ENRICHED_PREVIEW_SQL),
+    (q.transaction_outliers, accounts.TRANSACTION_OUTLIERS_SQL),
 ]
 
 
@@ -71,6 +74,11 @@ MORE_CASES = [
     (q.etl_job, report.MONTHLY_SPEND_REPORT_SQL),
     (q.incremental_etl_by_batch, job.INCREMENTAL_ETL_BY_BATCH_SQL),
     (q.monthly_report_incremental_refresh, job.MONTHLY_REPORT_INCREMENTAL_REFRESH_SQL),
+    (q.waiting_transactions, arrivals.HELD_TRANSACTIONS_SQL),
+    (q.daily_keyed_etl, arrivals.DAILY_LOAD_TOTALS_SQL),
+    (q.enrichment_reconciliation, reconciliation.TRANSACTION_OUTCOMES_SQL),
+    (q.keyed_customer_refresh, upkeep.KEYED_CUSTOMER_REFRESH_SQL),
+    (q.keyed_account_erasure, upkeep.KEYED_ACCOUNT_ERASURE_SQL),
 ]
 
 
