@@ -189,22 +189,31 @@ def fit_language_model(rows: DataFrame, per_language: int = PER_LANGUAGE, longes
     df, n = _document_frequencies(rows)
     idf = np.log((1 + n) / (1 + df)) + 1
     sample = bounded_sample(rows.where(F.length("text") <= longest), "lang", F.col("key"), per_language) \
-        .select("key", "text", "lang").toPandas().sort_values(["key", "text"])
-    languages = sorted(sample["lang"].unique())
+        .select("key", "text", "lang").toArrow().sort_by([("key", "ascending"), ("text", "ascending")])
+    known, texts = sample["lang"].to_pylist(), sample["text"]
+    languages = sorted(set(known))
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32), np.zeros(0), 1.0)
     features = []
-    for text in sample["text"]:
-        grams, starts, _ = ngrams([text])
-        rows_, counts = np.unique(grams, return_counts=True)
-        values = SCALE * counts * idf[rows_] / grams.size
-        features.append((np.append(rows_, BUCKETS), np.append(values, 1.0)))
-    labels = np.array([languages.index(x) for x in sample["lang"]])
+    for _, part in slices(texts):
+        own = [_weighted_ngrams(text, idf) for text in part.to_pylist()]
+        ends = np.cumsum([len(rows) for rows, _ in own])[:-1]
+        # Kept as parts of a few long arrays, whose memory can be given back.
+        features += zip(*(np.split(np.concatenate(arrays), ends) for arrays in zip(*own)))
+    labels = np.array([languages.index(x) for x in known])
     apart = np.arange(len(labels)) % 5 == 4
     chosen = np.flatnonzero(~apart)
     weights, bias = _train([features[i] for i in chosen], labels[chosen], len(languages))
     model = LanguageModel(languages, np.ascontiguousarray((weights * idf[:, None] * SCALE).T, np.float32), bias, 1.0)
-    return LanguageModel(languages, model.weights, bias, _temperature(model, sample["text"][apart].tolist(), labels[apart]))
+    return LanguageModel(languages, model.weights, bias, _temperature(model, texts.filter(pa.array(apart)).to_pylist(), labels[apart]))
+
+
+def _weighted_ngrams(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets of a text and their TF-IDF weights; a constant comes last."""
+    grams, _, _ = ngrams([text])
+    rows, counts = np.unique(grams, return_counts=True)
+    values = SCALE * counts * idf[rows] / grams.size
+    return np.append(rows, BUCKETS).astype(np.int32), np.append(values, 1.0).astype(np.float32)
 
 
 def _temperature(model: LanguageModel, texts: list[str], labels: np.ndarray) -> float:
