@@ -1,9 +1,9 @@
 """License notices in texts: exact phrases, and an exact set-similarity join with templates.
 
 A run of words matches a template when it has at least :data:`CONTAINED` of the
-template's distinct words.  A run is one line, however long, or up to
-:data:`REACH` times as many words as the template has, over any number of
-lines, so a wrapped sentence is found as well.  The join finds every such run.
+template's distinct words.  A run has up to :data:`REACH` times as many words as the
+template, over any number of lines, so a wrapped sentence is found, and words that
+are scattered over a paragraph are not.  The join finds every such run.
 Template words are ordered by how many lines have them, rarest first.  A
 matching run must have one of the first few (the prefix), so only the
 surroundings of those words are compared.
@@ -37,7 +37,7 @@ TEMPLATES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 CONTAINED = 0.9
-#: Room for comment marks and inserted words in a sentence that goes over several lines.
+#: Room for comment marks and inserted words in a sentence.
 REACH = 2
 #: Template words that are compared at a time, which bounds the memory for a long text.
 PLACES = 1 << 16
@@ -102,7 +102,7 @@ class TemplateJoin:
                          for m, needed in zip(self.members, self.needed)]
         self.rare = np.unique(vocabulary[np.concatenate([np.zeros(0, np.int64), *self.prefixes])])
 
-    def matches(self, words: np.ndarray, first: np.ndarray, line: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    def matches(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """First word, template and containment of every match; those of one template do not overlap."""
         if not len(_places(words, self.rare)[0]):
             return
@@ -115,15 +115,14 @@ class TemplateJoin:
             at, word = places[mine], np.searchsorted(members, which[mine])
             before = rare[np.maximum(np.searchsorted(rare, at, "right") - 1, 0)]
             after = rare[np.minimum(np.searchsorted(rare, at), len(rare) - 1)]
-            near = self._together(number, before, at, line) | self._together(number, at, after, line)
-            yield from self._runs(number, at[near], word[near], first, line)
+            near = self._together(number, before, at) | self._together(number, at, after)
+            yield from self._runs(number, at[near], word[near], first)
 
-    def _together(self, number: int, low: np.ndarray, high: np.ndarray, line: np.ndarray) -> np.ndarray:
+    def _together(self, number: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Whether one run can hold both words; never when ``low`` is the later one."""
-        return (low <= high) & ((high - low < self.reach[number]) | (line[low] == line[high]))
+        return (low <= high) & (high - low < self.reach[number])
 
-    def _runs(self, number: int, at: np.ndarray, word: np.ndarray, first: np.ndarray,
-              line: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    def _runs(self, number: int, at: np.ndarray, word: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float]]:
         size, needed = len(self.members[number]), self.needed[number]
         found: list[list[np.ndarray]] = [[] for _ in range(needed, size + 1)]
         seen = np.full(size, -1)
@@ -140,7 +139,7 @@ class TemplateJoin:
             for shared, runs in enumerate(found, needed):
                 # The shortest run up to each end that has so many distinct words.
                 starts = last[:, size - shared]
-                fits = (starts >= text_start) & self._together(number, np.maximum(starts, 0), ends, line)
+                fits = (starts >= text_start) & self._together(number, np.maximum(starts, 0), ends)
                 runs.append(np.stack([starts[fits], ends[fits]], axis=1))
         taken: list[tuple[int, int]] = []
         for shared in range(size, needed - 1, -1):
@@ -173,7 +172,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     phrases = [([hash_word(w) for w in phrase.split()], label) for phrase, label in PHRASES.items()]
 
     def scan(part: pa.Array) -> list[dict]:
-        words, first, line = _lines(part)
+        words, first, _ = _lines(part)
         rows = [{"n_words": int(n), "at": [], "base": set(), "labels": set(), "score": 0.0, "blocks": []}
                 for n in np.diff(first)]
         for wanted, label in phrases:
@@ -184,7 +183,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
                     rows[row]["at"].append(start - int(first[row]))
                     rows[row]["base"].add(label)
                     rows[row]["score"] = 1.0
-        for start, number, share in join.matches(words, first, line):
+        for start, number, share in join.matches(words, first):
             row = int(np.searchsorted(first, start, "right")) - 1
             rows[row]["labels"].add(join.labels[number])
             rows[row]["score"] = max(rows[row]["score"], share)

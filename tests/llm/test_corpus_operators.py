@@ -232,8 +232,9 @@ def test_wrapped_license_sentences(spark):
     # Half a sentence in each of two texts, or far apart in one, is no notice.
     half, rest = texts["bsd"].split("\n")
     rows += [(10, half), (11, rest), (12, half + "\nother" * 40 + "\n" + rest), (13, f"{texts['bsd']}\n{texts['bsd']}")]
+    rows += [(14, "The report was released by researchers at MIT on Monday. Fishing under the bridge needs a license. It costs five.")]
     found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {i: found[i].labels for i in found} == {**dict(enumerate(texts)), 10: "", 11: "", 12: "", 13: "bsd"}
+    assert {i: found[i].labels for i in found} == {**dict(enumerate(texts)), 10: "", 11: "", 12: "", 13: "bsd", 14: ""}
     assert [(b.start_word, b.containment) for b in found[0].blocks] == [(1, 1.0)] and len(found[13].blocks) == 2
 
 
@@ -244,10 +245,10 @@ def test_license_runs_against_brute_force():
     hits = 0
     for _ in range(2000):
         lines = [rnd.choices("abcdefghijklm", k=rnd.randint(0, 30)) for _ in range(3)]
-        runs = lines + [sum(lines, [])[i:i + 20] for i in range(len(sum(lines, [])))]
+        runs = [sum(lines, [])[i:i + 20] for i in range(max(1, len(sum(lines, []))))]
         best = max(len(set(run) & set(template.split())) for run in runs)
-        words, first, line = license_scan._lines(pa.array(["\n".join(map(" ".join, lines))]))
-        shares = [share for _, _, share in join.matches(words, first, line)]
+        words, first, _ = license_scan._lines(pa.array(["\n".join(map(" ".join, lines))]))
+        shares = [share for _, _, share in join.matches(words, first)]
         assert max(shares, default=0) == (best / 10 if best >= 9 else 0)
         hits += bool(shares)
     assert 200 < hits < 1800
