@@ -11,7 +11,6 @@ hot keys first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedwright.operators.cleaning import require_keys
 from feedwright.schemas import (ADDRESS_KEYS, CUSTOMER_KEYS, ENRICHED_COLUMNS,
@@ -76,20 +75,3 @@ FROM c JOIN a ON c.Addr_ID = a.Addr_ID
        JOIN t ON t.Act_ID = c.Act_ID AND t.Addr_ID = c.Addr_ID
 WHERE c.Act_ID IS NOT NULL AND c.Addr_ID IS NOT NULL AND a.Addr_ID IS NOT NULL
   AND t.Act_ID IS NOT NULL AND t.Addr_ID IS NOT NULL"""
-
-
-def checked_broadcast(small: DataFrame, max_rows: int, name: str) -> tuple[DataFrame, bool]:
-    """Write ``small`` once and mark it for broadcast when it has at most
-    ``max_rows`` rows; beyond that it stays a plain (shuffle-joined) frame.
-
-    Adaptive execution can only turn a shuffle join into a broadcast after
-    both sides' shuffles have started, so a large side joined to a small
-    one is shuffled anyway.  Checking the small side first lets the large
-    side be joined where it lies.  Returns the frame and whether it is
-    broadcast.
-    """
-    from feedwright.session import materialize
-    written = materialize(small, name)
-    if written.count() <= max_rows:
-        return F.broadcast(written), True
-    return written, False

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import month_of_year, null_safe_equal
 from feedwright.operators.cleaning import require_keys
-from feedwright.operators.joins import (ENRICHED_CTE_SQL, checked_broadcast, enrich_transactions,
-                                       join_customer_address)
+from feedwright.operators.joins import ENRICHED_CTE_SQL, enrich_transactions, join_customer_address
 from feedwright.operators.windows import group_running_sums, sum_type, top_k_per_group
 from feedwright.schemas import REPORT_COLUMNS, TRANSACTION_KEYS
+from feedwright.session import materialize
 
 REPORT_TARGET = Decimal("1000.00")
 INCOME_BAND = (100, 150)
@@ -100,20 +100,14 @@ def name_running_sums(customers: DataFrame, addresses: DataFrame, transactions:
         .withColumn("Monthly_Spent", F.col("Monthly_Spent").cast(sum_type(transactions, "Tran_Amt")))
 
 
-# Per-name running sums at most this many rows are broadcast to the rows.
-BROADCAST_NAME_ROWS = 500_000
-
-
 def _join_back(rows: DataFrame, sums: DataFrame) -> DataFrame:
     """Rows with the running sum of their (City, Month, First_NM).
 
-    The per-name table is written once and broadcast when its row count is
-    under :data:`BROADCAST_NAME_ROWS`, so the enriched rows are not shuffled
-    for this join; larger tables fall back to a shuffle join.
+    The per-name table is written once, so Spark knows its size when it plans the
+    join: below the session's broadcast threshold the rows stay where they are.
     """
-    keyed = sums.select(F.col("City").alias("_k0"), F.col("Month").alias("_k1"),
-                        F.col("First_NM").alias("_k2"), "Monthly_Spent")
-    keyed, _ = checked_broadcast(keyed, BROADCAST_NAME_ROWS, "report_names")
+    keyed = materialize(sums.select(F.col("City").alias("_k0"), F.col("Month").alias("_k1"),
+                                    F.col("First_NM").alias("_k2"), "Monthly_Spent"), "report_names")
     cond = null_safe_equal([rows["City"], rows["Month"], rows["First_NM"]],
                            [keyed["_k0"], keyed["_k1"], keyed["_k2"]])
     return rows.join(keyed, cond, "inner").drop("_k0", "_k1", "_k2")

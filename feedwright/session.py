@@ -13,17 +13,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for.  Broadcasts are decided only by adaptive
-# execution from measured shuffle sizes, never from planner estimates, so a
-# side is broadcast only after its real size has been checked; everything
-# larger stays a shuffle join.  Skew-join splitting spreads the rows of a hot
-# key over several tasks, also where that costs a later step another shuffle.
+# Settings the jobs are designed for.  Spark broadcasts a side of a join only
+# below the session's threshold for stored tables, or when adaptive execution
+# has measured it; everything larger stays a shuffle join.  Skew-join splitting
+# spreads the rows of a hot key over several tasks, also where that costs a
+# later step another shuffle.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
 }
