@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.sampling import bounded_sample, held_out
+from feedwright.llm.sampling import bounded_sample, fit_in_task, held_out
 from feedwright.llm.words import slices
 
 UNDETERMINED = "und"
@@ -176,20 +176,9 @@ def _train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cl
     return final[:-1], final[-1]
 
 
-def fit_language_model(rows: DataFrame, per_language: int = PER_LANGUAGE, longest: int = LONGEST_SAMPLE) -> LanguageModel:
-    """Learn from ``rows`` with columns ``key``, ``text`` and ``lang``.
-
-    The weights are trained on about ``per_language`` texts of each language with at
-    most ``longest`` characters.
-
-    Rows without text or language are skipped.  Without any row the model
-    knows no language and calls every text ``und``.
-    """
-    rows = rows.where("text is not null and lang is not null")
-    df, n = _document_frequencies(rows)
-    idf = np.log((1 + n) / (1 + df)) + 1
-    sample = bounded_sample(rows.where(F.length("text") <= longest), "lang", F.col("key"), per_language) \
-        .select("key", "text", "lang").toArrow().sort_by([("key", "ascending"), ("text", "ascending")])
+def _fit(sample: pa.Table, idf: np.ndarray) -> LanguageModel:
+    """The model learned from ``sample``, with the n-grams' inverse document frequencies."""
+    sample = sample.sort_by([("key", "ascending"), ("text", "ascending")])
     known, texts = sample["lang"].to_pylist(), sample["text"]
     languages = sorted(set(known))
     if not languages:
@@ -208,6 +197,22 @@ def fit_language_model(rows: DataFrame, per_language: int = PER_LANGUAGE, longes
     return LanguageModel(languages, model.weights, bias, _temperature(model, texts.filter(pa.array(apart)).to_pylist(), labels[apart]))
 
 
+def fit_language_model(rows: DataFrame, per_language: int = PER_LANGUAGE, longest: int = LONGEST_SAMPLE) -> LanguageModel:
+    """Learn from ``rows`` with columns ``key``, ``text`` and ``lang``.
+
+    The weights are trained on about ``per_language`` texts of each language with at
+    most ``longest`` characters.
+
+    Rows without text or language are skipped.  Without any row the model
+    knows no language and calls every text ``und``.
+    """
+    rows = rows.where("text is not null and lang is not null")
+    df, n = _document_frequencies(rows)
+    idf = np.log((1 + n) / (1 + df)) + 1
+    sample = bounded_sample(rows.where(F.length("text") <= longest), "lang", F.col("key"), per_language)
+    return fit_in_task(sample.select("key", "text", "lang"), lambda chosen: _fit(chosen, idf))
+
+
 def _weighted_ngrams(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram buckets of a text and their TF-IDF weights; a constant comes last."""
     grams, _, _ = ngrams([text])

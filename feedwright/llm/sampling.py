@@ -2,9 +2,29 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Model = TypeVar("Model")
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """What ``fit`` learns from ``sample``, computed in one task.
+
+    The sample must be bounded, as that of :func:`bounded_sample` is.  Only the
+    model reaches the driver, and a lost executor repeats the training.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(pa.Table.from_batches(rows)))])], ["model"])
+    learned = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(learned[0]["model"]) if learned else fit(sample.limit(0).toArrow())
+
 
 def bounded_sample(rows: DataFrame, stratum: str, key: Column, per_stratum: int, strata: int = 200) -> DataFrame:
     """About ``per_stratum`` rows of each value of ``stratum``, chosen by the hash of ``key``.
