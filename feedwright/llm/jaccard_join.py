@@ -152,7 +152,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     matches = F.least(F.greatest(needed, F.lit(1)), 1 + F.floor(F.log2(1 + F.col("cost")))).cast("int")
     return (ranked.withColumn("shortest", shortest).withColumn("cost", cost).where("shortest > 0")
             .withColumn("matches", matches)
-            .select("node", "size", "matches", F.size("shared").alias("common"), (F.col("weight") / F.col("size")).alias("typical"),
+            .select("node", "size", "matches", "shortest", F.size("shared").alias("common"), (F.col("weight") / F.col("size")).alias("typical"),
                     F.slice("shared", 1, F.col("shortest") + F.col("matches") - 1)["shingle"].alias("prefix")))
 
 
@@ -164,6 +164,27 @@ def _pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
             .select(F.col("node").alias("src"), F.col("pivot.node").alias("dst")).distinct())
 
 
+def _reachable(entries: DataFrame) -> DataFrame:
+    """The prefix entries that can be the first shingle that a similar pair shares.
+
+    From an entry on, a set has only so many shingles left, which bounds the
+    overlap and so the size of a partner: its ``reach``.  Of a similar pair's
+    first common entries, one at least reaches its own set's size.  An entry
+    that doesn't needs such a one, small enough, in the same bucket.  Documents
+    that share a passage but are not similar meet in no bucket for that reason,
+    however many there are.
+    """
+    smallest = entries.where("reach >= size").groupBy("shingle").agg(F.min("size").alias("smallest"))
+    return entries.join(smallest, "shingle").where("reach >= least(size, smallest)").drop("smallest")
+
+
+def _first_entries(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Each shingle of the shortest prefixes with the largest partner size that it allows."""
+    left = F.col("common") - F.col("place")
+    return prefixes.select("node", "size", "common", F.posexplode(F.slice("prefix", 1, F.col("shortest"))).alias("place", "shingle")) \
+        .select("node", "size", "shingle", (F.floor(left * (100 + percent) / percent) - F.col("size")).alias("reach"))
+
+
 def _open_pairs(prefixes: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs whose ends are still in different components.
 
@@ -171,9 +192,8 @@ def _open_pairs(prefixes: DataFrame, components: DataFrame, sets: DataFrame, per
     a pair across components has at least one end outside it, so only those
     few documents look for partners.
     """
-    placed = prefixes.join(components, "node", "left").select(
-        "node", "size", "matches", "common", F.coalesce("component", "node").alias("component"),
-        F.explode("prefix").alias("shingle"))
+    placed = _reachable(_first_entries(prefixes, percent)).join(components, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"),
                                         F.count("*").alias("parts")).where("parts > 1").drop("parts")
@@ -182,16 +202,15 @@ def _open_pairs(prefixes: DataFrame, components: DataFrame, sets: DataFrame, per
     a, b = mixed.where("not is_main").alias("a"), mixed.alias("b")
     sizes = F.col("a.size") + F.col("b.size")
     apart = F.expr(" + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(SKETCH_WORDS)))
-    # No pair shares more than either's shingles that occur elsewhere at all.
-    possible = _similar(F.least("a.common", "b.common"), sizes, percent) & (
-        100 * (sizes - apart) >= percent * (sizes + apart))
-    return (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-            .where((F.col("a.component") != F.col("b.component"))
-                   & (F.col("b.is_main") | (F.col("a.node") < F.col("b.node")))
-                   & _similar_sizes(F.col("a.size"), F.col("b.size"), percent) & possible)
-            .groupBy(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"))
-            .agg(F.count("*").alias("found"), F.min(F.least("a.matches", "b.matches")).alias("asked"))
-            .where("found >= asked").select("src", "dst"))
+    met = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
+           .where((F.col("a.component") != F.col("b.component"))
+                  & (F.col("b.is_main") | (F.col("a.node") < F.col("b.node")))
+                  & (F.col("a.size") <= F.col("b.reach")) & (F.col("b.size") <= F.col("a.reach"))
+                  & (100 * (sizes - apart) >= percent * (sizes + apart)))
+           .select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")).distinct())
+    own = prefixes.select("node", "matches", "prefix")
+    return (met.join(own.toDF("src", "asked", "a"), "src").join(own.toDF("dst", "asked_too", "b"), "dst")
+            .where(F.size(F.array_intersect("a", "b")) >= F.least("asked", "asked_too")).select("src", "dst"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,

@@ -74,8 +74,8 @@ def test_exact_groups(docs, texts):
     assert exact_dedup.drop_duplicates(docs).count() == len(groups)
 
 
-@pytest.mark.parametrize("width,percent", [(4, 85), (5, 80), (2, 50)])
-def test_near_groups(docs, texts, width, percent):
+def _near_groups(texts, width, percent):
+    """Id, number of shingles and smallest linked id of each text, from all pairs."""
     sets, parent = [], list(range(len(texts)))
     for _, text, *_ in texts:
         words = _words(text)
@@ -93,11 +93,37 @@ def test_near_groups(docs, texts, width, percent):
     groups = defaultdict(list)
     for i, row in enumerate(texts):
         groups[find(i)].append(row[0])
-    smallest = {(texts[i][0], len(sets[i]), min((x for x in groups[find(i)] if x is not None), default=None))
-                for i in range(len(texts))}
+    return {(texts[i][0], len(sets[i]), min((x for x in groups[find(i)] if x is not None), default=None))
+            for i in range(len(texts))}
+
+
+@pytest.mark.parametrize("width,percent", [(4, 85), (5, 80), (2, 50)])
+def test_near_groups(docs, texts, width, percent):
     found = jaccard_join.near_duplicate_groups(docs, width, percent).collect()
     assert len(found) == len(texts)
-    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == smallest
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == _near_groups(texts, width, percent)
+
+
+def test_near_groups_around_a_shared_passage(spark):
+    """Texts of one passage and endings of many lengths, some shared, so that pairs lie on both sides of the limit."""
+    rnd = random.Random(9)
+    passage = [f"p{i}" for i in range(80)]
+    endings = [[f"e{k}x{i}" for i in range(30)] for k in range(6)]
+    rows = [(i, " ".join(passage[rnd.randint(0, 4):] + rnd.choice(endings)[:rnd.randint(0, 12)]
+                         + [f"own{i}x{k}" for k in range(rnd.randint(0, 22))])) for i in range(150)]
+    found = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = _near_groups(rows, 5, 80)
+    assert 10 < len({group for *_, group in expected}) < 140
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == expected
+
+
+def test_texts_that_only_share_a_passage_never_meet(spark):
+    """Sets of 100 shingles with 86 in common: less than 80 % similar, so no bucket holds any of them."""
+    prefixes = spark.range(500).selectExpr("id as node", "100 as size", "5 as matches", "7 as shortest", "86 as common") \
+        .withColumn("prefix", F.array(*[F.lit(i) for i in range(11)]))
+    assert jaccard_join._reachable(jaccard_join._first_entries(prefixes, 80)).isEmpty()
+    closer = prefixes.withColumn("common", F.lit(89))
+    assert jaccard_join._reachable(jaccard_join._first_entries(closer, 80)).count() == 500
 
 
 def test_text_statistics(docs, texts):
