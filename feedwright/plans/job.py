@@ -5,10 +5,10 @@ enriched table once as Parquet, loads the keyed table from that written
 output (the joins are not run again), reads the keyed table back and
 computes the monthly spend report from it.
 
-``IncrementalEnrichment`` and ``StoredReport`` process delivery batches in
-increasing order and record every committed batch in a small commit log, so
-a restart resumes at the first uncommitted batch and a batch that was partly
-written is written again in full (dynamic partition overwrite) and counts once.
+``IncrementalEnrichment`` processes delivery batches and records every
+committed batch in a small commit log, so a restart resumes at the first
+uncommitted batch and a batch that was partly written is written again in full
+(dynamic partition overwrite) and counts once.
 """
 
 from __future__ import annotations
@@ -21,15 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwright.functions import city_bucket, month_of_year, strict_timestamp
+from feedwright.functions import strict_timestamp
 from feedwright.operators.cleaning import require_keys
 from feedwright.operators.joins import ENRICHED_CTES, enrich_transactions
 from feedwright.operators.keyed import KeyedTable, assign_row_keys
 from feedwright.operators.keyed import STATE_CTE
-from feedwright.plans.report import (REPORT_SELECT, RUNNING_CTE, monthly_spend_report,
-                                     monthly_spend_report_from_feeds)
+from feedwright.plans.report import REPORT_SELECT, RUNNING_CTE, monthly_spend_report
 from feedwright.schemas import (ADDRESS_KEYS, CUSTOMER_KEYS, DEFAULT_MAPPING, ENRICHED_COLUMNS,
-                                REPORT_COLUMNS, TRANSACTION_KEYS, TableMapping)
+                                TRANSACTION_KEYS, TableMapping)
 from feedwright.sources.feeds import Feeds
 from feedwright.sources.raw_lines import PARSED_FEEDS_SQL
 from feedwright.session import materialize
@@ -124,10 +123,6 @@ class BatchLog:
             .write.mode("append").parquet(self.folder)
 
 
-def _chunks(values: Sequence[int], size: int) -> list[list[int]]:
-    return [list(values[i:i + size]) for i in range(0, len(values), size)]
-
-
 def _enrich_with_batches(customers: DataFrame, addresses: DataFrame, transactions: DataFrame) -> DataFrame:
     """Enriched rows plus the delivery batch of each of the three source rows
     (``c_batch``, ``a_batch``, ``load_batch`` of the transaction)."""
@@ -155,32 +150,23 @@ class IncrementalEnrichment:
         return f"{self.folder}/data"
 
     def process(self, customers: DataFrame, addresses: DataFrame, transactions: DataFrame,
-                batches: Sequence[int], batches_per_job: int = 1,
-                stop_after: int | None = None) -> list[int]:
-        """Process the uncommitted ``batches`` in increasing order.
-
-        Each Spark job writes ``batches_per_job`` consecutive batches and then
-        commits them.  ``stop_after`` ends the run after that many jobs (an
-        operator's pause; the next call resumes).  Returns the batches
-        committed by this call.
+                batches: Sequence[int]) -> list[int]:
+        """Process those of ``batches`` that are not committed yet; returns them.
+
+        A backlog is one job: each transaction meets the records delivered up to
+        its own batch, and goes to the partition of that batch.
         """
         todo = sorted(set(int(b) for b in batches) - self.log.committed())
-        done: list[int] = []
-        for n, chunk in enumerate(_chunks(todo, batches_per_job)):
-            if stop_after is not None and n >= stop_after:
-                break
-            hi = max(chunk)
-            t = transactions.where(F.col("load_batch").isin(chunk))
-            rows = _enrich_with_batches(customers.where(F.col("load_batch") <= hi),
-                                        addresses.where(F.col("load_batch") <= hi), t)
-            rows = rows.where((F.col("c_batch") <= F.col("load_batch")) &
-                              (F.col("a_batch") <= F.col("load_batch")))
-            (rows.select(*ENRICHED_COLUMNS, "load_batch").hint("rebalance", "load_batch").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch")
-             .parquet(self.data_dir))
-            self.log.commit(chunk)
-            done.extend(chunk)
-        return done
+        if not todo:
+            return []
+        rows = _enrich_with_batches(customers.where(F.col("load_batch") <= todo[-1]),
+                                    addresses.where(F.col("load_batch") <= todo[-1]),
+                                    transactions.where(F.col("load_batch").isin(todo)))
+        rows = rows.where((F.col("c_batch") <= F.col("load_batch")) & (F.col("a_batch") <= F.col("load_batch")))
+        (rows.select(*ENRICHED_COLUMNS, "load_batch").hint("rebalance", "load_batch").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("load_batch").parquet(self.data_dir))
+        self.log.commit(todo)
+        return todo
 
     def read(self) -> DataFrame:
         """Rows of committed batches only."""
@@ -191,106 +177,6 @@ class IncrementalEnrichment:
         return self.spark.read.schema(schema).parquet(self.data_dir).where(F.col("load_batch").isin(committed))
 
 
-# Number of city buckets of the stored report.  A partition folder holds one
-# calendar month (or the rows with an unreadable date) of one bucket, so the
-# folder count is bounded by 13 * REPORT_BUCKETS however many cities there are.
-REPORT_BUCKETS = 16
-
-
-class StoredReport:
-    """The monthly spend report kept current per delivery batch.
-
-    Stored partitioned by (Month, city bucket).  A batch rewrites only the
-    bucket-month partitions it touches: those holding an enriched row to which
-    the batch contributed a transaction, a customer record or an address
-    record.  Each rewritten partition also gets one marker row, so a partition
-    whose report became empty is replaced too.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = REPORT_BUCKETS):
-        self.spark, self.folder, self.buckets = spark, folder.rstrip("/"), buckets
-        self.log = BatchLog(spark, f"{self.folder}/commits")
-
-    @property
-    def data_dir(self) -> str:
-        return f"{self.folder}/data"
-
-    def _touched(self, c: DataFrame, a: DataFrame, t: DataFrame, chunk: list[int]) -> DataFrame:
-        """(bucket, Month) partitions touched by the batches in ``chunk``."""
-        new = (F.col("c_batch").isin(chunk) | F.col("a_batch").isin(chunk) |
-               F.col("load_batch").isin(chunk))
-        # Transactions that can meet a new row: new themselves, or keyed to a
-        # new customer record, or to a customer at a new address.
-        new_c = c.where(F.col("load_batch").isin(chunk)).select("Act_ID", "Addr_ID")
-        new_a_ids = a.where(F.col("load_batch").isin(chunk)).select("Addr_ID").distinct()
-        via_addr = c.join(new_a_ids, "Addr_ID", "left_semi").select("Act_ID", "Addr_ID")
-        keys = new_c.unionByName(via_addr).distinct()
-        t_new = t.where(F.col("load_batch").isin(chunk)).unionByName(
-            t.where(~F.col("load_batch").isin(chunk)).join(keys, ["Act_ID", "Addr_ID"], "left_semi"))
-        # Only the new rows and the rows keyed to them are joined here.
-        rows = _enrich_with_batches(c, a, t_new).where(new)
-        return rows.select(city_bucket(F.col("City"), self.buckets).alias("_bucket"),
-                           month_of_year("Tran_DT").alias("_month")).distinct()
-
-    def refresh(self, customers: DataFrame, addresses: DataFrame, transactions: DataFrame,
-                batches: Sequence[int], batches_per_job: int = 1) -> list[int]:
-        """Bring the stored report up to date with the uncommitted ``batches``."""
-        todo = sorted(set(int(b) for b in batches) - self.log.committed())
-        done: list[int] = []
-        for chunk in _chunks(todo, batches_per_job):
-            hi = max(chunk)
-            c = customers.where(F.col("load_batch") <= hi)
-            a = addresses.where(F.col("load_batch") <= hi)
-            t = transactions.where(F.col("load_batch") <= hi)
-            # At most 13 * buckets rows, used three times below: written once
-            # and read back.
-            touched = materialize(self._touched(c, a, t, chunk), "report_refresh_touched")
-            # Only the touched months and the cities of touched buckets need
-            # their rows.
-            months = touched.select(F.col("_month").alias("_tm")).distinct()
-            buckets = touched.select(F.col("_bucket").alias("_tb")).distinct()
-            t_part = t.join(months, month_of_year(t["Tran_DT"]).eqNullSafe(F.col("_tm")), "left_semi")
-            a_part = a.join(buckets, city_bucket(a["City"], self.buckets) == F.col("_tb"), "left_semi")
-            # Every (city, month) of those buckets and months is complete in
-            # these inputs, so its report is exact; keep the touched partitions.
-            full = monthly_spend_report_from_feeds(c.drop("load_batch"), a_part.drop("load_batch"),
-                                                   t_part.drop("load_batch"))
-            parts = touched.select(F.col("_bucket").alias("_tb"), F.col("_month").alias("_tm"))
-            report = (full.withColumn("_bucket", city_bucket(F.col("City"), self.buckets))
-                      .withColumn("_month", month_of_year("Tran_DT"))
-                      .join(parts, (F.col("_bucket") == F.col("_tb")) &
-                            F.col("_month").eqNullSafe(F.col("_tm")), "left_semi")
-                      .withColumn("_marker", F.lit(False)))
-            markers = touched.select(*[F.lit(None).cast(ENRICHED_SCHEMA[c].dataType).alias(c)
-                                       if c in ENRICHED_SCHEMA.fieldNames() else
-                                       F.lit(None).cast("decimal(28,2)").alias(c)
-                                       for c in REPORT_COLUMNS],
-                                     "_bucket", "_month", F.lit(True).alias("_marker"))
-            out = report.unionByName(markers)
-            # Rows are clustered by their stored partition, so every rewritten
-            # partition gets one file rather than one file per task.  The
-            # partition count is explicit because adaptive execution would
-            # otherwise coalesce the (small) report into one task that writes
-            # every touched partition in turn.
-            writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            (out.repartition(writers, "_month", "_bucket").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_month", "_bucket").parquet(self.data_dir))
-            self.log.commit(chunk)
-            done.extend(chunk)
-        return done
-
-    def read(self) -> DataFrame:
-        """The stored report rows (markers removed)."""
-        schema = T.StructType([ENRICHED_SCHEMA[c] if c in ENRICHED_SCHEMA.fieldNames()
-                               else T.StructField(c, T.DecimalType(28, 2)) for c in REPORT_COLUMNS] +
-                              [T.StructField("_marker", T.BooleanType()),
-                               T.StructField("_month", T.IntegerType()),
-                               T.StructField("_bucket", T.IntegerType())])
-        return (self.spark.read.schema(schema).parquet(self.data_dir)
-                .where(~F.col("_marker")).select(*REPORT_COLUMNS))
-
-
 # Reference SQL (DuckDB) for the job outputs.
 KEYED_TABLE_MONTHLY_REPORT_SQL = "WITH " + STATE_CTE.format(upto=2 ** 31 - 1) + """,
 flat AS (SELECT First_NM, Last_NM, Income, Addr_ID, City, Pst_CD, Tran_Amt,

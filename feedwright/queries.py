@@ -219,28 +219,11 @@ def spend_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- customers -----------------------------------------------------------------
 
-MASTER_MERGES = 4
-
-
 def customer_latest_record(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest delivered record per account, upserted into a customer master
-    in consecutive ranges of delivery batches."""
+    """Newest delivered record per account, merged into a customer master."""
     spark = _prepare(spark)
-    feed = read_feed(spark, folder, "customers", True)
     master = customers.CustomerMaster(spark, session.new_work_dir(spark, "customer_master"))
-    batches = sorted(_batch_numbers(spark, folder))
-    step = -(-len(batches) // MASTER_MERGES)
-    # Consecutive ranges of batches; the first is open below, the last above.
-    bounds = [batches[i] for i in range(step - 1, len(batches) - 1, step)]
-    lower = None
-    for upper in bounds + [None]:
-        rows = feed
-        if lower is not None:
-            rows = rows.where(F.col("load_batch") > lower)
-        if upper is not None:
-            rows = rows.where(F.col("load_batch") <= upper)
-        master.merge(rows)
-        lower = upper
+    master.merge(read_feed(spark, folder, "customers", True))
     return master.current()
 
 
@@ -427,9 +410,6 @@ def etl_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- incremental processing ---------------------------------------------------------
 
-BATCHES_PER_JOB = 184
-
-
 def _batch_numbers(spark: SparkSession, folder: str) -> list[int]:
     # The delivery calendar: one row per business day.
     return [r[0] for r in read_table(spark, folder, "feed_batches").select("batch_no").collect()]
@@ -440,18 +420,16 @@ def incremental_etl_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     spark = _prepare(spark)
     f = load_feeds(spark, folder, with_load_batch=True)
     inc = job.IncrementalEnrichment(spark, session.new_work_dir(spark, "incremental_etl"))
-    inc.process(f.customers, f.addresses, f.transactions, _batch_numbers(spark, folder),
-                batches_per_job=BATCHES_PER_JOB)
+    inc.process(f.customers, f.addresses, f.transactions, _batch_numbers(spark, folder))
     return inc.read()
 
 
 def monthly_report_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored monthly report, refreshed batch by batch."""
+    """The stored monthly report after the last delivery batch."""
     spark = _prepare(spark)
     f = load_feeds(spark, folder, with_load_batch=True)
-    stored = job.StoredReport(spark, session.new_work_dir(spark, "report_refresh"))
-    stored.refresh(f.customers, f.addresses, f.transactions, _batch_numbers(spark, folder),
-                   batches_per_job=BATCHES_PER_JOB)
+    stored = drift.StoredReport(spark, session.new_work_dir(spark, "stored_report"))
+    stored.refresh(f, _batch_numbers(spark, folder))
     return stored.read()
 
 

@@ -101,3 +101,27 @@ def test_drift_adds_up_to_every_report(feeds):
             if m.batch_no <= batch:
                 total[tuple(m)[2:-1]] += m.copies if m.change == "added" else -m.copies
         assert +total == _rows(monthly_spend_report(enrich_transactions(*_upto(feeds, batch)))) and min(total.values(), default=0) >= 0
+
+
+def test_stored_report_is_right_after_every_batch(spark, feeds, monkeypatch):
+    stored = drift.StoredReport(spark, tempfile.mkdtemp(prefix="feedwright-report-"))
+    assert stored.refresh(feeds, BATCHES[:3]) == BATCHES[:3]
+    with monkeypatch.context() as stop:
+        stop.setattr(stored.log, "commit", lambda _: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stored.refresh(feeds, BATCHES[:4])
+    assert stored.refresh(feeds, BATCHES[:5]) == BATCHES[3:5]
+    assert stored.refresh(feeds, BATCHES[:6]) == BATCHES[5:6] and stored.refresh(feeds, BATCHES) == BATCHES[6:]
+    for batch in BATCHES:
+        assert _rows(stored.read(as_of=batch)) == _rows(monthly_spend_report(enrich_transactions(*_upto(feeds, batch))))
+    assert _rows(stored.changes()) == _rows(drift.report_drift(feeds, BATCHES))
+
+
+def test_stored_report_writes_out_all_copies(spark, monkeypatch):
+    tables = zip(([("Ann", "Ash", 1, 120, "A1", 1)], [("Leeds", "L1", "A1", 1)],
+                  [(1, "A1", Decimal("200.00"), dt.datetime(2024, 1, 5), 1)] * 5),
+                 (CUSTOMER_SCHEMA, ADDRESS_SCHEMA, TRANSACTION_SCHEMA))
+    stored = drift.StoredReport(spark, tempfile.mkdtemp(prefix="feedwright-report-"))
+    stored.refresh(Feeds(*(spark.createDataFrame(rows, with_batch(schema)) for rows, schema in tables)), [1])
+    monkeypatch.setattr(drift, "_COPIES", 2)
+    assert list(_rows(stored.read()).values()) == [5]

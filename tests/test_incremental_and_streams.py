@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.joins import enrich_transactions
 from feedwright.operators.keyed import KeyedTable
-from feedwright.plans.job import REPORT_BUCKETS, IncrementalEnrichment, StoredReport
+from feedwright.plans.drift import StoredReport
+from feedwright.plans.job import IncrementalEnrichment
 from feedwright.plans.report import monthly_spend_report
 from feedwright.schemas import (ADDRESS_SCHEMA, CUSTOMER_SCHEMA, TRANSACTION_SCHEMA, with_batch)
+from feedwright.sources.feeds import Feeds
 from feedwright.streaming import jobs as streams
 
 D = Decimal
@@ -60,28 +62,30 @@ def _expected_incremental(spark, c, a, t):
 def test_incremental_enrichment_resumes_after_stop(spark, feeds):
     c, a, t = feeds
     inc = IncrementalEnrichment(spark, tempfile.mkdtemp(prefix="feedwright-inc-"))
-    assert inc.process(c, a, t, [1, 2, 3], stop_after=1) == [1]
+    assert inc.process(c, a, t, [1]) == [1]
+    # Rows of a run that stopped before it was recorded.
+    inc.read().drop("load_batch").write.parquet(f"{inc.data_dir}/load_batch=2")
+    assert _rows(inc.read().select("load_batch").distinct()) == {(1,): 1}
     assert inc.process(c, a, t, [1, 2, 3]) == [2, 3]
     assert inc.process(c, a, t, [1, 2, 3]) == []
     assert _rows(inc.read()) == _expected_incremental(spark, c, a, t)
 
 
-# One bucket puts every city in one folder per month, so a batch touching one
-# city rewrites the others' rows too.
-@pytest.mark.parametrize("buckets", [REPORT_BUCKETS, 1])
-def test_stored_report_matches_report_after_each_batch(spark, feeds, buckets):
+def test_stored_report_matches_report_after_each_batch(spark, feeds):
     c, a, t = feeds
-    stored = StoredReport(spark, tempfile.mkdtemp(prefix="feedwright-rep-"), buckets=buckets)
+    steps, backlog = (StoredReport(spark, tempfile.mkdtemp(prefix="feedwright-rep-")) for _ in range(2))
+    assert backlog.refresh(Feeds(c, a, t), [1, 2, 3]) == [1, 2, 3]
+    assert not steps.read().count()
     sizes = []
     for b in (1, 2, 3):
-        stored.refresh(c, a, t, [b])
+        assert steps.refresh(Feeds(c, a, t), [b]) == [b]
         want = monthly_spend_report(enrich_transactions(
             *(x.where(F.col("load_batch") <= b).drop("load_batch") for x in (c, a, t))))
-        assert _rows(stored.read()) == _rows(want), b
+        assert _rows(steps.read()) == _rows(backlog.read(as_of=b)) == _rows(want), b
         sizes.append(sum(_rows(want).values()))
     assert sizes == [0, 1, 2]
-    stored.refresh(c, a, t, [1, 2, 3])
-    assert _rows(stored.read()) == _rows(want)
+    assert steps.refresh(Feeds(c, a, t), [1, 2, 3]) == []
+    assert _rows(steps.read()) == _rows(want) and steps.read().schema == want.schema
 
 
 def _land(spark, rows, schema, folder, name):
