@@ -57,7 +57,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     and missing responses keep their own headers and refer to nothing.  A
     response at the very time of the revisit is not earlier.  Of two responses
     at one time the larger ``record_id`` counts.  Records without URL or date
-    have no earlier response.
+    have no earlier response.  A revisit that is stored twice gives two rows.
     """
     full = (F.col("warc_type") == "response") & (F.col("status") == 200)
     events = captures.where(full | (F.col("warc_type") == "revisit")).select(

@@ -5,12 +5,13 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -296,6 +297,37 @@ def test_revisits(spark):
     assert found[3].headers == {"etag": 'W/"1"', "server": "s"} and found[3].payload_digest == "p1"
 
 
+def test_revisits_against_a_search_through_all_responses(spark):
+    """Few addresses and times, so that ties, repeated rows and long runs of revisits are frequent."""
+    rnd = random.Random(4)
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(1500):
+        full = rnd.random() < 0.2
+        etag = rnd.choice([None, '"1"', '"2"'])
+        rows.append((i, "response" if full else "revisit", rnd.choice(["http://a.org/x", "https://www.a.org/x/", "a.org/y", None]),
+                     start + dt.timedelta(minutes=10 * rnd.randrange(300)) if i % 50 else None,
+                     rnd.choice([200, 200, 404, None]) if full else 304, {"ETag": etag} if etag else None, f"p{i}" if full else None))
+    rows += rows[:40]
+    schema = ("record_id long, warc_type string, target_uri string, warc_date timestamp, status int,"
+              " headers map<string,string>, payload_digest string")
+    captures = spark.createDataFrame(rows, schema)
+    page = lambda url: url and url[-1 if url[-1] != "/" else -2]
+    want = []
+    for i, kind, url, when, _, headers, _ in rows:
+        if kind == "revisit":
+            before = [r for r in rows if r[1] == "response" and r[4] == 200 and url and when and r[3] and r[2]
+                      and page(r[2]) == page(url) and r[3] < when]
+            last = max(before, key=lambda r: (r[3], r[0]), default=None)
+            outcome = ("no_earlier_response" if not last else "no_validator" if not (headers and last[5])
+                       else "resolved" if headers == last[5] else "validator_mismatch")
+            fits = outcome in ("resolved", "no_validator")
+            want.append((i, last[0] if fits else None, outcome, last[6] if fits else None))
+    found = revisits.resolve_revisits(captures).select("record_id", "refers_to", "outcome", "payload_digest").collect()
+    assert Counter(map(tuple, found)) == Counter(want) and len({w[2] for w in want}) == 4
+    assert not revisits.resolve_revisits(captures.limit(0)).count()
+
+
 def test_classifiers_on_held_out_rows(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "labels.parquet"))
