@@ -53,6 +53,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("versions", T.ArrayType(T.IntegerType(), False), False),
     T.StructField("committed_at", T.TimestampType(), False),
     T.StructField("source", T.StringType(), True),       # the stream micro-batch it holds
+    T.StructField("once", T.BooleanType(), True),        # no key occurs twice in it
 ])
 #: How often a stored row was written.
 COPIES = "copies"
@@ -75,38 +76,31 @@ def assign_row_keys(enriched: DataFrame, chunk_rows: int = 100_000, version: str
     get distinct numbers, and the same input always gives the same multiset
     of (key, row) pairs.
 
-    Rows are first counted per distinct row (map-side combined), so a large
-    group of copies is one row with a count.  Groups of at most ``chunk_rows``
-    copies are numbered where they lie; larger ones are cut into chunks of
-    ``chunk_rows`` that are spread over tasks before they are expanded.
+    The rows are shuffled once, into ranges of their key parts, before the key
+    text is added.  Counting, numbering and a table clustered by key all use that
+    placement.  Equal rows are counted, and written out again ``chunk_rows`` at a
+    time, so a large group of copies is never held as a whole.
 
     With ``version``, a column that numbers loads, the parts end with it and the
-    column stays, so rows of different loads never share a key.
+    column stays, so rows of different loads never share a key.  The ranges then
+    start with the version.
     """
-    cols = [*ENRICHED_COLUMNS, *([version] if version else [])]
+    extra = [version] if version else []
+    cols = [*ENRICHED_COLUMNS, *extra]
     ts_text = F.date_format("Tran_DT", "yyyy-MM-dd HH:mm:ss.SSSSSS")
     prefix = F.concat_ws("|", length_prefixed("Act_ID"), length_prefixed("Addr_ID"),
                          length_prefixed(ts_text), length_prefixed("City"), length_prefixed("Pst_CD"),
-                         *([length_prefixed(version)] if version else []))
-    counted = enriched.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_prefix", prefix)
-    others = [c for c in cols if c not in KEY_PARTS]
-    w = Window.partitionBy("_prefix").orderBy(*[F.col(c).asc_nulls_first() for c in others]) \
+                         *[length_prefixed(c) for c in extra])
+    parts = [*extra, *KEY_PARTS]
+    counted = enriched.select(*cols).repartitionByRange(*parts).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    others = [c for c in cols if c not in parts]
+    w = Window.partitionBy(*parts).orderBy(*[F.col(c).asc_nulls_first() for c in others]) \
         .rowsBetween(Window.unboundedPreceding, -1)
     numbered = counted.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    # Ordinary rows expand where they lie; only groups with more copies than
-    # one chunk are cut into chunks and spread over tasks first.
-    small = numbered.where(F.col("_n") <= chunk_rows) \
-        .withColumn("_i", F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_n") - 1)))
-    n_chunks = F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int")
-    chunks = numbered.where(F.col("_n") > chunk_rows) \
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1))) \
-        .repartition("_prefix", "_chunk")
-    lo = F.col("_start") + F.col("_chunk") * chunk_rows
-    hi = F.least(F.col("_start") + F.col("_n"), lo + chunk_rows) - 1
-    large = chunks.withColumn("_i", F.explode(F.sequence(lo, hi))).drop("_chunk")
-    rows = small.unionByName(large)
-    key = F.concat(F.col("_prefix"), F.lit("#"), F.col("_i").cast("string"))
-    return rows.select(key.alias("key"), *cols)
+    end = F.col("_start") + F.col("_n") - 1
+    chunks = numbered.withColumn("_low", F.explode(F.sequence(F.col("_start"), end, F.lit(chunk_rows).cast("long"))))
+    rows = chunks.withColumn("_i", F.explode(F.sequence(F.col("_low"), F.least(end, F.col("_low") + chunk_rows - 1))))
+    return rows.select(F.concat(prefix, F.lit("#"), F.col("_i").cast("string")).alias("key"), *cols)
 
 
 def _checked_cast(c: Column, name: str, to: T.DataType) -> Column:
@@ -205,38 +199,43 @@ class KeyedTable:
         return path_exists(self.spark, self.commits_dir) and not self.spark.read.schema(COMMIT_SCHEMA) \
             .parquet(self.commits_dir).where(F.col("source") == source).isEmpty()
 
-    def publish(self, commit: int, versions: Sequence[int], kind: str = "data", source: str | None = None) -> None:
-        """Make a staged commit visible by appending its record to the log."""
+    def publish(self, commit: int, versions: Sequence[int], kind: str = "data", source: str | None = None,
+                once: bool = False) -> None:
+        """Make a staged commit visible by appending its record to the log.
+
+        ``once`` says that no key occurs twice in the commit."""
         stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-        record = [(int(commit), kind, sorted({int(v) for v in versions}), stamp, source)]
+        record = [(int(commit), kind, sorted({int(v) for v in versions}), stamp, source, once)]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.commits_dir)
 
     # ---- writes -----------------------------------------------------------
 
-    def stage(self, batches: DataFrame, commit: int, on_null_key: str = "reject") -> None:
+    def stage(self, batches: DataFrame, commit: int, on_null_key: str = "reject", placed: bool = False) -> None:
         """Write cell batches (``key``, ``load_version``, family structs) as the
         not yet visible commit ``commit``; rerunning replaces its folder.
 
         Rows with a null key are set aside (``on_null_key="reject"``) or fail
         the write (``"fail"``).  Conflicts are found by reads, over all commits.
-        The files split the key range, so a range scan reads few of them.
+        The files split the key range, so a range scan reads few of them; rows that
+        are ``placed`` already lie in such ranges and are not shuffled again.
         """
         key = self.mapping.key
         if on_null_key == "fail":
             batches = batches.withColumn(key, F.when(F.col(key).isNull(), F.raise_error(
                 F.lit("null row key"))).otherwise(F.col(key)))
         rows = batches.select(*[F.col(f.name).cast(f.dataType) for f in self.stored_type.fields])
-        self._write_by_key(rows.where(F.col(key).isNotNull()), f"{self.data_dir}/{COMMIT}={commit}")
+        self._write_by_key(rows.where(F.col(key).isNotNull()), f"{self.data_dir}/{COMMIT}={commit}", placed)
         if on_null_key == "reject":
             rows.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key")) \
                 .write.mode("overwrite").parquet(f"{self.rejects_dir}/{COMMIT}={commit}")
 
-    def _write_by_key(self, rows: DataFrame, path: str) -> None:
+    def _write_by_key(self, rows: DataFrame, path: str, placed: bool = False) -> None:
         """Write rows in files that each hold one range of keys; the versions of
         a key that is rewritten very often may fill several."""
         order = [c for c in (self.mapping.key, VERSION) if c in rows.columns]
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+        ranges = rows if placed else rows.repartitionByRange(*order)
+        ranges.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
 
     def write_versions(self, batches: DataFrame, on_null_key: str = "reject",
                        versions: Sequence[int] | None = None) -> int:
@@ -269,11 +268,18 @@ class KeyedTable:
             published.extend(chunk)
         return published
 
-    def write_flat(self, keyed_rows: DataFrame, version: int) -> int:
+    def write_flat(self, keyed_rows: DataFrame, version: int, once: bool = False) -> int:
         """Load flat keyed rows (mapping columns plus ``key``) as one version;
-        a null key fails the write."""
+        a null key fails the write.
+
+        ``once`` is for rows that come from :func:`assign_row_keys`: no key occurs
+        twice, and they lie in ranges of their keys.
+        """
         stored = to_families(keyed_rows, self.mapping).withColumn(VERSION, F.lit(version).cast("int"))
-        return self.write_versions(stored, on_null_key="fail", versions=[version])
+        commit = self.next_commit()
+        self.stage(stored, commit, on_null_key="fail", placed=once)
+        self.publish(commit, [version], once=once)
+        return commit
 
     # ---- reads ------------------------------------------------------------
 
@@ -281,6 +287,15 @@ class KeyedTable:
         """The last published compaction's commit."""
         return max((c for c, kind, _ in self.commits() if kind == "compaction"), default=None)
 
+    def stores_state(self) -> bool:
+        """Whether the stored rows are the current state as they stand: one
+        commit, in which no key occurs twice."""
+        if not path_exists(self.spark, self.commits_dir):
+            return False
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_dir).select(COMMIT, "kind", "once").distinct()
+        first = log.limit(2).collect()
+        return len(first) == 1 and first[0]["kind"] == "data" and bool(first[0]["once"])
+
     def _fresh(self, base: int | None) -> DataFrame | None:
         """Rows of the data commits after ``base``, each with one copy."""
         ids = [c for c, kind, _ in self.commits() if kind == "data" and (base is None or c > base)]
@@ -340,6 +355,8 @@ class KeyedTable:
         base = self._compaction() if as_of is None else None
         if base is None:
             stored = self._stored(as_of, key_filter)
+            if self.stores_state():
+                return flatten(stored, self.mapping, use_qualifiers)
             return self._empty_state(use_qualifiers) if stored is None else self._resolve(stored, use_qualifiers)
         only = F.lit(True) if key_filter is None else key_filter
         empty = self._empty_state(use_qualifiers)

@@ -53,10 +53,10 @@ def in_batches(rows: DataFrame, column: str, batches: Sequence[int]) -> DataFram
     """
     spans = [(low, high) for low, high in zip([None, *sorted(batches)], sorted(batches))]
     calendar = rows.sparkSession.createDataFrame(spans, "low int, high int")
-    # As many rows as there are batches on either side.
+    # As many rows as there are batches on either side, so the rows themselves stay where they are.
     moved = rows.select(column).distinct().join(
         F.broadcast(calendar), (F.coalesce(F.col(column) > F.col("low"), F.lit(True))) & (F.col(column) <= F.col("high")))
-    return rows.join(moved.select(column, "high"), column).drop(column).withColumnRenamed("high", column)
+    return rows.join(F.broadcast(moved.select(column, "high")), column).drop(column).withColumnRenamed("high", column)
 
 
 class DailyLoads:
@@ -88,7 +88,8 @@ class DailyLoads:
         rows = in_batches(arriving_rows(feeds, last, todo[-1]), "arrived", todo)
         keyed = assign_row_keys(rows, version="arrived")
         stored = to_families(keyed, extra=("arrived",)).withColumnRenamed("arrived", "load_version")
-        stored.hint("rebalance", "load_version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        # Row keys leave the rows in ranges of versions, so each task writes to few partitions.
+        stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("load_version").parquet(f"{self.folder}/rows")
         self.log.commit(todo)
         return todo

@@ -57,7 +57,7 @@ def load_keyed(enriched: DataFrame, table: KeyedTable, version: int = 1) -> None
     one key; loading the same rows as the same version again changes nothing.
     """
     keyed = assign_row_keys(enriched)
-    table.write_flat(keyed.withColumn("key", F.concat("key", F.lit(f"@{version}"))), version)
+    table.write_flat(keyed.withColumn("key", F.concat("key", F.lit(f"@{version}"))), version, once=True)
 
 
 def keyed_report_input(state: DataFrame) -> DataFrame:
@@ -89,8 +89,10 @@ def run_etl(spark: SparkSession, feeds: Feeds, enriched_uri: str, keyed_root: st
                              enriched_uri)
     table = KeyedTable(spark, keyed_root, mapping)
     load_keyed(written, table, version)
-    # The report reads the state twice (running sums and rows); write it once.
-    state = materialize(table.read_current(use_qualifiers=False), "etl_keyed_state")
+    # The report reads the state twice (running sums and rows); resolve it once.
+    state = table.read_current(use_qualifiers=False)
+    if not table.stores_state():
+        state = materialize(state, "etl_keyed_state")
     report = monthly_spend_report(keyed_report_input(state), income_band=income_band)
     return EtlResult(written, report, table)
 

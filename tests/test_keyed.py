@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import tempfile
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -223,3 +224,25 @@ def test_files_split_the_key_range(spark):
     spans = sorted(tuple(r) for r in spark.read.parquet(table.data_dir).groupBy(F.input_file_name())
                    .agg(F.min("key").alias("low"), F.max("key").alias("high")).select("low", "high").collect())
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_row_keys_take_one_shuffle_and_a_single_load_is_read_as_it_stands(spark):
+    rows = [("Ann", "Lee", 1, 10, "A", "Town", "P", Decimal("5.00"), None)] * 5 + \
+           [("Bob", "Ray", i % 3, None, "B", None, "Q", Decimal(i), datetime(2024, 1, 2)) for i in range(9)]
+    df = spark.createDataFrame(rows, ENRICHED_SCHEMA)
+    assert _shuffles(assign_row_keys(df)) == 1
+    table = _table(spark)
+    load_keyed(df, table, 1)
+    first = table.read_current(use_qualifiers=False)
+    assert _shuffles(first) == 0
+    assert first.count() == first.select("key").distinct().count() == len(rows)
+    # The same load again, a later one and an overwritten cell are resolved as usual.
+    load_keyed(df, table, 1)
+    assert sorted(map(str, table.read_current(use_qualifiers=False).collect())) == sorted(map(str, first.collect()))
+    load_keyed(df.limit(2), table, 2)
+    assert table.read_current().count() == len(rows) + 2
+    assert table.read_current(as_of=1).count() == len(rows)
