@@ -25,6 +25,9 @@ from feedwright.sources.feeds import Feeds
 
 _PLACE = ("City", "Month")
 _NAME = (*_PLACE, "First_NM")
+_UP_TO = (Window.unboundedPreceding, Window.currentRow)
+#: Batches that are first looked at together.
+_BLOCK = 32
 #: Equal report rows that one step of :meth:`StoredReport.read` writes out.
 _COPIES = 100_000
 
@@ -33,33 +36,63 @@ def _by_name(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_NAME, F.col("arrived").alias("batch")).agg(F.sum("Tran_Amt").alias("amount"))
 
 
+def _blocks_near(cells: DataFrame, target: Decimal) -> DataFrame:
+    """Names and blocks of batches in which the running spend may stand at ``target``.
+
+    ``start`` is the running spend before the block.  From there it moves no further than all
+    amounts above zero, or all below, can take it.
+    """
+    amount = F.col("amount")
+    moves = cells.groupBy(*_NAME, "block").agg(F.sum(amount).alias("change"), F.sum(F.greatest(amount, F.lit(0))).alias("up"),
+                                               F.sum(F.least(amount, F.lit(0))).alias("down"))
+    names, blocks = cells.select(*_NAME).distinct(), cells.select(*_PLACE, "block").distinct().toDF("_city", "_month", "block")
+    same_place = null_safe_equal([F.col(c) for c in _PLACE], [F.col("_city"), F.col("_month")])
+    grid = names.join(blocks, same_place).select(*_NAME, "block")
+    moves = moves.unionByName(grid, allowMissingColumns=True).groupBy(*_NAME, "block") \
+        .agg(*[F.sum(c).alias(c) for c in ("change", "up", "down")])
+    by_name = Window.partitionBy(*_PLACE, "block").orderBy(F.col("First_NM").asc_nulls_first()).rowsBetween(*_UP_TO)
+    before = Window.partitionBy(*_NAME).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = moves.select(*_NAME, "block", *[F.sum(c).over(by_name).alias(c) for c in ("change", "up", "down")]) \
+        .withColumn("start", F.sum("change").over(before))
+    low, high = (F.coalesce("start", F.lit(0)) + F.coalesce(c, F.lit(0)) for c in ("down", "up"))
+    return totals.where((low <= F.lit(target)) & (high >= F.lit(target))).select(*_NAME, "block", "start")
+
+
 def target_spans(sums: DataFrame, target: Decimal = REPORT_TARGET) -> DataFrame:
     """When the running spend of a name stands at ``target``: ``since`` a batch and before batch ``until``.
 
     ``sums`` has ``amount`` by city, month, first name and ``batch``.  ``until`` is null for a sum that
-    stays.  A city and month has at most as many steps as it has names times
-    batches with new rows.
+    stays.  Single batches are only looked at in blocks in which the sum can
+    reach the target, as most names pass it once.
     """
-    names = sums.select(*_NAME).distinct()
-    steps = sums.select(*_PLACE, "batch").distinct().toDF("_city", "_month", "batch")
-    same_place = null_safe_equal([F.col(c) for c in _PLACE], [F.col("_city"), F.col("_month")])
-    grid = names.join(steps, same_place).select(*_NAME, "batch", F.lit(None).cast("decimal(38,2)").alias("amount"))
-    cells = sums.select(*_NAME, "batch", F.col("amount").cast("decimal(38,2)")).unionByName(grid) \
-        .groupBy(*_NAME, "batch").agg(F.sum("amount").alias("amount"))
+    # One row for each batch with new rows.
+    calendar = sums.select("batch").distinct() \
+        .withColumn("block", F.floor((F.row_number().over(Window.orderBy("batch")) - 1) / _BLOCK))
+    cells = sums.join(F.broadcast(calendar), "batch").select(*_NAME, "block", "batch", F.col("amount").cast("decimal(38,2)").alias("amount"))
+    near = _blocks_near(cells, target).toDF("_city", "_month", "First_NM", "_block", "start")
+    same_block = null_safe_equal([F.col(c) for c in (*_PLACE, "block")], [F.col(c) for c in ("_city", "_month", "_block")])
+    steps = cells.select(*_PLACE, "block", "batch").distinct().join(near, same_block) \
+        .select(*_NAME, "block", "batch", "start", F.lit(True).alias("near"))
+    by_name = Window.partitionBy(*_PLACE, "batch").orderBy(F.col("First_NM").asc_nulls_first()).rowsBetween(*_UP_TO)
+    changes = cells.unionByName(steps, allowMissingColumns=True).groupBy(*_NAME, "block", "batch") \
+        .agg(F.sum("amount").alias("amount"), F.max("start").alias("start"), F.max("near").alias("near")) \
+        .withColumn("change", F.sum("amount").over(by_name)).where("near")
     by_batch = Window.partitionBy(*_NAME).orderBy("batch")
-    by_name = Window.partitionBy(*_PLACE, "batch").orderBy(F.col("First_NM").asc_nulls_first())
-    up_to = (Window.unboundedPreceding, Window.currentRow)
-    running = cells.withColumn("own", F.sum("amount").over(by_batch.rowsBetween(*up_to))) \
-        .withColumn("total", F.sum("own").over(by_name.rowsBetween(*up_to)))
-    hit = running.select(*_NAME, "batch", F.coalesce(F.col("total") == F.lit(target), F.lit(False)).alias("hit"))
-    changes = hit.withColumn("before", F.coalesce(F.lag("hit").over(by_batch), F.lit(False))).where("hit != before")
-    return changes.withColumn("until", F.lead("batch").over(by_batch)).where("hit") \
+    inside = F.sum("change").over(Window.partitionBy(*_NAME, "block").orderBy("batch").rowsBetween(*_UP_TO))
+    total = F.coalesce(F.col("start") + inside, F.col("start"), inside)
+    hit = changes.select(*_NAME, "batch", F.coalesce(total == F.lit(target), F.lit(False)).alias("hit"))
+    turns = hit.withColumn("before", F.coalesce(F.lag("hit").over(by_batch), F.lit(False))).where("hit != before")
+    return turns.withColumn("until", F.lead("batch").over(by_batch)).where("hit") \
         .select(*_NAME, F.col("batch").alias("since"), "until")
 
 
 def _changes(rows: DataFrame, spans: DataFrame, target: Decimal) -> DataFrame:
-    """Report rows that come or go with a batch, from enriched rows and the spans of their names."""
-    spans = spans.toDF("_city", "_month", "_name", "since", "until")
+    """Report rows that come or go with a batch, from enriched rows and the spans of their names.
+
+    The spans are written first, so Spark knows their size when it plans the join: if
+    few names ever stand at the target, the rows stay where they are.
+    """
+    spans = materialize(spans, "target_spans").toDF("_city", "_month", "_name", "since", "until")
     shown = rows.join(spans, null_safe_equal([F.col(c) for c in _NAME], [F.col(c) for c in ("_city", "_month", "_name")])
                       & (F.coalesce(F.col("arrived") < F.col("until"), F.lit(True))))
     events = F.array(F.struct(F.greatest("since", "arrived").alias("batch_no"), F.lit(1).alias("n")),

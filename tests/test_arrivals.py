@@ -125,3 +125,28 @@ def test_stored_report_writes_out_all_copies(spark, monkeypatch):
     stored.refresh(Feeds(*(spark.createDataFrame(rows, with_batch(schema)) for rows, schema in tables)), [1])
     monkeypatch.setattr(drift, "_COPIES", 2)
     assert list(_rows(stored.read()).values()) == [5]
+
+
+def test_target_spans_over_many_batches_look_closely_only_where_the_target_is_near(spark):
+    picked = random.Random(5)
+    rows = [(city, month, name, picked.randrange(1, 120), Decimal(picked.choice([1, 2, 3, -1, -2])))
+            for city, month in (("Town", 1), (None, None)) for name in (None, "Ann", "Bob", "Cy") for _ in range(60)]
+    sums = spark.createDataFrame(rows, "City string, Month int, First_NM string, batch int, amount decimal(28,2)") \
+        .groupBy("City", "Month", "First_NM", "batch").agg(F.sum("amount").alias("amount"))
+    expected = set()
+    for place in (("Town", 1), (None, None)):
+        for name in (None, "Ann", "Bob", "Cy"):
+            own = [(b, a) for c, m, n, b, a in rows if (c, m) == place and (n or "") <= (name or "")]
+            since = None
+            for batch in sorted({b for c, m, _, b, _ in rows if (c, m) == place}):
+                hit = sum(a for b, a in own if b <= batch) == 20 and any(b <= batch for b, _ in own)
+                if hit and since is None:
+                    since = batch
+                elif not hit and since is not None:
+                    expected.add((*place, name, since, batch))
+                    since = None
+            if since is not None:
+                expected.add((*place, name, since, None))
+    assert expected and {tuple(r) for r in drift.target_spans(sums, Decimal(20)).collect()} == expected
+    far = sums.withColumn("block", F.floor(F.col("batch") / 32))
+    assert drift._blocks_near(far, Decimal(100_000)).count() == 0
