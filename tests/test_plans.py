@@ -4,8 +4,10 @@ the hot path, hot keys are split and key-range reads push their filter."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedwright import queries as q
+from feedwright import session
 from feedwright.operators.joins import enrich_transactions
 from feedwright.sources.feeds import read_feed
 
@@ -84,3 +86,13 @@ def test_report_joins_back_by_broadcast(spark, folder):
     # At most the two enrichment joins shuffle rows: transactions, customers, addresses
     # and the customer-address result, each once.
     assert plan.count("Exchange hashpartitioning") <= 4
+
+
+def test_tasks_stay_small_when_the_session_asks_for_few_partitions(spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = session.tune(spark).range(4_000_000).select(F.xxhash64("id").alias("value")).repartition("value")
+        assert rows.rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
