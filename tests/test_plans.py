@@ -96,3 +96,13 @@ def test_tasks_stay_small_when_the_session_asks_for_few_partitions(spark):
         assert rows.rdd.getNumPartitions() >= 3
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_large_files_are_read_in_small_pieces(spark, tmp_path):
+    spark.range(4_000_000).select(F.xxhash64("id").alias("value")).coalesce(1) \
+        .write.option("parquet.block.size", 4 << 20).parquet(str(tmp_path / "values"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert session.tune(spark).read.parquet(str(tmp_path / "values")).rdd.getNumPartitions() >= 2
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
