@@ -7,7 +7,8 @@ here reshape the work so that no task has to hold a whole hot group:
 * :func:`running_sum_by_ties` (RANGE frame, equal order values share a value)
   first sums each (partition, order value) group with a map-side-combined
   aggregate, runs the window over those sums, and joins the result back.
-* :func:`running_balance` (ROWS frame in a total order) splits each group by a
+* :func:`running_balance` (ROWS frame in a total order) uses a plain window for
+  groups that one task can sort.  It splits each larger group by a
   coarse and a fine prefix of the order (day, then timestamp), computes
   offsets over the small per-prefix totals, and adds them to a window that
   only spans rows sharing one fine prefix.
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 from feedwright.functions import null_safe_equal
 
 UNBOUNDED = Window.unboundedPreceding
+#: Rows of a group that one task sorts in :func:`running_balance`.
+ROWS_IN_ONE_TASK = 100_000
 
 
 def sum_type(df: DataFrame, value: str) -> T.DataType:
@@ -80,14 +83,31 @@ def running_sum_by_ties(df: DataFrame, partition_by: Sequence[str], order_by: st
 
 
 def running_balance(df: DataFrame, group: str, time_col: str, tie_breakers: Sequence[str],
-                    value: Column, out: str, result_type: str = "decimal(28,2)") -> DataFrame:
+                    value: Column, out: str, result_type: str = "decimal(28,2)",
+                    rows_in_one_task: int = ROWS_IN_ONE_TASK) -> DataFrame:
     """Adds ``out`` = running sum of ``value`` per ``group`` in the total order
     (``time_col``, ``*tie_breakers``), each ascending with nulls first,
     up to and including the row (SQL ``ROWS UNBOUNDED PRECEDING``).
 
     Rows equal in every order column are interchangeable, so the output
-    multiset is fixed.  Work is split three ways so that a group holding a
-    large share of all rows is spread over many tasks:
+    multiset is fixed.  Groups of up to ``rows_in_one_task`` rows are shuffled once, for
+    one window.  The few larger ones are spread over many tasks (see :func:`_spread_balance`).
+    """
+    # At most one row for every ``rows_in_one_task`` rows of the table.
+    large = df.groupBy(F.col(group).alias("_large")).agg(F.count(F.lit(1)).alias("_rows")) \
+        .where(F.col("_rows") > rows_in_one_task).select("_large")
+    is_large = F.col(group).eqNullSafe(F.col("_large"))
+    in_order = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in (time_col, *tie_breakers)]) \
+        .rowsBetween(UNBOUNDED, Window.currentRow)
+    plain = df.join(F.broadcast(large), is_large, "left_anti") \
+        .withColumn(out, F.sum(value).over(in_order).cast(result_type))
+    return plain.unionByName(_spread_balance(df.join(F.broadcast(large), is_large, "left_semi"), group, time_col,
+                                             tie_breakers, value, out, result_type))
+
+
+def _spread_balance(df: DataFrame, group: str, time_col: str, tie_breakers: Sequence[str], value: Column, out: str,
+                    result_type: str) -> DataFrame:
+    """:func:`running_balance` for groups too large for one task.  Work is split three ways:
 
     1. totals per (group, day, timestamp, first tie breaker) and above - aggregates;
     2. offsets of each day in its group, each timestamp in its day and each

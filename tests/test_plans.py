@@ -106,3 +106,11 @@ def test_large_files_are_read_in_small_pieces(spark, tmp_path):
         assert session.tune(spark).read.parquet(str(tmp_path / "values")).rdd.getNumPartitions() >= 2
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_balances_of_ordinary_accounts_need_one_shuffle_of_their_rows(spark, folder):
+    df = q.account_running_balance(spark, folder)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    # One for the rows, the other counts them by account.
+    assert final.count("Exchange hashpartitioning") <= 2

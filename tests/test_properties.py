@@ -36,10 +36,20 @@ def _nulls_first(v):
 @SETTINGS
 @given(st.lists(txn, min_size=1, max_size=30))
 def test_running_balance_matches_brute_force(spark, rows):
+    _check_running_balance(spark, rows)
+
+
+@SETTINGS
+@given(st.lists(txn, min_size=1, max_size=30))
+def test_running_balance_of_large_groups_matches_brute_force(spark, rows):
+    _check_running_balance(spark, rows, rows_in_one_task=2)
+
+
+def _check_running_balance(spark, rows, **options):
     df = spark.createDataFrame(rows, "Act_ID bigint, Addr_ID string, Tran_Amt decimal(18,2), "
                                      "Tran_DT timestamp_ntz, load_batch int")
     got = running_balance(df, "Act_ID", "Tran_DT", ["load_batch", "Tran_Amt", "Addr_ID"],
-                          F.coalesce(F.col("Tran_Amt"), F.lit(0).cast("decimal(18,2)")), "balance")
+                          F.coalesce(F.col("Tran_Amt"), F.lit(0).cast("decimal(18,2)")), "balance", **options)
     want = []
     groups = defaultdict(list)
     for r in rows:
