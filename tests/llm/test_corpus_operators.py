@@ -347,6 +347,17 @@ def test_language_stage_without_language_labels(spark, docs, texts):
         == sorted(((t[0], t[1]) for t in texts if any(map(str.isalpha, t[1] or ""))), key=order)
 
 
+def test_toxicity_cuts_come_from_all_labelled_documents(spark):
+    # Texts and labels are made up for the test.
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{(i * k) % 17}" for k in range(1, 8 + 20 * (i % 2))) + (" vile" if i % 4 < 2 else ""),
+             "ab"[i % 2], int(i % 4 < 2)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity_model(table.drop("toxic"), table.select("doc_id", "toxic"), per_label=15)
+    # The sample has too few documents of each language for a cut of its own.
+    assert model.cuts[1] != model.cuts[2]
+
+
+
 def test_empty_tables(spark, empty, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
