@@ -11,7 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,9 +28,8 @@ from feedwright.sources.feeds import Feeds
 
 _PLACE = ("City", "Month")
 _NAME = (*_PLACE, "First_NM")
-_UP_TO = (Window.unboundedPreceding, Window.currentRow)
-#: Batches that are first looked at together.
-_BLOCK = 32
+#: Running sums that are held at once while looking for the target.
+_GRID = 1 << 20
 #: Equal report rows that one step of :meth:`StoredReport.read` writes out.
 _COPIES = 100_000
 
@@ -37,53 +39,54 @@ def _by_name(rows: DataFrame) -> DataFrame:
 
 
 def _blocks_near(cells: DataFrame, target: Decimal) -> DataFrame:
-    """Names and blocks of batches in which the running spend may stand at ``target``.
+    """Blocks of batches, from ``since`` up to before ``until``, in which a name's running spend stands at ``target``.
 
-    ``start`` is the running spend before the block.  From there it moves no further than all
-    amounts above zero, or all below, can take it.
+    Each city and month is one group of at most one cell for each name and batch.  Its running sums
+    are taken over a grid of names and batches, some names at a time.  They are cents modulo 2**64, so
+    no amount overflows.
     """
-    amount = F.col("amount")
-    moves = cells.groupBy(*_NAME, "block").agg(F.sum(amount).alias("change"), F.sum(F.greatest(amount, F.lit(0))).alias("up"),
-                                               F.sum(F.least(amount, F.lit(0))).alias("down"))
-    names, blocks = cells.select(*_NAME).distinct(), cells.select(*_PLACE, "block").distinct().toDF("_city", "_month", "block")
-    same_place = null_safe_equal([F.col(c) for c in _PLACE], [F.col("_city"), F.col("_month")])
-    grid = names.join(blocks, same_place).select(*_NAME, "block")
-    moves = moves.unionByName(grid, allowMissingColumns=True).groupBy(*_NAME, "block") \
-        .agg(*[F.sum(c).alias(c) for c in ("change", "up", "down")])
-    by_name = Window.partitionBy(*_PLACE, "block").orderBy(F.col("First_NM").asc_nulls_first()).rowsBetween(*_UP_TO)
-    before = Window.partitionBy(*_NAME).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = moves.select(*_NAME, "block", *[F.sum(c).over(by_name).alias(c) for c in ("change", "up", "down")]) \
-        .withColumn("start", F.sum("change").over(before))
-    low, high = (F.coalesce("start", F.lit(0)) + F.coalesce(c, F.lit(0)) for c in ("down", "up"))
-    return totals.where((low <= F.lit(target)) & (high >= F.lit(target))).select(*_NAME, "block", "start")
+    goal, grid_size, number = int(target * 100), _GRID, cells.schema["batch"].dataType.simpleString()
+
+    def blocks(place: pa.Table) -> pa.Table:
+        names = place["First_NM"].combine_chunks().dictionary_encode("encode")
+        order = pc.array_sort_indices(names.dictionary, null_placement="at_start").to_numpy()
+        row = np.argsort(order)[names.indices.to_numpy()]
+        batches, column = np.unique(place["batch"].to_numpy(), return_inverse=True)
+        amounts = pc.fill_null(place["amount"].combine_chunks(), Decimal("0.00"))
+        cents = np.frombuffer(amounts.buffers()[1], "<i8")[::2][amounts.offset:][:len(amounts)]
+        # A sum of nothing but nulls is null.  Only a target of 0 can tell it from a sum.
+        values = [cents] if goal else [cents, pc.is_valid(place["amount"]).to_numpy().astype(np.int64)]
+        by_row = np.argsort(row, kind="stable")
+        step = max(1, grid_size // len(batches))
+        before, found = np.zeros((len(values), len(batches)), np.int64), []
+        for low in range(0, len(order), step):
+            own = by_row[slice(*np.searchsorted(row, [low, low + step], sorter=by_row))]
+            grid = np.zeros((len(values), min(step, len(order) - low), len(batches)), np.int64)
+            for part, value in zip(grid, values):
+                np.add.at(part, (row[own] - low, column[own]), value[own])
+            grid[:, 0] += before
+            np.cumsum(grid, axis=1, out=grid)
+            before = grid[:, -1].copy()
+            np.cumsum(grid, axis=2, out=grid)
+            hit = (grid[0] == goal) & (grid[-1] > 0 if len(values) > 1 else True)
+            turns = np.diff(hit.astype(np.int8), axis=1, prepend=0, append=0)
+            (name, since), (_, until) = np.nonzero(turns == 1), np.nonzero(turns == -1)
+            found.append(np.stack([order[name + low].astype(np.int64), since, until]))
+        name, since, until = np.concatenate(found, axis=1)
+        kind, same = place.schema.field("batch").type, np.zeros(len(name), np.int64)
+        return pa.table({
+            "City": place["City"].take(same), "Month": place["Month"].take(same), "First_NM": names.dictionary.take(name),
+            "since": pa.array(batches[since], kind), "until": pa.array(np.append(batches, 0)[until], kind, mask=until == len(batches))})
+    return cells.groupBy(*_PLACE).applyInArrow(blocks, f"City string, Month int, First_NM string, since {number}, until {number}")
 
 
 def target_spans(sums: DataFrame, target: Decimal = REPORT_TARGET) -> DataFrame:
     """When the running spend of a name stands at ``target``: ``since`` a batch and before batch ``until``.
 
     ``sums`` has ``amount`` by city, month, first name and ``batch``.  ``until`` is null for a sum that
-    stays.  Single batches are only looked at in blocks in which the sum can
-    reach the target, as most names pass it once.
+    stays.  Nothing but these sums is shuffled.
     """
-    # One row for each batch with new rows.
-    calendar = sums.select("batch").distinct() \
-        .withColumn("block", F.floor((F.row_number().over(Window.orderBy("batch")) - 1) / _BLOCK))
-    cells = sums.join(F.broadcast(calendar), "batch").select(*_NAME, "block", "batch", F.col("amount").cast("decimal(38,2)").alias("amount"))
-    near = _blocks_near(cells, target).toDF("_city", "_month", "First_NM", "_block", "start")
-    same_block = null_safe_equal([F.col(c) for c in (*_PLACE, "block")], [F.col(c) for c in ("_city", "_month", "_block")])
-    steps = cells.select(*_PLACE, "block", "batch").distinct().join(near, same_block) \
-        .select(*_NAME, "block", "batch", "start", F.lit(True).alias("near"))
-    by_name = Window.partitionBy(*_PLACE, "batch").orderBy(F.col("First_NM").asc_nulls_first()).rowsBetween(*_UP_TO)
-    changes = cells.unionByName(steps, allowMissingColumns=True).groupBy(*_NAME, "block", "batch") \
-        .agg(F.sum("amount").alias("amount"), F.max("start").alias("start"), F.max("near").alias("near")) \
-        .withColumn("change", F.sum("amount").over(by_name)).where("near")
-    by_batch = Window.partitionBy(*_NAME).orderBy("batch")
-    inside = F.sum("change").over(Window.partitionBy(*_NAME, "block").orderBy("batch").rowsBetween(*_UP_TO))
-    total = F.coalesce(F.col("start") + inside, F.col("start"), inside)
-    hit = changes.select(*_NAME, "batch", F.coalesce(total == F.lit(target), F.lit(False)).alias("hit"))
-    turns = hit.withColumn("before", F.coalesce(F.lag("hit").over(by_batch), F.lit(False))).where("hit != before")
-    return turns.withColumn("until", F.lead("batch").over(by_batch)).where("hit") \
-        .select(*_NAME, F.col("batch").alias("since"), "until")
+    return _blocks_near(sums.select(*_NAME, "batch", F.col("amount").cast("decimal(38,2)").alias("amount")), target)
 
 
 def _changes(rows: DataFrame, spans: DataFrame, target: Decimal) -> DataFrame:
@@ -115,7 +118,7 @@ def report_drift(feeds: Feeds, batches: Sequence[int], target: Decimal = REPORT_
         batches = [0]
     rows = in_batches(arriving_rows(feeds, None, max(batches)), "arrived", batches)
     rows = materialize(select_report_columns(rows, extra=("arrived",)), "drift_rows")
-    return _changes(rows, target_spans(materialize(_by_name(rows), "drift_sums"), target), target)
+    return _changes(rows, target_spans(_by_name(rows), target), target)
 
 
 class StoredReport:

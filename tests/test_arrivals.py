@@ -150,3 +150,22 @@ def test_target_spans_over_many_batches_look_closely_only_where_the_target_is_ne
     assert expected and {tuple(r) for r in drift.target_spans(sums, Decimal(20)).collect()} == expected
     far = sums.withColumn("block", F.floor(F.col("batch") / 32))
     assert drift._blocks_near(far, Decimal(100_000)).count() == 0
+
+
+def test_target_spans_shuffle_only_the_sums(spark):
+    """300 names in 400 batches: a row for every pair of them would be 120,000."""
+    names, batches = spark.range(300).selectExpr("concat('N', id) as First_NM", "id as n"), spark.range(400).selectExpr("cast(id as int) as batch")
+    sums = names.join(batches, F.expr("batch = n % 400")).selectExpr(
+        "'Town' as City", "1 as Month", "First_NM", "batch", "cast(1 as decimal(28,2)) as amount")
+    spans = drift.target_spans(sums, Decimal(300))
+    assert [tuple(r) for r in spans.collect()] == [("Town", 1, "N99", 299, None)]
+    plan = spans._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Window" not in plan
+
+
+def test_target_spans_of_huge_amounts_and_nulls(spark, monkeypatch):
+    monkeypatch.setattr(drift, "_GRID", 2)  # one name at a time
+    rows = [("Ann", 1, Decimal("9999999999999999.99")), ("Bob", 1, None), ("Bob", 2, Decimal("-9999999999999899.99")), (None, 1, None)]
+    sums = spark.createDataFrame(rows, "First_NM string, batch int, amount decimal(28,2)").selectExpr("'Town' as City", "1 as Month", "*")
+    assert [tuple(r) for r in drift.target_spans(sums, Decimal(100)).collect()] == [("Town", 1, "Bob", 2, None)]
+    assert drift.target_spans(sums, Decimal(0)).count() == 0
