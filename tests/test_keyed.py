@@ -246,3 +246,12 @@ def test_row_keys_take_one_shuffle_and_a_single_load_is_read_as_it_stands(spark)
     load_keyed(df.limit(2), table, 2)
     assert table.read_current().count() == len(rows) + 2
     assert table.read_current(as_of=1).count() == len(rows)
+
+
+def test_stored_tables_are_packed_with_zstandard(spark, tmp_path):
+    """Row keys are long and alike, so the packing decides how much disk a keyed table takes."""
+    import pyarrow.parquet as pq
+    from feedwright.session import tune
+    tune(spark).range(100).selectExpr("concat('key', id) as key").write.parquet(str(tmp_path / "rows"))
+    files = list((tmp_path / "rows").glob("*.parquet"))
+    assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_rows} == {"ZSTD"}
