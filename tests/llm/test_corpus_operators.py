@@ -369,3 +369,10 @@ def test_empty_tables(spark, empty, docs):
         assert result.count() == 0
     assert {r.lang_pred for r in language_id.identify(docs, languages).collect()} == {"und"}
     assert toxicity.drop_toxic(docs, toxic).count() == docs.count()
+
+
+def test_shared_shingle_of_many_texts_leaves_two_rows_of_a_batch():
+    from feedwright.llm.jaccard_join import _open_matches
+    sets = [np.array(s, np.int64) for s in ([1, 5], [1, 6], [1, 7], [1, 6], [], [8], [8])]
+    left, sure = _open_matches([10, 11, 12, 11, None, 13, 13], sets)
+    assert [p.tolist() for p in left] == [[1, 5], [6], [1, 7], [], [], [8], []] and sure.tolist() == [0, 1, 0, 1, 0, 0, 0]
