@@ -376,3 +376,16 @@ def test_shared_shingle_of_many_texts_leaves_two_rows_of_a_batch():
     sets = [np.array(s, np.int64) for s in ([1, 5], [1, 6], [1, 7], [1, 6], [], [8], [8])]
     left, sure = _open_matches([10, 11, 12, 11, None, 13, 13], sets)
     assert [p.tolist() for p in left] == [[1, 5], [6], [1, 7], [], [], [8], []] and sure.tolist() == [0, 1, 0, 1, 0, 0, 0]
+
+
+def test_stages_that_look_at_single_texts_get_small_batches(spark):
+    docs = spark.createDataFrame([(1, "some text", "en", "web")], "doc_id long, text string, lang string, source string")
+    long_texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+
+    def largest() -> int:
+        sizes = long_texts.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"]) for b in batches), "n long")
+        return max(r["n"] for r in sizes.collect())
+    corpus_pipeline.identify_language(spark, docs, "")
+    assert largest() < 2 * corpus_pipeline.TEXT_BATCH
+    corpus_pipeline.remove_near_copies(spark, docs, "")
+    assert largest() > 4 * corpus_pipeline.TEXT_BATCH
